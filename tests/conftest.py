@@ -2,7 +2,10 @@ import os
 
 import pytest
 
+from tests.awkward import write_awkward_tables
+from tests.building import add_file
 from trailtally import build_session
+from trailtally.schemas import TABLE_SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +25,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder, seed=1, files=3)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLE_SCHEMAS:
+        add_file(folder, table, [])
+    return str(folder)

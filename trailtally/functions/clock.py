@@ -31,6 +31,11 @@ def instant(value: Instant | None = None) -> datetime:
     return value.astimezone(timezone.utc)
 
 
+def file_stamp(value: Instant | None = None) -> str:
+    """An instant as text that sorts by time and is safe in a folder name."""
+    return f"{instant(value):%Y%m%dT%H%M%S.%f}"
+
+
 def days_before(as_of: Instant | None, days: int) -> datetime:
     """The instant ``days`` times 24 hours before the clock."""
     return instant(as_of) - days * DAY

@@ -44,6 +44,11 @@ def acquisition_channel(medium: Column, referrer: Column) -> Column:
     return F.coalesce(*campaign_channels, referrer_channel)
 
 
+def page_section(page: Column) -> Column:
+    """The part of a page name before its first slash."""
+    return F.substring_index(page, "/", 1)
+
+
 def referrer_host(url: Column) -> Column:
     """The host of a URL without credentials and port, in ASCII lower case; null if it has none.
 

@@ -1,0 +1,122 @@
+"""Following each read of the event table in a tokenised SQL text to the conditions that apply to it.
+
+A read is restricted when a condition that must hold compares its own year column with constants. The
+condition may stand in the read's block or in one that selects from it. This looks at brackets and clause
+keywords only, and whatever it cannot follow counts as unrestricted. It is sent to executors by value.
+"""
+
+import sys
+from collections import Counter
+from collections.abc import Collection, Iterator
+
+from pyspark import cloudpickle
+
+from trailtally.schemas import EVENT_TABLE, YEAR_COLUMN
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BLOCK_BREAKS = (";", "union", "intersect", "except", "minus")
+_CLAUSES = ("select", "from", "join", "on", "using", "where", "group", "having", "order", "limit", "lateral")
+_JOIN_WORDS = ("inner", "left", "right", "full", "outer", "cross", "semi", "anti", "natural")
+_COMPARISONS = ("=", "==", "<=>", "<", "<=", ">", ">=", "in", "between")
+_CONSTANT_WORDS = ("current_date", "current_timestamp", "interval", "as", "int", "from")
+_UNITS = ("year", "years", "month", "months", "week", "weeks", "day", "days")
+
+Tokens = tuple
+Reads = tuple[Counter, Counter]
+
+
+def count_reads(tokens: list[str]) -> tuple[int, int]:
+    """The reads of the event table among lower-case tokens, and how many of them no year condition restricts."""
+    try:
+        reads, _ = _query_reads(_bracketed(tokens), {})
+    except RecursionError:
+        return 1, 1
+    return reads.total(), reads[False]
+
+
+def _bracketed(tokens: list[str]) -> Tokens:
+    levels = [[]]
+    for token in [*tokens, *")" * tokens.count("(")]:
+        if token == "(":
+            levels.append([])
+        elif token != ")":
+            levels[-1].append(token)
+        elif len(levels) > 1:
+            levels[-2].append(tuple(levels.pop()))
+    return tuple(levels[0])
+
+
+def _split(tokens: Tokens, keywords: Collection[str]) -> list[tuple[str, Tokens]]:
+    cuts = [index for index, token in enumerate(tokens) if token in keywords]
+    return [(tokens[at] if at >= 0 else "", tokens[at + 1 : end]) for at, end in zip([-1, *cuts], [*cuts, None])]
+
+
+def _query_reads(tokens: Tokens, named: dict[str, Reads]) -> Reads:
+    """Reads counted by whether they are restricted: as the query stands, and if its result is filtered by year."""
+    alone, filtered, named, rest = Counter(), Counter(), dict(named), []
+    for token in tokens:
+        if isinstance(token, tuple) and rest[-1:] == ["as"] and rest[-3:-2] in (["with"], [","]):
+            named[rest[-2]] = _query_reads(token, named)
+        else:
+            rest.append(token)
+    for _, block in _split(tuple(rest), _BLOCK_BREAKS):
+        passes_filters_on = "limit" not in block and "over" not in block
+        for source, restricted, is_row_source in _sources(block):
+            if isinstance(source, tuple):
+                reads = _query_reads(source, named)
+            elif source in named or source.rpartition(".")[2] == EVENT_TABLE:
+                reads = named.get(source, (Counter([False]), Counter([True])))
+            else:
+                continue
+            alone += reads[restricted]
+            filtered += reads[restricted or (is_row_source and passes_filters_on)]
+    return alone, filtered
+
+
+def _sources(block: Tokens) -> Iterator[tuple[str | Tokens, bool, bool]]:
+    """Each table or bracket of a block, whether the block restricts its years, and whether it is selected from."""
+    tables, conditions, join_words = [], [], ()
+    clauses = _split(block, _CLAUSES)
+    for (_, preceding), (keyword, body) in zip([("", ()), *clauses], clauses):
+        body = tuple(token for token in body if token not in _JOIN_WORDS)
+        if keyword in ("from", "join"):
+            join_words = [token for token in preceding[-2:] if token in _JOIN_WORDS]
+            tables += [[token for token in item if token != "as"] for _, item in _split(body, (",",))]
+            continue
+        yield from ((token, False, False) for token in body if isinstance(token, tuple))
+        if keyword in ("on", "where", "having"):
+            # An outer join keeps the rows of its preserved side whatever its condition says.
+            kept = set(join_words) if keyword == "on" and "semi" not in join_words else set()
+            first = len(tables) - 1 if kept & {"left", "anti", "full"} else 0
+            conditions.append((body, range(first, len(tables) - bool(kept & {"right", "full"}))))
+    for position, table in enumerate(tables):
+        if table:
+            source, alias = table[0], str(table[:2][-1]).rpartition(".")[2]
+            restricted = any(position in scope and _restricts(body, alias) for body, scope in conditions)
+            is_bare_join = isinstance(source, tuple) and "from" not in source
+            yield ("from", *source) if is_bare_join else source, restricted, True
+
+
+def _restricts(condition: Tokens, alias: str) -> bool:
+    def is_year(side: Tokens) -> bool:
+        return len(side) == 1 and str(side[0]).split(".")[-2:] in ([YEAR_COLUMN], [alias, YEAR_COLUMN])
+
+    def holds(term: Tokens) -> bool:
+        if len(term) == 1 and isinstance(term[0], tuple):
+            return "select" not in term[0] and _restricts(term[0], alias)
+        sides = [side for _, side in _split(term, _COMPARISONS)]
+        return len(sides) == 2 and any(is_year(one) and _is_constant(other) for one, other in (sides, sides[::-1]))
+
+    return all(any(holds(term) for _, term in _split(branch, ("and",))) for _, branch in _split(condition, ("or",)))
+
+
+def _is_constant(tokens: Tokens) -> bool:
+    def is_fixed(token: str | Tokens, following: str | Tokens) -> bool:
+        if isinstance(token, tuple):
+            return token[:1] == ("select",) or _is_constant(token)
+        is_name = token[0].isalpha() or token[0] == "_"
+        is_call_or_typed_literal = isinstance(following, tuple) or following == "''"
+        return not is_name or is_call_or_typed_literal or token in _CONSTANT_WORDS + _UNITS
+
+    return all(map(is_fixed, tokens, (*tokens[1:], "")))

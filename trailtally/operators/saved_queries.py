@@ -1,0 +1,17 @@
+"""The library of named queries that the query log amounts to."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trailtally.functions.sql_text import header_value
+from trailtally.operators.audit import validate_queries
+from trailtally.operators.keyed import latest_per_key
+
+SUBMISSION_ORDER = ("submitted_at", "query_id")
+
+
+def saved_queries(queries: DataFrame) -> DataFrame:
+    """The latest submission under each header ``name`` that passes validation. A rejected one replaces nothing."""
+    accepted = validate_queries(queries).where("passed")
+    named = accepted.select(header_value(F.col("sql"), "name").alias("name"), "query_id", "submitted_at", "sql")
+    return latest_per_key(named, ["name"], SUBMISSION_ORDER)

@@ -12,15 +12,30 @@ from trailtally.plans import (
     governance,
     identity,
     ingestion,
+    predictions,
     reports,
     retention,
+    saved_sql,
     snapshots,
     streams,
 )
 
 Job = Callable[..., DataFrame]
 
-AREAS = (reports, engagement, acquisition, retention, identity, snapshots, ingestion, governance, streams, exploration)
+AREAS = (
+    engagement,
+    acquisition,
+    retention,
+    identity,
+    reports,
+    snapshots,
+    ingestion,
+    governance,
+    exploration,
+    predictions,
+    streams,
+    saved_sql,
+)
 
 
 def jobs() -> dict[str, Job]:

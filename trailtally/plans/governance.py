@@ -1,4 +1,4 @@
-"""Jobs that check, catalogue and run the SQL in the query log."""
+"""Jobs that check and catalogue the SQL in the query log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def audit_code_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_code_only(load_query_log(spark, data_dir))
 
 
+def audit_unpruned_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged queries in which some read of the event table is not really restricted by year."""
+    return audit.audit_unpruned_scans(load_query_log(spark, data_dir))
+
+
 def validate_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every query against all rules, and store the accepted and the rejected ones apart, with messages."""
     checked = audit.validate_queries(load_query_log(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailtally.functions.clock import Instant, instant
+from trailtally.functions.clock import Instant, file_stamp, instant
 from trailtally.operators.acquisition import new_user_registrations
 from trailtally.operators.engagement import daily_active_users
 from trailtally.operators.events import event_preview
@@ -10,7 +10,7 @@ from trailtally.operators.identity import identity_resolution
 from trailtally.operators.retention import churn_analysis
 from trailtally.plans.defaults import AS_OF
 from trailtally.plans.locations import job_folder, load_events, load_profiles
-from trailtally.sources.publishing import publish_reports
+from trailtally.sources.publishing import Report, publish_reports
 
 
 def run_all_reports(
@@ -25,12 +25,13 @@ def run_all_reports(
     def events() -> DataFrame:
         return load_events(spark, data_dir)
 
-    reports = {
+    analyses = {
         "daily_active_users": lambda: daily_active_users(events(), clock),
         "new_user_registrations": lambda: new_user_registrations(events(), clock),
         "churn_analysis": lambda: churn_analysis(events(), clock),
         "identity_resolution": lambda: identity_resolution(load_profiles(spark, data_dir), events(), clock),
         "event_preview": lambda: event_preview(events(), clock),
     }
-    folder = job_folder(spark, output_dir, "run_all_reports")
-    return publish_reports(spark, reports, folder, f"{clock:%Y%m%dT%H%M%S.%f}", redo).select("report", "row_count")
+    reports = [Report(name, file_stamp(clock), build) for name, build in analyses.items()]
+    record = publish_reports(spark, reports, job_folder(spark, output_dir, "run_all_reports"), redo)
+    return record.select("report", "row_count")

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     MapType,
+    NullType,
     StringType,
     StructField,
     StructType,
@@ -86,6 +87,9 @@ def check_schema(actual: StructType, declared: StructType) -> None:
 def _differences(actual: DataType | None, declared: DataType, path: tuple[str, ...]) -> Iterator[str]:
     if actual is None:
         yield f"{'.'.join(path)} is missing"
+    elif isinstance(actual, NullType):
+        # This is how Spark types a partition column that has only its null partition.
+        return
     elif type(actual) is not type(declared):
         yield f"{'.'.join(path)} is {actual.simpleString()}, not {declared.simpleString()}"
     elif isinstance(declared, StructType):

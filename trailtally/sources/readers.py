@@ -25,7 +25,8 @@ def read_table(
     if schema is None:
         return rows
     check_schema(rows.schema, schema)
-    return rows.select(*schema.names)
+    untyped = {name for name, kind in rows.dtypes if kind == "void"}
+    return rows.select(*[F.col(field.name).cast(field.dataType) if field.name in untyped else field.name for field in schema])
 
 
 def read_events(

@@ -106,8 +106,7 @@ class StoredTable:
         """Point the catalog view of that name at the rows as they are now."""
         self.compact()
         (folder,) = self.current_folders()
-        files = "parquet.`" + folders.escape_glob(folder).replace("`", "``") + "`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {files}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quoted(folders.escape_glob(folder))}")
 
     def is_worth_compacting(self) -> bool:
         """Whether the additions have reached a fixed share of the table, so that rewrites stay proportionate."""
@@ -151,7 +150,7 @@ class StoredTable:
             raise FileNotFoundError(f"No finished write under {self.path}")
         schema = self._schema or self._written_schema
         rows = self.spark.read.load([folders.escape_glob(path) for path in paths], "parquet", schema, basePath=self.path)
-        return rows if schema is None else rows.to(StructType(list(schema)).add(_COMMIT, "string").toNullable())
+        return rows if schema is None else rows.select(*map(_quoted, schema.names), _COMMIT)
 
 
 class KeyedTable(StoredTable):
@@ -204,3 +203,7 @@ def event_table(spark: SparkSession, path: str, schema: StructType = EVENT_SCHEM
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and return them as stored."""
     return StoredTable(rows.sparkSession, path).replace(rows)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

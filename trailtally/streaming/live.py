@@ -16,8 +16,8 @@ from trailtally.operators.events import identified, visitor_events
 from trailtally.sources.store import KeyedTable, StoredTable
 from trailtally.streaming.runner import keep_current
 
-WINDOW = "1 hour"
-SLIDE = "15 minutes"
+WINDOW = timedelta(hours=1)
+SLIDE = timedelta(minutes=15)
 MAX_DELAY = timedelta(hours=2)
 
 
@@ -71,13 +71,16 @@ def window_counts(events: DataFrame) -> DataFrame:
     would not. As long as events arrive in the order in which they were stored, none that is timely
     falls behind the watermark.
     """
+    # Spark's first watermark is the epoch, which would drop any window that ends before it.
+    closes_at = F.greatest("window.end", timestamp_at(micros(SLIDE)))
     return (
         visitor_events(events.where(_is_timely()))
-        .select("ecid", "event_ts")
-        .withWatermark("event_ts", f"{micros(MAX_DELAY)} microseconds")
-        .groupBy(F.window("event_ts", WINDOW, SLIDE), "ecid")
+        .select("ecid", F.window("event_ts", _interval(WINDOW), _interval(SLIDE)))
+        .select("ecid", F.col("window.start").alias("window_start"), closes_at.alias("closes_at"))
+        .withWatermark("closes_at", _interval(WINDOW + MAX_DELAY))
+        .groupBy("window_start", "closes_at", "ecid")
         .agg(F.count("*").alias("events"))
-        .select(F.col("window.start").alias("window_start"), "ecid", "events")
+        .drop("closes_at")
     )
 
 
@@ -92,3 +95,7 @@ def start_live_view(events: DataFrame, folder: str, every: str | None = None) ->
 
 def _is_timely() -> Column:
     return micros_between("timestamp", "ingested_at").between(0, micros(MAX_DELAY))
+
+
+def _interval(duration: timedelta) -> str:
+    return f"{micros(duration)} microseconds"
