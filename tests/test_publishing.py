@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.building import NOW, add_file, ago, event, profile
+from tests.building import NOW, add_file, ago, event, profile, queries_of
 from tests.comparing import rows, sorted_rows
+from trailtally.operators.query_library import saved_query_registry
 from trailtally.plans.reports import run_all_reports
 from trailtally.plans.saved_sql import run_stored_queries
 from trailtally.sources.readers import read_table
@@ -38,6 +39,24 @@ def test_a_failing_report_is_recorded_and_a_rerun_finishes_only_that_one(spark,
     assert rows(read_table(spark, f"{out}/run_all_reports/published"), "error") == [(None,)] * 5
 
 
+def test_the_registry_names_the_standing_submission_and_counts_real_revisions(spark):
+    texts = [
+        saved("Revised", "SELECT 1"),
+        saved("Revised", "SELECT 1; -- only a comment is new"),
+        saved("Revised", "SELECT 2"),
+        saved("Revised", "DROP TABLE t"),
+        saved("Once", "SELECT 1"),
+        "-- name: Never accepted",
+        "SELECT 'nameless'",
+        None,
+    ]
+    assert sorted_rows(saved_query_registry(queries_of(spark, *texts))) == [
+        ("Never accepted", None, None, None, None, 0, 1, 0),
+        ("Once", 4, "c", "o", "created", 1, 0, 1),
+        ("Revised", 2, "c", "o", "updated", 3, 1, 2),
+    ]
+
+
 def test_the_latest_accepted_version_of_each_name_is_run(spark, data_dir):
     submissions = [
         (ago(days=2), saved("Pages", "SELECT 'outdated'")),

@@ -5,8 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.building import profile, profiles_of
 from tests.comparing import in_order, rows, sorted_rows
-from trailtally.operators.keyed import keyed_pull, keyed_upsert, snapshot_diff
+from trailtally.operators.keyed import content_diff, keyed_pull, keyed_upsert, snapshot_diff
 from trailtally.sources import sync
 from trailtally.sources.readers import read_table
 
@@ -45,6 +46,12 @@ def test_the_source_wins_an_upsert_even_when_it_is_older(spark, source, target):
     assert sorted_rows(keyed_pull(*sides)) == [row[:-1] for row in expected]
 
 
+def test_the_order_of_map_keys_is_no_change_but_the_order_of_a_list_is(spark):
+    source = profiles_of(spark, profile(1, ECID="v", CRMID="c"), profile(2, ECID=["v", "w"]))
+    target = profiles_of(spark, profile(1, CRMID="c", ECID="v"), profile(2, ECID=["w", "v"]))
+    assert sorted_rows(content_diff(source, target, ["profile_id"])) == [(1, "MATCH", ""), (2, "CHANGED", "identityMap")]
+
+
 def test_pushing_again_in_place_changes_only_created_to_updated(spark, tmp_path):
     source, stored = table(spark, [("a", 1, 1)]), str(tmp_path)
     assert sorted_rows(sync.push(source, table(spark, [("b", 1, 1)]), KEYS, stored)) == [

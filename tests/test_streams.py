@@ -52,7 +52,7 @@ def test_small_batches_a_crash_and_a_restart_do_not_change_the_result(spark, tmp
     assert not spark.streams.active
 
 
-def test_the_live_view_sets_untimely_events_aside_and_forgets_closed_windows(spark, tmp_path):
+def test_the_live_view_sets_untimely_events_aside_and_forgets_closed_panes(spark, tmp_path):
     delays = {"at once": timedelta(), "just in time": timedelta(hours=2), "late": timedelta(hours=2) + TICK, "ahead": -TICK}
     add_file(tmp_path, "experience_events", [event(f"old{number}", ago(days=1)) for number in range(50)])
     add_file(tmp_path, "experience_events", [event(_id=name, ingested_at=NOW + delay) for name, delay in delays.items()])
@@ -60,7 +60,7 @@ def test_the_live_view_sets_untimely_events_aside_and_forgets_closed_windows(spa
     counting, setting_aside = start_live_view(stream, f"{tmp_path}/out")
     await_all(counting, setting_aside)
     assert sorted_rows(UntimelyEvents(spark, f"{tmp_path}/out").read(), "_id") == [("ahead",), ("late",)]
-    assert counting.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    assert counting.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
 def test_a_running_stream_picks_up_new_files_and_compacts_its_tables(spark, tmp_path):

@@ -1,14 +1,16 @@
-"""Following each read of the event table in a tokenised SQL text to the conditions that apply to it.
+"""Following each read of the event table in a SQL text to the conditions that apply to it.
 
 A read is restricted when a condition that must hold compares its own year column with constants. The
 condition may stand in the read's block or in one that selects from it. This looks at brackets and clause
 keywords only, and whatever it cannot follow counts as unrestricted. It is sent to executors by value.
 """
 
+import re
 import sys
 from collections import Counter
 from collections.abc import Collection, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 from trailtally.schemas import EVENT_TABLE, YEAR_COLUMN
@@ -26,10 +28,16 @@ Tokens = tuple
 Reads = tuple[Counter, Counter]
 
 
-def count_reads(tokens: list[str]) -> tuple[int, int]:
-    """The reads of the event table among lower-case tokens, and how many of them no year condition restricts."""
+def count_reads(shapes: pa.Array) -> pa.Array:
+    """For each ``code_shape``, its reads of the event table and those of them that no year condition restricts."""
+    distinct = shapes.dictionary_encode()
+    counts = [_count_reads(shape) for shape in distinct.dictionary.to_pylist()]
+    return pa.array(counts, pa.struct({"event_reads": pa.int64(), "unpruned_reads": pa.int64()})).take(distinct.indices)
+
+
+def _count_reads(shape: str) -> tuple[int, int]:
     try:
-        reads, _ = _query_reads(_bracketed(tokens), {})
+        reads, _ = _query_reads(_bracketed(re.findall(r"[\w.]+|''|[<>=!]+|\S", shape)), {})
     except RecursionError:
         return 1, 1
     return reads.total(), reads[False]
@@ -47,6 +55,10 @@ def _bracketed(tokens: list[str]) -> Tokens:
     return tuple(levels[0])
 
 
+def _name_parts(token: str | Tokens) -> list[str]:
+    return token.split(".") if isinstance(token, str) else [""]
+
+
 def _split(tokens: Tokens, keywords: Collection[str]) -> list[tuple[str, Tokens]]:
     cuts = [index for index, token in enumerate(tokens) if token in keywords]
     return [(tokens[at] if at >= 0 else "", tokens[at + 1 : end]) for at, end in zip([-1, *cuts], [*cuts, None])]
@@ -65,7 +77,7 @@ def _query_reads(tokens: Tokens, named: dict[str, Reads]) -> Reads:
         for source, restricted, is_row_source in _sources(block):
             if isinstance(source, tuple):
                 reads = _query_reads(source, named)
-            elif source in named or source.rpartition(".")[2] == EVENT_TABLE:
+            elif source in named or _name_parts(source)[-1] == EVENT_TABLE:
                 reads = named.get(source, (Counter([False]), Counter([True])))
             else:
                 continue
@@ -92,7 +104,7 @@ def _sources(block: Tokens) -> Iterator[tuple[str | Tokens, bool, bool]]:
             conditions.append((body, range(first, len(tables) - bool(kept & {"right", "full"}))))
     for position, table in enumerate(tables):
         if table:
-            source, alias = table[0], str(table[:2][-1]).rpartition(".")[2]
+            source, alias = table[0], _name_parts(table[:2][-1])[-1]
             restricted = any(position in scope and _restricts(body, alias) for body, scope in conditions)
             is_bare_join = isinstance(source, tuple) and "from" not in source
             yield ("from", *source) if is_bare_join else source, restricted, True
@@ -100,7 +112,7 @@ def _sources(block: Tokens) -> Iterator[tuple[str | Tokens, bool, bool]]:
 
 def _restricts(condition: Tokens, alias: str) -> bool:
     def is_year(side: Tokens) -> bool:
-        return len(side) == 1 and str(side[0]).split(".")[-2:] in ([YEAR_COLUMN], [alias, YEAR_COLUMN])
+        return len(side) == 1 and _name_parts(side[0])[-2:] in ([YEAR_COLUMN], [alias, YEAR_COLUMN])
 
     def holds(term: Tokens) -> bool:
         if len(term) == 1 and isinstance(term[0], tuple):

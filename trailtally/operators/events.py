@@ -2,19 +2,41 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailtally.functions.clock import Instant
-from trailtally.functions.identity import CUSTOMER, EMAIL, VISITOR, identity_id, identity_is_primary
+from trailtally.functions.identity import CUSTOMER, EMAIL, VISITOR, identity_id
 from trailtally.operators.timeframe import current_year_partition
 from trailtally.schemas import EXTENSION, YEAR_COLUMN
 
-
-def flatten_fields(rows: DataFrame, fields: Mapping[str, Column | str]) -> DataFrame:
-    """Project nested paths or expressions under flat names."""
-    columns = {name: F.col(field) if isinstance(field, str) else field for name, field in fields.items()}
-    return rows.select(*[column.alias(name) for name, column in columns.items()])
+# The flat name of every leaf of an event. ``get`` gives null for an empty list, where ``[0]`` would fail.
+FLAT_FIELDS = {
+    "event_id": "_id",
+    "event_ts": "timestamp",
+    "event_type": "eventType",
+    "partition_year": YEAR_COLUMN,
+    "ecid": f"get(identityMap['{VISITOR}'], 0).id",
+    "is_primary_ecid": f"get(identityMap['{VISITOR}'], 0).`primary`",
+    "crmid": f"get(identityMap['{CUSTOMER}'], 0).id",
+    "email_hash": f"get(identityMap['{EMAIL}'], 0).id",
+    "device_type": "device.type",
+    "channel": "channel.typeAtSource",
+    "page": "web.webPageDetails.name",
+    "referrer_url": "web.webReferrer.URL",
+    "country_code": "placeContext.geo.countryCode",
+    "user_agent": "environment.browserDetails.userAgent",
+    "event_name": f"{EXTENSION}.eventName",
+    "utm_source": f"{EXTENSION}.marketing.utmSource",
+    "utm_medium": f"{EXTENSION}.marketing.utmMedium",
+    "utm_campaign": f"{EXTENSION}.marketing.utmCampaign",
+    "utm_content": f"{EXTENSION}.marketing.utmContent",
+}
+
+
+def flatten_fields(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Project nested paths under flat names."""
+    return rows.selectExpr(*[f"{path} AS `{name}`" for name, path in fields.items()])
 
 
 def flatten_events(events: DataFrame, *carried: str) -> DataFrame:
@@ -22,31 +44,7 @@ def flatten_events(events: DataFrame, *carried: str) -> DataFrame:
 
     Spark reads only the leaves that the rest of the plan uses, so this is free to call first.
     """
-    return flatten_fields(
-        events,
-        {
-            "event_id": "_id",
-            "event_ts": "timestamp",
-            "event_type": "eventType",
-            "partition_year": YEAR_COLUMN,
-            "ecid": identity_id(VISITOR),
-            "is_primary_ecid": identity_is_primary(VISITOR),
-            "crmid": identity_id(CUSTOMER),
-            "email_hash": identity_id(EMAIL),
-            "device_type": "device.type",
-            "channel": "channel.typeAtSource",
-            "page": "web.webPageDetails.name",
-            "referrer_url": "web.webReferrer.URL",
-            "country_code": "placeContext.geo.countryCode",
-            "user_agent": "environment.browserDetails.userAgent",
-            "event_name": f"{EXTENSION}.eventName",
-            "utm_source": f"{EXTENSION}.marketing.utmSource",
-            "utm_medium": f"{EXTENSION}.marketing.utmMedium",
-            "utm_campaign": f"{EXTENSION}.marketing.utmCampaign",
-            "utm_content": f"{EXTENSION}.marketing.utmContent",
-            **{name: name for name in carried},
-        },
-    )
+    return flatten_fields(events, FLAT_FIELDS | {name: name for name in carried})
 
 
 def identified(rows: DataFrame, *namespaces: str) -> DataFrame:

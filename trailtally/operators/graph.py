@@ -36,14 +36,15 @@ def nearest_sources(members: DataFrame, seeds: DataFrame, block_rows: int = BLOC
     """
     work = _placed(staged(members), block_rows)
     divided = work.where("divided")
-    labels = _best_labels(seeds)
-    while not work.isEmpty():
+    labels = staged(_best_labels(seeds))
+    while True:
         blocks = salted_join(work, labels, "node", "left").groupBy("block")
         improved = staged(blocks.applyInArrow(local_improvements, "node string, hops int, source string"))
-        labels = staged(_best_labels(labels.unionByName(improved)))
+        labels = _best_labels(labels.unionByName(improved))
         frontier = salted_join(divided, improved, "node", "left_semi").select("group")
-        work = staged(divided.join(frontier, "group", "left_semi"))
-    return labels
+        if frontier.isEmpty():
+            return labels
+        work, labels = staged(divided.join(frontier, "group", "left_semi")), staged(labels)
 
 
 def _representatives(edges: DataFrame, block_rows: int, level: int) -> DataFrame:
@@ -66,16 +67,20 @@ def _representatives(edges: DataFrame, block_rows: int, level: int) -> DataFrame
     if blocks == 1:
         return local
 
-    offers = local.withColumn("merged", F.min_by("root", F.struct(rank("root"), "root")).over(Window.partitionBy("node")))
-    merges = staged(offers.select("node", "merged").distinct())
-    moved = salted_join(offers, merges.toDF("root", "merged_root"), "root")
+    # A node has at most one root per block, which bounds these sets.
+    lowest_root = F.min_by("root", F.struct(rank("root"), "root"))
+    merges = staged(local.groupBy("node").agg(lowest_root.alias("merged"), F.collect_set("root").alias("roots")))
+    targets = merges.select("node", "merged")
+    ties = merges.select("merged", F.explode("roots").alias("root")).distinct()
     remaining = staged(
-        moved.select(F.least("merged", "merged_root").alias("a"), F.greatest("merged", "merged_root").alias("b"))
+        salted_join(ties, targets.toDF("root", "merged_root"), "root")
+        .select(F.least("merged", "merged_root").alias("a"), F.greatest("merged", "merged_root").alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
     )
     roots = _representatives(remaining, block_rows, level + 1).toDF("merged", "root")
-    return staged(salted_join(merges, roots, "merged", "left").select("node", F.coalesce("root", "merged").alias("root")))
+    resolved = salted_join(targets, roots, "merged", "left")
+    return staged(resolved.select("node", F.coalesce("root", "merged").alias("root")))
 
 
 def _placed(members: DataFrame, block_rows: int) -> DataFrame:

@@ -56,11 +56,10 @@ def identity_resolution(
     counts = visitor_events(window(events, as_of, days, until)).groupBy("ecid").agg(F.count("*").alias("events"))
     flag = F.col("is_primary_ecid")
     variants = sum(F.bool_or(flag.eqNullSafe(value)).cast("int") for value in (True, False, None))
-    links = _link_rows(profiles).groupBy("crmid", "ecid", "email_hash").agg(variants.alias("variants"))
-    total = F.col("events") if dedupe_links else F.col("events") * F.col("variants")
     return (
-        salted_join(links, counts, "ecid")
-        .select("crmid", "ecid", "email_hash", total.alias("total_events"))
+        salted_join(_link_rows(profiles), counts, "ecid")
+        .groupBy("crmid", "ecid", "email_hash")
+        .agg((F.max("events") * (1 if dedupe_links else variants)).alias("total_events"))
         .orderBy(F.desc("total_events"), "crmid", "ecid")
     )
 

@@ -44,6 +44,27 @@ def snapshot_diff(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     return sides.groupBy(*keys).agg(_by_presence("MATCH", "NEW", "MISSING").alias("status"))
 
 
+def content_diff(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None
+) -> DataFrame:
+    """Like ``snapshot_diff``, but a key of both sides is CHANGED if its rows differ in any ``changed_columns``.
+
+    Within one side the row with the greatest ``order_by`` stands for its key. The order of map keys is ignored.
+    """
+    compared = [name for name in target.columns if name not in keys]
+    # Maps cannot be compared, but a variant holds their keys in sorted order.
+    digests = F.struct(*[F.md5(F.to_json(F.to_variant_object(F.struct(name)))).alias(name) for name in compared])
+
+    def state(of_side: Column) -> Column:
+        return F.max_by("_digests", F.when(of_side, F.struct(*(order_by or ()), "_digests")))
+
+    ours, theirs = state(F.col(_IN_SOURCE)), state(~F.col(_IN_SOURCE))
+    changed = F.concat_ws(",", *[F.when(ours[name] != theirs[name], name) for name in compared])
+    status = _by_presence(F.when(changed == "", "MATCH").otherwise("CHANGED"), "NEW", "MISSING")
+    sides = _stacked(source, target).withColumn("_digests", digests)
+    return sides.groupBy(*keys).agg(status.alias("status"), changed.alias("changed_columns"))
+
+
 def keyed_upsert(
     source: DataFrame, target: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from trailtally.functions.identity import CUSTOMER, VISITOR, link_columns
 from trailtally.operators.events import identified
 from trailtally.operators.keyed import keyed_upsert, latest_per_key, snapshot_diff
 from trailtally.operators.skew import with_next, with_previous
+from trailtally.workspace import checkpointed
 
 PROFILE_KEY = ("profile_id",)
 PROFILE_ORDER = ("updated_at",)
@@ -40,7 +41,7 @@ def validity_periods(versions: DataFrame) -> DataFrame:
     """
     ordered = with_previous(versions, "profile_id", ["updated_at", *LINK], "previous")
     unchanged = F.struct(*LINK) == F.struct(*[f"previous.{column}" for column in LINK])
-    changes = ordered.where(F.col("previous").isNull() | ~unchanged).drop("previous")
+    changes = checkpointed(ordered.where(F.col("previous").isNull() | ~unchanged).drop("previous"))
     return with_next(changes, "profile_id", ["updated_at"], "next").select(
         "profile_id", F.col("updated_at").alias("valid_from"), F.col("next.updated_at").alias("valid_to"), *LINK
     )

@@ -1,12 +1,13 @@
 """Faults in the event table: redeliveries, missing keys, misfiled and late rows."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailtally.functions.clock import DAY, micros, micros_between, utc_date, utc_year
-from trailtally.operators.events import flatten_events
+from trailtally.operators.events import flatten_events, visitor_events
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
@@ -56,6 +57,18 @@ def event_quality_report(events: DataFrame, late_after: timedelta = DAY) -> Data
     )
 
 
+def report_completeness(events: DataFrame, waits: Sequence[int] = (0, 1, 3, 7)) -> DataFrame:
+    """Per date, its active visitors, and the share of them that a report run some days after its end would count."""
+    first_known = (
+        visitor_events(events, "ingested_at")
+        .groupBy(utc_date("event_ts").alias("event_date"), "ecid")
+        .agg(utc_date(F.min("ingested_at")).alias("known_on"))
+    )
+    delay = F.datediff("known_on", "event_date")
+    shares = [(F.count_if(delay <= days) / F.count("*")).alias(f"known_after_{days}_days") for days in waits]
+    return first_known.groupBy("event_date").agg(F.count("*").alias("visitors"), *shares)
+
+
 def partition_summary(events: DataFrame) -> DataFrame:
     """What each year partition holds: its rows, the identified and misfiled ones, and its time span."""
     return (

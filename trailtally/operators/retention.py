@@ -70,17 +70,23 @@ def churn_analysis(
     Whoever has been silent for longer than the lookback is not listed, so 90 days yield only the
     ``at_risk`` segment. A year reaches all three.
     """
+    return longest_silent_first(silent_visitors(events, as_of, lookback_days, inactive_days, until))
+
+
+def silent_visitors(
+    events: DataFrame, as_of: Instant | None, lookback_days: int, inactive_days: int, until: Instant | None
+) -> DataFrame:
+    """The rows of ``churn_analysis`` without its global sort."""
     clock = instant(as_of)
     silent = inactive_since(last_activity(pruned_window(events, clock, lookback_days, until)), clock, inactive_days)
     days = days_inactive(clock, "last_event_ts")
-    segmented = silent.withColumns(
+    return silent.withColumns(
         {
             "last_channel": fill_unknown("last_channel"),
             "days_inactive": days,
             "churn_segment": churn_segment(days, inactive_days),
         }
     )
-    return longest_silent_first(segmented)
 
 
 def longest_silent_first(visitors: DataFrame) -> DataFrame:
@@ -198,6 +204,31 @@ def registration_cohort_retention(events: DataFrame, as_of: Instant | None = Non
     )
 
 
+def early_retention(
+    events: DataFrame, as_of: Instant | None = None, horizons: Sequence[int] = (1, 7, 30)
+) -> DataFrame:
+    """Per week of first visit, the share of new visitors who came back on a later date within each horizon.
+
+    A share counts only the visitors whose horizon had fully passed by the clock, and is null without any.
+    """
+    clock = instant(as_of)
+    dates = F.sort_array(F.collect_set(utc_date("event_ts")))
+    visitors = (
+        visitor_events(before(events, clock))
+        .groupBy("ecid")
+        .agg(F.get(dates, 0).alias("first_date"), F.get(dates, 1).alias("second_date"))
+    )
+
+    def returned_within(days: int) -> Column:
+        is_settled = F.date_add("first_date", days) < clock.date()
+        came_back = F.datediff("second_date", "first_date") <= days
+        return F.try_divide(F.count_if(is_settled & came_back), F.count_if(is_settled))
+
+    return visitors.groupBy(F.trunc("first_date", "week").alias("first_week")).agg(
+        F.count("*").alias("new_visitors"), *[returned_within(days).alias(f"back_by_day_{days}") for days in horizons]
+    )
+
+
 def reactivations(events: DataFrame, as_of: Instant | None = None, silent_days: int = INACTIVE_DAYS) -> DataFrame:
     """Each return of a visitor after more than ``silent_days``, with the campaign that it came back through."""
     return silences(visitor_events(before(events, as_of)), silent_days * DAY, "utm_campaign").select(

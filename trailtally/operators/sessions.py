@@ -73,6 +73,21 @@ def visitor_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     )
 
 
+def landing_pages(sessions: DataFrame) -> DataFrame:
+    """Per entry page of ``visitor_sessions``, the visits, how many ended at once, their length and their outcome.
+
+    A bounce is a visit whose events all share one instant, so that a redelivered event does not hide it.
+    """
+    seconds = micros_between("session_start", "session_end") / 1_000_000
+    return sessions.groupBy("entry_page").agg(
+        F.count("*").alias("sessions"),
+        F.count_distinct("ecid").alias("visitors"),
+        (F.count_if(seconds == 0) / F.count("*")).alias("bounce_rate"),
+        F.avg(seconds).alias("mean_seconds"),
+        (F.count_if("registered") / F.count("*")).alias("registration_rate"),
+    )
+
+
 def silences(flat_events: DataFrame, longer_than: timedelta, label: str) -> DataFrame:
     """Every silence of a visitor that ended, as ``left_at`` and ``returned_at``.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from trailtally.functions.clock import HOUR, time_slot
 
-ROWS_PER_SLICE = 250_000
+ROWS_PER_SLICE = 10_000
+MAX_SLICES = 50_000
 MAX_SALTED_KEYS = 10_000
 
 
@@ -27,7 +28,7 @@ def salted_join(
     key_hash = F.xxhash64(key)
     hot_keys = (
         rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
+        .agg(F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(MAX_SLICES)).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"), "_key_hash")
         .limit(MAX_SALTED_KEYS)

@@ -81,6 +81,11 @@ def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
     return sessions.visitor_sessions(load_events(spark, data_dir), timedelta(minutes=gap_minutes))
 
 
+def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which entry pages keep visitors and lead to registrations, and from which they leave at once."""
+    return sessions.landing_pages(sessions.visitor_sessions(load_events(spark, data_dir)))
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where visitors go from each page, and on which pages they leave."""
     return sessions.page_transitions(load_events(spark, data_dir))

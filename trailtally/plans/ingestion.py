@@ -82,6 +82,11 @@ def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.event_quality_report(load_events(spark, data_dir))
 
 
+def report_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's active visitors had arrived 0, 1, 3 and 7 days on, to choose when to close a day."""
+    return quality.report_completeness(load_events(spark, data_dir))
+
+
 def visitor_sample(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0, output_dir: str | None = None
 ) -> DataFrame:

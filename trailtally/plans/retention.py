@@ -24,7 +24,7 @@ def churn_analysis(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The recently silent visitors with last known page, channel and segment, stored as input for churn models."""
-    silent = retention.churn_analysis(load_events(spark, data_dir), as_of, lookback_days, inactive_days, until)
+    silent = retention.silent_visitors(load_events(spark, data_dir), as_of, lookback_days, inactive_days, until)
     return retention.longest_silent_first(publish(silent, job_folder(spark, output_dir, "churn_analysis")))
 
 
@@ -67,6 +67,11 @@ def registration_cohort_retention(spark: SparkSession, data_dir: str, as_of: Ins
     return retention.registration_cohort_retention(load_events(spark, data_dir), as_of)
 
 
+def early_retention(spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF) -> DataFrame:
+    """How many of each week's new visitors return within 1, 7 and 30 days, long before churn can show."""
+    return retention.early_retention(load_events(spark, data_dir), as_of)
+
+
 def reactivations(
     spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF, silent_days: int = INACTIVE_DAYS
 ) -> DataFrame:

@@ -14,6 +14,12 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.snapshot_diff(load_incoming_profiles(spark, data_dir), load_profiles(spark, data_dir), PROFILE_KEY)
 
 
+def snapshot_content_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which profiles a push would really change, and in which columns, where the keys alone just match."""
+    source, target = load_incoming_profiles(spark, data_dir), load_profiles(spark, data_dir)
+    return keyed.content_diff(source, target, PROFILE_KEY, PROFILE_ORDER)
+
+
 def keyed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Push the extract into a stored copy of the export: replace or create rows, delete none, record the action."""
     source, target = load_incoming_profiles(spark, data_dir), load_profiles(spark, data_dir)

@@ -22,25 +22,28 @@ MAX_DELAY = timedelta(hours=2)
 
 
 class LiveVisitors:
-    """Visitors and events per window, rolled up from the running count of each visitor in each open window."""
+    """Visitors and events per window, rolled up from each visitor's running count in each quarter of an hour."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.visitors = KeyedTable(spark, f"{folder}/window_visitors", ["window_start", "ecid"])
+        self.panes = KeyedTable(spark, f"{folder}/panes", ["pane_start", "ecid"])
         self.windows = KeyedTable(spark, f"{folder}/windows", ["window_start"])
 
     def apply(self, updated_counts: DataFrame, batch: str) -> None:
         """Store the counts that changed, and restate the windows from the earliest of them on."""
-        if self.visitors.has_batch(batch):
+        if self.panes.has_batch(batch):
             # Spark saves its state only when a batch is computed, so a replayed one has to be computed too.
             updated_counts.write.format("noop").mode("append").save()
-        self.visitors.upsert(updated_counts, batch)
-        (earliest,) = self.visitors.read_batch(batch).select(F.unix_micros(F.min("window_start"))).first()
+        self.panes.upsert(updated_counts, batch)
+        (earliest,) = self.panes.read_batch(batch).select(F.unix_micros(F.min("pane_start"))).first()
         if earliest is None and self.windows.exists():
             return
+        first_window = timestamp_at((earliest or 0) - micros(WINDOW - SLIDE))
         restated = (
-            self.visitors.read(F.col("window_start") >= timestamp_at(earliest or 0))
-            .groupBy("window_start")
-            .agg(F.count("*").alias("visitors"), F.sum("events").alias("events"))
+            self.panes.read(F.col("pane_start") >= first_window)
+            .groupBy(F.window("pane_start", _interval(WINDOW), _interval(SLIDE)))
+            .agg(F.count_distinct("ecid").alias("visitors"), F.sum("events").alias("events"))
+            .select(F.col("window.start").alias("window_start"), "visitors", "events")
+            .where(F.col("window_start") >= first_window)
         )
         self.windows.upsert(restated, batch)
 
@@ -64,21 +67,21 @@ class UntimelyEvents:
         return self.events.read()
 
 
-def window_counts(events: DataFrame) -> DataFrame:
-    """A stream of each visitor's timely events per window.
+def pane_counts(events: DataFrame) -> DataFrame:
+    """A stream of each visitor's timely events per pane, the quarter of an hour that four windows share.
 
     Counting by visitor combines a busy visitor's rows before the shuffle, which dropping duplicates
     would not. As long as events arrive in the order in which they were stored, none that is timely
     falls behind the watermark.
     """
-    # Spark's first watermark is the epoch, which would drop any window that ends before it.
+    # Spark's first watermark is the epoch, which would drop any pane that ends before it.
     closes_at = F.greatest("window.end", timestamp_at(micros(SLIDE)))
     return (
         visitor_events(events.where(_is_timely()))
-        .select("ecid", F.window("event_ts", _interval(WINDOW), _interval(SLIDE)))
-        .select("ecid", F.col("window.start").alias("window_start"), closes_at.alias("closes_at"))
-        .withWatermark("closes_at", _interval(WINDOW + MAX_DELAY))
-        .groupBy("window_start", "closes_at", "ecid")
+        .select("ecid", F.window("event_ts", _interval(SLIDE)))
+        .select("ecid", F.col("window.start").alias("pane_start"), closes_at.alias("closes_at"))
+        .withWatermark("closes_at", _interval(SLIDE + MAX_DELAY))
+        .groupBy("pane_start", "closes_at", "ecid")
         .agg(F.count("*").alias("events"))
         .drop("closes_at")
     )
@@ -88,7 +91,7 @@ def start_live_view(events: DataFrame, folder: str, every: str | None = None) ->
     """Start the two queries that fill ``LiveVisitors`` and ``UntimelyEvents`` under ``folder``."""
     spark = events.sparkSession
     return [
-        keep_current(LiveVisitors(spark, folder), window_counts(events), f"{folder}/checkpoint", every, "update"),
+        keep_current(LiveVisitors(spark, folder), pane_counts(events), f"{folder}/checkpoint", every, "update"),
         keep_current(UntimelyEvents(spark, folder), events, f"{folder}/untimely_checkpoint", every),
     ]
 
