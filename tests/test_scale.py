@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.building import NOW
+from tests.building import NOW, ago, event, events_of
 from tests.comparing import assert_same_result, sorted_rows
 from trailtally.operators.events import visitor_events
 from trailtally.operators.quantiles import exact_quantiles
 from trailtally.operators.retention import churn_analysis
 from trailtally.operators.skew import salted_join, with_next, with_previous
+from trailtally.operators.stitching import event_identity_stitching
 from trailtally.plans.catalog import jobs
 from trailtally.plans.locations import load_events, load_profiles
 from trailtally.sources.store import event_table, publish
@@ -44,6 +45,10 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
+def rows_of_largest_task(result):
+    return result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def scan_detail(plan, label):
     return " ".join(re.findall(rf"{label}: (.*)", plan))
 
@@ -99,11 +104,26 @@ def test_a_salted_join_equals_the_plain_one(shuffled_joins, how):
     assert_same_result(salted_join(rows, lookup, "key", how, rows_per_slice=100), rows.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_a_key_that_holds_most_rows(shuffled_joins):
-    rows = shuffled_joins.range(80_000).selectExpr("id", "greatest(id, 60000) AS key")
+@pytest.mark.parametrize("payload", ["id", "'exact copy'"])
+def test_a_salted_join_spreads_a_key_that_holds_most_rows(shuffled_joins, payload):
+    rows = shuffled_joins.range(80_000, numPartitions=64).selectExpr(f"{payload} AS payload", "greatest(id, 60000) AS key")
     joined = salted_join(rows, shuffled_joins.range(80_000).toDF("key"), "key", rows_per_slice=500)
-    (largest_task,) = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
-    assert largest_task < 20_000
+    assert rows_of_largest_task(joined) < 20_000
+
+
+def test_stitching_spreads_a_flood_of_copies_and_still_finds_their_sign_in(shuffled_joins):
+    def flood(minutes):
+        copies = events_of(shuffled_joins, *[event(timestamp=ago(minutes=minutes))] * 40).repartition(40)
+        return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1_500)))).drop("copy")
+
+    sign_ins = [event(timestamp=ago(minutes=minutes), crmid=crmid) for minutes, crmid in ((900, "a"), (30, "c"), (30, "b"))]
+    stitched = event_identity_stitching(events_of(shuffled_joins, *sign_ins).union(flood(40)).union(flood(30)))
+    assert sorted_rows(stitched.groupBy("basis", "crmid").count()) == [
+        *[("own", crmid, 1) for crmid in "abc"],
+        ("previous", "a", 60_000),
+        ("previous", "b", 60_000),
+    ]
+    assert rows_of_largest_task(stitched) < 60_000
 
 
 @pytest.mark.parametrize("slice_width", [timedelta(seconds=1), timedelta(hours=1), timedelta(days=400)])

@@ -22,7 +22,7 @@ from trailtally.functions.marketing import (
 from trailtally.operators.events import flatten_events, identified, match_events, visitor_events
 from trailtally.operators.identity import customer_links
 from trailtally.operators.quantiles import exact_quantiles
-from trailtally.operators.skew import salted_join
+from trailtally.operators.skew import newest_first, salted_join
 from trailtally.operators.timeframe import current_year_partition, partitions_since, trailing_window
 from trailtally.workspace import checkpointed
 
@@ -64,7 +64,7 @@ def new_user_registrations(
     years = current_year_partition(events, clock) if current_year_only else partitions_since(events, clock, days)
     recent = registrations(trailing_window(years, clock, days, until)).drop("event_id")
     # A global sort reads its input twice. The rebalance makes that the few matches, not the event table.
-    return recent.hint("rebalance").orderBy(F.desc("registration_ts"))
+    return newest_first(recent.hint("rebalance"), "registration_ts")
 
 
 def acquisition_channel_summary(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailtally.operators.graph_blocks import local_improvements, local_roots
-from trailtally.operators.skew import salted_join
+from trailtally.operators.skew import ROWS_PER_SLICE, HotKeys, salted_join
 from trailtally.workspace import staged
 
 BLOCK_ROWS = 250_000
@@ -59,8 +59,11 @@ def _representatives(edges: DataFrame, block_rows: int, level: int) -> DataFrame
         return F.xxhash64(F.lit(level), node)
 
     blocks = _block_count(edges, block_rows)
+    # Edges from one node share a block unless that node is a hub, so most small components stay together.
+    hubs = HotKeys(edges, ["a"], F.count("*") / min(block_rows, ROWS_PER_SLICE))
+    sliced = hubs.spread(edges) if blocks > 1 else edges.withColumn("_salt", F.lit(0))
     local = staged(
-        edges.withColumns({"rank_a": rank("a"), "rank_b": rank("b"), "block": F.pmod(F.xxhash64("a", "b"), blocks)})
+        sliced.withColumns({"rank_a": rank("a"), "rank_b": rank("b"), "block": F.pmod(F.xxhash64("a", "_salt"), blocks)})
         .groupBy("block")
         .applyInArrow(local_roots, "node string, root string")
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailtally.functions.clock import HOUR, time_slot
@@ -13,34 +13,59 @@ MAX_SLICES = 50_000
 MAX_SALTED_KEYS = 10_000
 
 
+class HotKeys:
+    """The keys that have to be cut into slices, and the ``_salt`` column that does so.
+
+    ``slices`` is an aggregate over the ``rows`` of a key; by default there is one slice per ``ROWS_PER_SLICE``
+    rows. The list is broadcast, and holds at most ``MAX_SALTED_KEYS`` pairs of numbers. Any further key is
+    smaller than all of those and simply stays in one piece.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], slices: Column | None = None) -> None:
+        slices = F.count("*") / ROWS_PER_SLICE if slices is None else slices
+        self._key_hash = F.xxhash64(*keys)
+        self._listed = (
+            rows.groupBy(self._key_hash.alias("_key_hash"))
+            .agg(F.least(F.ceil(slices), F.lit(MAX_SLICES)).alias("_slices"))
+            .where(F.col("_slices") > 1)
+            .orderBy(F.desc("_slices"), "_key_hash")
+            .limit(MAX_SALTED_KEYS)
+        )
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Put each row into one slice of its key."""
+        # The partition number parts exact copies. Unlike a random number, it is the same when a task is rerun.
+        draw = F.xxhash64(*rows.columns, F.spark_partition_id())
+        return self._with_slices(rows, "left").select(*rows.columns, F.pmod(draw, F.col("_slices")).alias("_salt"))
+
+    def repeat(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
+        """Put each row into every slice of its key; with ``hot_only``, leave out the keys that are in one piece."""
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return self._with_slices(rows, "inner" if hot_only else "left").select(*rows.columns, every_slice.alias("_salt"))
+
+    def _with_slices(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self._listed), self._key_hash == F.col("_key_hash"), how).fillna({"_slices": 1})
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """Join on ``key``, spreading the keys that are hot in ``rows`` over as many tasks as they need.
+    """The plain join on ``key``, with the keys that are hot in ``rows`` spread over as many tasks as they need.
 
-    A key with more than ``rows_per_slice`` rows is cut into slices, and only its ``lookup`` rows are
-    repeated, once per slice. The broadcast list of hot keys holds at most ``MAX_SALTED_KEYS`` pairs
-    of numbers. Any further key has under a ten-thousandth of the rows and is joined unsliced, so the
-    result always equals that of the plain join.
+    Only the ``lookup`` rows of those keys are repeated. Spark's own skew handling would not do: it skips a
+    join whose other side is an aggregate on the same key, which most look-ups here are.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as a {how} join would")
-    key_hash = F.xxhash64(key)
-    hot_keys = (
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(MAX_SLICES)).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), "_key_hash")
-        .limit(MAX_SALTED_KEYS)
-    )
+    if dict(rows.dtypes)[key] != dict(lookup.dtypes)[key]:
+        raise ValueError(f"Hot keys are recognised by their hash, so {key} needs the same type on both sides")
+    hot_keys = HotKeys(rows, [key], F.count("*") / rows_per_slice)
+    return hot_keys.spread(rows).join(hot_keys.repeat(lookup), [key, "_salt"], how).drop("_salt")
 
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
 
-    slices = F.coalesce("_slices", F.lit(1))
-    spread = with_slices(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), slices).alias("_salt"))
-    repeated = with_slices(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt"))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+def newest_first(rows: DataFrame, timestamp: str) -> DataFrame:
+    """Sort globally by descending time, without forcing all copies of one instant into a single task."""
+    return rows.orderBy(F.desc(timestamp), F.spark_partition_id())
 
 
 def with_previous(

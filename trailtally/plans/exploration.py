@@ -15,6 +15,7 @@ from trailtally.functions.marketing import FORM_COMPLETED, REGISTRATION_FORM, SE
 from trailtally.operators.events import event_preview, flatten_events, flatten_fields, identified, match_events, visitor_events
 from trailtally.operators.profiles import flatten_profiles
 from trailtally.operators.retention import inactive_since, last_activity, last_seen
+from trailtally.operators.skew import newest_first
 from trailtally.operators.timeframe import current_year_partition, partitions_since, pruned_window, trailing_window
 from trailtally.plans.defaults import AS_OF
 from trailtally.plans.locations import load_events, load_profiles
@@ -128,7 +129,7 @@ def last_known_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events by descending timestamp, which puts senders with clocks far ahead on top."""
-    return _listed(load_events(spark, data_dir)).orderBy(F.desc("event_ts"))
+    return newest_first(_listed(load_events(spark, data_dir)), "event_ts")
 
 
 def busiest_groups_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

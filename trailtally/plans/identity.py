@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailtally.functions.clock import Instant, instant
 from trailtally.incremental.profiles import Persons, extract_name
-from trailtally.operators import customers, identity, persons
+from trailtally.operators import customers, identity, persons, stitching
 from trailtally.plans.defaults import AS_OF
 from trailtally.plans.locations import job_folder, load_events, load_incoming_profiles, load_profiles
 from trailtally.sources.store import publish
@@ -46,7 +46,7 @@ def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the customer last signed in on its browser, so a shared device does not count for everyone."""
-    return identity.event_identity_stitching(load_events(spark, data_dir))
+    return stitching.event_identity_stitching(load_events(spark, data_dir))
 
 
 def daily_active_customers(spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF, days: int = 30) -> DataFrame:
