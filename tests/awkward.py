@@ -7,9 +7,9 @@ import json
 import random
 from datetime import timedelta
 
-from tests.building import NOW, TICK, add_file, ago, at, event, identities
+from tests.building import TICK, add_file, ago, at, event, identities
 
-TEXTS = [None, "", "a", "A", "b ", "é", "é", "～", "\U0001f600"]
+TEXTS = [None, "", "a", "A", "b ", "é", "e\u0301", "～", "\U0001f600"]
 VISITORS = ["", "é", "\U0001f600", "～", *(f"v{number}" for number in range(150))]
 CUSTOMERS = ["", "\U0001f600", "～", *(f"c{number}" for number in range(40))]
 BROKEN_MAPS = [
@@ -35,15 +35,18 @@ REFERRERS = [
 ]
 EDGES = [
     *(ago(days=days) for days in (-40, 0, 1, 7, 30, 37, 60, 90, 91, 120, 180, 181, 240, 365)),
-    *(at(day) for day in ("1970-01-01", "2022-12-03", "2023-01-01", "2023-06-03", "2023-09-01", "2023-10-31", "2024-01-01")),
+    *map(at, ("1970-01-01", "2022-12-03", "2023-01-01", "2023-06-03", "2023-09-01", "2023-10-31", "2024-01-01")),
 ]
 NUDGES = [timedelta(), timedelta(), TICK, -TICK, *(timedelta(minutes=m) for m in (-30, -10, 15, 30, 45, 60, 90))]
-DELAYS = [timedelta(), TICK, -TICK, *(timedelta(hours=h) + extra for h in (2, 24, 900) for extra in (timedelta(), TICK))]
+DELAYS = [
+    timedelta(), TICK, -TICK, *(timedelta(hours=h) + extra for h in (2, 24, 900) for extra in (timedelta(), TICK))
+]
 SQL_PIECES = [
-    *("-- name: n", "--name:m \t", " \t-- owner: Ann ", "-- Owner: x", "-- owner:", "-- old_owner: x", "-- category: c"),
-    *("-- description: >", "-- description: d", "--   folded ", "--    more", "--   ", "--  two", "-- tags: b, a,,b ,é"),
-    *("-- tags: ,", "-- last_updated: 1:2", "SELECT 1 -- owner: y", "from", "FROM experience_events", "experience_events"),
-    *("join\tEXPERIENCE_EVENTS_2", "_Acp_Year", "drop-off", "drop_rate", "éDELETE", "\U0001d49cALTER", "\U0001f600CREATE"),
+    *("-- name: n", "--name:m \t", " \t-- owner: Ann ", "-- Owner: x", "-- owner:", "-- old_owner: x"),
+    *("-- category: c", "-- description: >", "-- description: d", "--   folded ", "--    more", "--   ", "--  two"),
+    *("-- tags: b, a,,b ,é", "-- tags: ,", "-- last_updated: 1:2", "SELECT 1 -- owner: y"),
+    *("from", "FROM experience_events", "experience_events", "join\tEXPERIENCE_EVENTS_2", "_Acp_Year"),
+    *("drop-off", "drop_rate", "éDELETE", "\U0001d49cALTER", "\U0001f600CREATE"),
     *("insert²", "ınsert", "inſert", "truncate,insert", "'", '"', "`", "/*", "*/", "/*/", "DROP/**/VIEW"),
 ]
 
@@ -93,7 +96,9 @@ def awkward_feed(rng, events):
     for row in rng.sample(events, 200):
         message = {name: value for name, value in row.items() if name not in ("_acp_year", "ingested_at")}
         message |= {"_id": rng.choice([row["_id"], f"new{rng.randrange(30)}"]), "timestamp": rng.choice(stamps)}
-        message |= rng.choice([{}, {}, {"device": "tv"}, {"web": [1]}, {"identityMap": {"ECID": "v1"}}, {"x": {"_id": "y"}}])
+        message |= rng.choice(
+            [{}, {}, {"device": "tv"}, {"web": [1]}, {"identityMap": {"ECID": "v1"}}, {"x": {"_id": "y"}}]
+        )
         text = json.dumps(message, ensure_ascii=rng.random() < 0.5)
         payloads.append(rng.choice([text] * 9 + [f" {text}\n", text[:-1], text + text[:9], f"[{text}]"]))
     numbers = rng.sample(range(1_000), len(payloads))
@@ -105,7 +110,9 @@ def awkward_feed(rng, events):
 
 def awkward_queries(rng):
     def text():
-        return "".join(piece + rng.choice(["\n", "\r\n", "\n", "\r", " ", ""]) for piece in rng.choices(SQL_PIECES, k=14))
+        return "".join(
+            piece + rng.choice(["\n", "\r\n", "\n", "\r", " ", ""]) for piece in rng.choices(SQL_PIECES, k=14)
+        )
 
     complete = "-- name: n\n-- description: >\r\n--   one\r\n--   two\n-- category: c\n-- owner: o\n"
     texts = [None, "", *(text() for _ in range(400)), *(complete + piece for piece in SQL_PIECES)]
@@ -120,7 +127,9 @@ def _event(rng, visitor, edges):
         visitor,
         happened,
         _id=rng.choice([None, "", *[f"e{rng.randrange(900)}"] * 8]),
-        eventType=rng.choice([None, "web.pageView", "web.pageView", "web.pageView", "web.formStarted", "web.formFilledOut"]),
+        eventType=rng.choice(
+            [None, "web.pageView", "web.pageView", "web.pageView", "web.formStarted", "web.formFilledOut"]
+        ),
         name=rng.choice([None, "user_registration ", "user_registration", "user_registration"]),
         crmid=rng.choice(CUSTOMERS) if rng.random() < 0.15 else None,
         device_type=rng.choice(TEXTS[:5]),
@@ -133,7 +142,9 @@ def _event(rng, visitor, edges):
         campaign=rng.choice([None, *TEXTS]),
         ingested_at=happened + rng.choice(DELAYS),
     )
-    faults = {"timestamp": None, "identityMap": rng.choice(BROKEN_MAPS), "_acp_year": rng.choice([None, 2022, 2023, 2024])}
+    faults = {
+        "timestamp": None, "identityMap": rng.choice(BROKEN_MAPS), "_acp_year": rng.choice([None, 2022, 2023, 2024])
+    }
     faults |= dict.fromkeys(["device", "channel", "web", "placeContext", "_myorg"])
     return row | {column: value for column, value in faults.items() if rng.random() < 0.05}
 

@@ -24,6 +24,7 @@ UNRESTRICTED_READS = {
     "SELECT {Y} FROM /* raw */ {E} GROUP BY {Y}": 1,
     "SELECT 1 FROM {E} -- WHERE {Y} = 2024": 1,
     "SELECT 1 FROM {E} WHERE x = '{Y} = 2024'": 1,
+    "SELECT 1 FROM {E} WHERE x = 'it\\'s AND {Y} = 2024 --'": 1,
     "SELECT 1 FROM {E} WHERE {Y} = 2024 OR x": 1,
     "SELECT 1 FROM {E} WHERE {Y} IS NOT NULL AND {Y} <> 2020 AND {Y} NOT IN (2021) AND NOT {Y} = 2022": 1,
     "SELECT 1 FROM {E} WHERE {Y} = year(timestamp)": 1,
@@ -53,7 +54,9 @@ def test_unpruned_scans_cope_with_texts_that_are_not_sql(spark, awkward_dir):
 
 
 def test_keywords_count_as_whole_words_in_any_script(spark):
-    texts = ["drop-off", "drop_rate backdrop", "SELECT 1 -- Delete later", "éalter \U0001d49cDROP", "create;INSERT", None]
+    texts = [
+        "drop-off", "drop_rate backdrop", "SELECT 1 -- Delete later", "éalter \U0001d49cDROP", "create;INSERT", None
+    ]
     assert sorted_rows(audit.audit_forbidden_statements(queries_of(spark, *texts))) == [
         (0, "DROP"),
         (2, "DELETE"),
@@ -65,7 +68,9 @@ def test_keywords_count_as_whole_words_in_any_script(spark):
 def test_the_partition_rule_looks_at_joins_only_when_asked(spark):
     queries = queries_of(spark, "select 1 from\n experience_events", "SELECT 1 FROM p JOIN experience_events")
     assert rows(audit.audit_partition_filters(queries)) == [(0, True, False)]
-    assert sorted_rows(audit.audit_partition_filters(queries, include_joins=True)) == [(0, True, False), (1, False, True)]
+    assert sorted_rows(audit.audit_partition_filters(queries, include_joins=True)) == [
+        (0, True, False), (1, False, True)
+    ]
 
 
 def test_very_long_texts_are_read_to_their_end(spark):

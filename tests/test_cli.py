@@ -30,15 +30,28 @@ def test_the_clock_is_now_unless_it_is_given(spark, tmp_path, capsys):
     assert rows(spark.read.csv(f"{tmp_path}/report", header=True), "event_date", "channel") == [("2024-01-02", "then")]
 
 
+def test_the_exit_status_tells_whether_a_report_failed(spark, tmp_path, capsys):
+    add_file(tmp_path, "experience_events", [event()])
+    command = ["run_all_reports", str(tmp_path), "--as-of", "2024-01-03", "--output-dir", str(tmp_path)]
+    assert main(command, spark) == 1
+    assert "identity_resolution failed" in capsys.readouterr().err
+    add_file(tmp_path, "profile_snapshot_export", [])
+    assert main(command, spark) == 0
+
+
 def test_diff_push_and_pull_take_any_tables_and_keys(spark, tmp_path):
     add_file(tmp_path, "profile_incoming", [profile(1, ago(days=1)), profile(2)])
     add_file(tmp_path, "profile_snapshot_export", [profile(1, ago(days=3)), profile(1, ago(days=2))])
-    sides = [f"{tmp_path}/profile_incoming.parquet", f"{tmp_path}/profile_snapshot_export.parquet", "--key", "profile_id"]
+    sides = [
+        f"{tmp_path}/profile_incoming.parquet", f"{tmp_path}/profile_snapshot_export.parquet", "--key", "profile_id"
+    ]
     main(["diff", *sides, "--export", f"{tmp_path}/diff"], spark)
     main(["push", *sides, "--into", f"{tmp_path}/pushed"], spark)
     main(["pull", *sides, "--into", f"{tmp_path}/pulled", "--order-by", "updated_at"], spark)
     assert sorted_rows(read_table(spark, f"{tmp_path}/diff")) == [(1, "MATCH"), (2, "NEW")]
-    assert sorted_rows(read_table(spark, f"{tmp_path}/pushed"), "profile_id", "action") == [(1, "updated"), (2, "created")]
+    assert sorted_rows(read_table(spark, f"{tmp_path}/pushed"), "profile_id", "action") == [
+        (1, "updated"), (2, "created")
+    ]
     assert sorted_rows(read_table(spark, f"{tmp_path}/pulled"), "updated_at")[0] == (ago(days=2),)
 
 
@@ -47,5 +60,6 @@ def test_a_stream_can_be_caught_up_and_its_table_compacted(spark, tmp_path, caps
         add_file(tmp_path, "experience_events", [event(visitor)])
     main(["stream_sessions", str(tmp_path), "--output-dir", str(tmp_path), "--files-per-batch", "1"], spark)
     main(["compact", f"{tmp_path}/stream_sessions/sessions"], spark)
-    assert "stream-1" in capsys.readouterr().out
+    removable = capsys.readouterr().out
+    assert "stream-0" in removable and "stream-1" not in removable
     assert sorted_rows(read_table(spark, f"{tmp_path}/stream_sessions/sessions"), "ecid") == [("a",), ("b",)]

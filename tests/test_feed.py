@@ -9,6 +9,7 @@ from trailtally.plans import ingestion
 from trailtally.plans.sql import statement
 from trailtally.sources.feed import loaded_events, parse_feed
 from trailtally.sources.readers import read_table
+from trailtally.sources.store import open_table
 
 
 def message(**fields):
@@ -17,7 +18,9 @@ def message(**fields):
 
 def test_each_fault_gets_the_first_status_that_applies(spark):
     whole = message()
-    bad_timestamps = [None, 1704362400, "", "2024-01-04", "2024-01-04 10:00:00Z", "2024-01-04T10:00:00", "2024-1-4T10:00:00Z"]
+    bad_timestamps = [
+        None, 1704362400, "", "2024-01-04", "2024-01-04 10:00:00Z", "2024-01-04T10:00:00", "2024-1-4T10:00:00Z"
+    ]
     bad_timestamps += ["2024-02-30T10:00:00Z", "2024-01-04T10:00:60Z", "2024-01-04T10:00:00.1234567Z"]
     bad_timestamps += ["2024-01-04T10:00:00+0100", "2024-01-04T10:00:00+25:00", "2024-01-04T10:00:00z"]
     cases = {
@@ -46,10 +49,11 @@ def test_a_wrongly_shaped_field_does_not_spoil_its_neighbours(spark):
     assert rows(loaded_events(parse_feed(feed_of(spark, payload))), "device") == [(None,)]
 
 
-def test_loading_or_merging_again_doubles_nothing(spark, awkward_dir, tmp_path):
+def test_loading_or_merging_again_doubles_nothing_even_after_compaction(spark, awkward_dir, tmp_path):
     statuses = f"({statement('event_feed_load')}) JOIN event_feed USING (line_id)"
     rejected = query(awkward_dir, f"SELECT line_id, payload, status AS reason FROM {statuses} WHERE status <> 'loaded'")
     for job in (ingestion.event_feed_load, ingestion.event_feed_merge):
         job(spark, awkward_dir, str(tmp_path))
+        open_table(spark, f"{tmp_path}/{job.__name__}/events").compact()
         assert_same_result(job(spark, awkward_dir, str(tmp_path)), query(awkward_dir, statement(job.__name__)))
         assert_same_result(read_table(spark, f"{tmp_path}/{job.__name__}/quarantine").drop("received_at"), rejected)

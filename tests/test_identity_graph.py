@@ -44,10 +44,11 @@ def least_members(groups):
 
 
 def profile_rows(data_dir, table="profile_snapshot_export"):
-    return [
-        (key, {(name, entry["id"]) for name, entries in lists or () for entry in entries or () if entry and entry["id"]})
-        for key, lists in rows(query(data_dir, f"SELECT profile_id, identityMap FROM {table}"))
-    ]
+    def identities(lists):
+        return {(name, entry["id"]) for name, entries in lists for entry in entries or () if entry and entry["id"]}
+
+    stored = rows(query(data_dir, f"SELECT profile_id, identityMap FROM {table}"))
+    return [(key, identities(lists or ())) for key, lists in stored]
 
 
 def labelled(data_dir, table="profile_snapshot_export"):
@@ -79,7 +80,9 @@ def test_components_do_not_depend_on_how_the_graph_is_cut(spark, block_rows):
 @pytest.mark.parametrize("block_rows", [200, 10_000])
 def test_nearest_sources_do_not_depend_on_how_the_graph_is_cut(spark, block_rows):
     groups = [*map(set, hard_graph()), {"leaf1", "tail1"}, {"tail1", "tail2", "tail3"}]
-    seeds = {"chain000": (1, "b"), "chain088": (1, "a"), "leaf7": (3, "a"), "tail3": (1, "c"), "n1": (1, "d"), "n2": (1, "")}
+    seeds = {
+        "chain000": (1, "b"), "chain088": (1, "a"), "leaf7": (3, "a"), "tail3": (1, "c"), "n1": (1, "d"), "n2": (1, "")
+    }
     members = [{"group": number, "node": node} for number, group in enumerate(groups) for node in group]
     seed_rows = [{"node": node, "hops": hops, "source": source} for node, (hops, source) in seeds.items()]
     found = nearest_sources(

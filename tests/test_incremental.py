@@ -120,4 +120,6 @@ def test_touched_dates_cover_a_scattered_batch_with_few_ranges(spark):
     touched = TouchedDates(events_of(spark, *(event("v", time) for time in scattered)), utc_date("timestamp"))
     stored = events_of(spark, *(event("v", time) for time in [*scattered, at("2000-01-01"), ago(days=-1)]))
     assert len(touched.ranges) == MAX_RANGES
-    assert sorted_rows(stored.where(touched.overlap("timestamp")), "timestamp") == [(time,) for time in sorted(scattered)]
+    assert sorted_rows(stored.where(touched.overlap("timestamp")), "timestamp") == [
+        (time,) for time in sorted(scattered)
+    ]

@@ -14,7 +14,6 @@ from tests.building import ago, at, event, events_of, registration
 from tests.comparing import assert_same_result, query, rows, sorted_rows
 from trailtally.models import matching
 from trailtally.models.churn import score_churn, train_churn_model
-from trailtally.models.classifier import load_model
 from trailtally.models.forecast import active_users_forecast
 from trailtally.models.propensity import first_contacts, registration_propensity
 from trailtally.models.segments import MEASURES, visitor_segments
@@ -54,8 +53,7 @@ def test_churn_model_ranks_better_than_recency_and_scores_alike_once_stored(spar
     by_recency = area_under_roc(scored.churned, (cutoff - latest)[scored.index])
     assert area_under_roc(scored.churned, scored.churn_probability) > by_recency
 
-    stored = load_model(spark, f"{tmp_path}/churn_prediction")
-    assert_same_result(score_churn(stored, load_events(spark, shop), cutoff.date()), result)
+    assert_same_result(predictions.churn_prediction(spark, shop, train=False, output_dir=str(tmp_path)), result)
 
 
 def test_churn_scores_ignore_whatever_was_stored_after_the_cutoff(spark, data_root):
@@ -84,7 +82,9 @@ def test_first_contacts_label_includes_the_last_instant_of_the_horizon(spark):
         registration("in time"),
         registration("late", ago(microseconds=-1)),
     )
-    assert sorted_rows(first_contacts(events), "ecid", "registered") == [("in time", True), ("late", False), ("never", False)]
+    assert sorted_rows(first_contacts(events), "ecid", "registered") == [
+        ("in time", True), ("late", False), ("never", False)
+    ]
 
 
 def test_propensity_scores_null_and_unseen_values_after_a_one_sided_history(spark):
@@ -124,7 +124,8 @@ def test_fewer_kinds_of_visitor_than_segments_get_one_each(spark):
 
 def test_forecast_is_close_to_what_happened(spark, shop, shop_events):
     forecast = predictions.active_users_forecast(spark, shop).toArrow().to_pandas()
-    daily = Counter((channel, day) for channel, day, _ in set(zip(shop_events.channel, shop_events.event_ts.dt.date, shop_events.ecid)))
+    active = set(zip(shop_events.channel, shop_events.event_ts.dt.date, shop_events.ecid))
+    daily = Counter((channel, day) for channel, day, _ in active)
     cells = list(zip(forecast.channel, forecast.event_date))
     last_week = [daily[channel, date(2023, 11, 27) + timedelta(days=day.weekday())] for channel, day in cells]
     assert len(set(cells)) == len(cells) == 14 * shop_events.channel.nunique(dropna=False)
@@ -148,7 +149,9 @@ def test_identity_match_equals_scoring_every_pair(spark):
     def visit(ecid):
         country, section, hour = habits[owners[ecid] if rng.random() < 0.7 else rng.choice(list(habits))]
         page = rng.choice([f"{section}/item", f"{section}/item", "home", None])
-        return event(ecid, ago(days=rng.randrange(40), hours=hour), country=rng.choice([country] * 5 + [None]), page=page)
+        return event(
+            ecid, ago(days=rng.randrange(40), hours=hour), country=rng.choice([country] * 5 + [None]), page=page
+        )
 
     events = events_of(spark, *map(visit, owners))
     links = list(owners.items())[:80]
@@ -160,7 +163,8 @@ def test_identity_match_equals_scoring_every_pair(spark):
         def factor(trait, kept):
             value = traits[browser][trait]
             agrees = value is not None and value == traits[linked][trait]
-            return 1 - kept + (kept * len(links) / sum(traits[ecid][trait] == value for ecid, _ in links) if agrees else 0)
+            frequency = sum(traits[ecid][trait] == value for ecid, _ in links) / len(links)
+            return 1 - kept + (kept / frequency if agrees else 0)
 
         return math.prod(factor(trait, kept) for trait, kept in persistence.items())
 

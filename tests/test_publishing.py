@@ -58,9 +58,10 @@ def test_the_registry_names_the_standing_submission_and_counts_real_revisions(sp
 
 
 def test_the_latest_accepted_version_of_each_name_is_run(spark, data_dir):
+    latest = "SELECT count(*) FROM experience_events WHERE web.webPageDetails.name = 'a;--b'; -- x"
     submissions = [
         (ago(days=2), saved("Pages", "SELECT 'outdated'")),
-        (ago(days=1), saved("Pages", "SELECT count(*) FROM experience_events WHERE web.webPageDetails.name = 'a;--b'; -- x")),
+        (ago(days=1), saved("Pages", latest)),
         (NOW, saved("Pages", "DROP VIEW experience_events")),
         (None, saved("../Links", "WITH p AS (FROM profile_snapshot_export)\r\nSELECT/**/profile_id - -1 FROM p")),
         (NOW, "-- name: No owner\nSELECT 1"),

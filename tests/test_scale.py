@@ -99,14 +99,18 @@ def test_plans_have_no_cross_join_and_no_python(spark, partitioned_dir, capsys,
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(shuffled_joins, how):
-    rows = shuffled_joins.range(3_000).selectExpr("id", "CASE WHEN id < 900 THEN NULL ELSE pmod(id * id, 40) END AS key")
+    rows = shuffled_joins.range(3_000).selectExpr(
+        "id", "CASE WHEN id < 900 THEN NULL ELSE pmod(id * id, 40) END AS key"
+    )
     lookup = shuffled_joins.range(50).selectExpr("id AS other", "nullif(pmod(id, 20), 3) AS key")
     assert_same_result(salted_join(rows, lookup, "key", how, rows_per_slice=100), rows.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize("payload", ["id", "'exact copy'"])
 def test_a_salted_join_spreads_a_key_that_holds_most_rows(shuffled_joins, payload):
-    rows = shuffled_joins.range(80_000, numPartitions=64).selectExpr(f"{payload} AS payload", "greatest(id, 60000) AS key")
+    rows = shuffled_joins.range(80_000, numPartitions=64).selectExpr(
+        f"{payload} AS payload", "greatest(id, 60000) AS key"
+    )
     joined = salted_join(rows, shuffled_joins.range(80_000).toDF("key"), "key", rows_per_slice=500)
     assert rows_of_largest_task(joined) < 20_000
 
@@ -116,7 +120,9 @@ def test_stitching_spreads_a_flood_of_copies_and_still_finds_their_sign_in(shuff
         copies = events_of(shuffled_joins, *[event(timestamp=ago(minutes=minutes))] * 40).repartition(40)
         return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1_500)))).drop("copy")
 
-    sign_ins = [event(timestamp=ago(minutes=minutes), crmid=crmid) for minutes, crmid in ((900, "a"), (30, "c"), (30, "b"))]
+    sign_ins = [
+        event(timestamp=ago(minutes=minutes), crmid=crmid) for minutes, crmid in ((900, "a"), (30, "c"), (30, "b"))
+    ]
     stitched = event_identity_stitching(events_of(shuffled_joins, *sign_ins).union(flood(40)).union(flood(30)))
     assert sorted_rows(stitched.groupBy("basis", "crmid").count()) == [
         *[("own", crmid, 1) for crmid in "abc"],

@@ -53,7 +53,9 @@ def test_audience_overlap_lists_every_pair_of_sources(spark, data_dir):
 def test_estimates_hold_once_the_sketches_are_full(spark):
     def audience(source, first, last):
         visitor = F.struct(F.col("number").cast("string").alias("id"), F.lit(True).alias("primary"))
-        numbered = events_of(spark, event(source=source)).withColumn("number", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        numbered = events_of(spark, event(source=source)).withColumn(
+            "number", F.explode(F.sequence(F.lit(first), F.lit(last)))
+        )
         return numbered.withColumn("identityMap", F.create_map(F.lit("ECID"), F.array(visitor)))
 
     events = audience("a", 1, 200_000).union(audience("b", 150_001, 300_000))

@@ -49,7 +49,9 @@ def test_the_source_wins_an_upsert_even_when_it_is_older(spark, source, target):
 def test_the_order_of_map_keys_is_no_change_but_the_order_of_a_list_is(spark):
     source = profiles_of(spark, profile(1, ECID="v", CRMID="c"), profile(2, ECID=["v", "w"]))
     target = profiles_of(spark, profile(1, CRMID="c", ECID="v"), profile(2, ECID=["w", "v"]))
-    assert sorted_rows(content_diff(source, target, ["profile_id"])) == [(1, "MATCH", ""), (2, "CHANGED", "identityMap")]
+    assert sorted_rows(content_diff(source, target, ["profile_id"])) == [
+        (1, "MATCH", ""), (2, "CHANGED", "identityMap")
+    ]
 
 
 def test_pushing_again_in_place_changes_only_created_to_updated(spark, tmp_path):

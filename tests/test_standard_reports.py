@@ -46,7 +46,9 @@ def test_broken_identity_maps_read_as_null_and_the_first_entry_counts(spark):
 
 
 def test_a_visitor_counts_on_each_device_and_anonymous_events_nowhere(spark):
-    events = events_of(spark, event(device_type="tv"), *[event(device_type="mobile")] * 2, event(None, device_type="tv"))
+    events = events_of(
+        spark, event(device_type="tv"), *[event(device_type="mobile")] * 2, event(None, device_type="tv")
+    )
     assert sorted_rows(daily_active_users(events, NOW)) == [
         (date(2024, 1, 3), "mobile", None, 1, 2),
         (date(2024, 1, 3), "tv", None, 1, 1),
@@ -108,7 +110,8 @@ def test_primary_flags_multiply_a_link_unless_it_is_deduplicated(spark):
 
 
 def test_identity_resolution_counts_misfiled_events_unless_years_are_pruned(spark):
-    profiles, events = profiles_of(spark, profile(ECID="v", CRMID="c")), events_of(spark, event(), event(_acp_year=2021))
+    profiles = profiles_of(spark, profile(ECID="v", CRMID="c"))
+    events = events_of(spark, event(), event(_acp_year=2021))
     assert rows(identity_resolution(profiles, events, NOW), "total_events") == [(2,)]
     assert rows(identity_resolution(profiles, events, NOW, prune_years=True), "total_events") == [(1,)]
 

@@ -91,7 +91,7 @@ def test_an_empty_event_table_can_be_read_back(spark, empty_dir, tmp_path):
 
 
 def test_the_layout_job_refuses_input_of_another_shape(spark, tmp_path):
-    wrong = events_of(spark, event()).withColumn("web", F.col("web").dropFields("webReferrer")).withColumn("_id", F.lit(1))
+    wrong = events_of(spark, event()).withColumns({"web": F.col("web").dropFields("webReferrer"), "_id": F.lit(1)})
     wrong.write.parquet(f"{tmp_path}/experience_events.parquet")
     with pytest.raises(SchemaMismatchError, match="_id is int, not string; web.webReferrer is missing"):
         ingestion.event_table_by_year(spark, str(tmp_path))

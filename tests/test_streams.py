@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import write_awkward_tables
-from tests.building import NOW, TICK, add_file, ago, event
+from tests.building import NOW, TICK, add_file, ago, event, events_of
 from tests.comparing import assert_same_result, query, rows, sorted_rows
 from trailtally.incremental.activity import LastActivity
 from trailtally.plans import streams
@@ -53,9 +53,13 @@ def test_small_batches_a_crash_and_a_restart_do_not_change_the_result(spark, tmp
 
 
 def test_the_live_view_sets_untimely_events_aside_and_forgets_closed_panes(spark, tmp_path):
-    delays = {"at once": timedelta(), "just in time": timedelta(hours=2), "late": timedelta(hours=2) + TICK, "ahead": -TICK}
+    delays = {
+        "at once": timedelta(), "just in time": timedelta(hours=2), "late": timedelta(hours=2) + TICK, "ahead": -TICK
+    }
     add_file(tmp_path, "experience_events", [event(f"old{number}", ago(days=1)) for number in range(50)])
-    add_file(tmp_path, "experience_events", [event(_id=name, ingested_at=NOW + delay) for name, delay in delays.items()])
+    add_file(
+        tmp_path, "experience_events", [event(_id=name, ingested_at=NOW + delay) for name, delay in delays.items()]
+    )
     stream = read_stream(spark, f"{tmp_path}/experience_events.parquet", EVENT_SCHEMA, files_per_batch=1)
     counting, setting_aside = start_live_view(stream, f"{tmp_path}/out")
     await_all(counting, setting_aside)
@@ -63,6 +67,12 @@ def test_the_live_view_sets_untimely_events_aside_and_forgets_closed_panes(spark
     assert counting.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def test_a_stored_table_is_refused_as_a_stream_source(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).replace(events_of(spark, event()))
+    with pytest.raises(ValueError, match="superseded"):
+        read_stream(spark, str(tmp_path), EVENT_SCHEMA)
+
+
 def test_a_running_stream_picks_up_new_files_and_compacts_its_tables(spark, tmp_path):
     add_file(tmp_path, "experience_events", [event("a")])
     activity = LastActivity(spark, f"{tmp_path}/out")

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
@@ -21,15 +22,30 @@ from trailtally.sources.store import open_table
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
+class _ErrorReporter(logging.StreamHandler):
+    """Prints and counts the errors that jobs log when they go on after a failing report."""
+
+    errors = 0
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.errors += record.levelno >= logging.ERROR
+        super().emit(record)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command, then show the start of its result or export all of it."""
+    """Run one command, then show the start of its result or export all of it. Return 1 if a part of it failed."""
     args = _parser().parse_args(argv)
-    result = args.run(spark or build_session(args.master), args)
+    log, reporter = logging.getLogger(__package__), _ErrorReporter()
+    log.addHandler(reporter)
+    try:
+        result = args.run(spark or build_session(args.master), args)
+    finally:
+        log.removeHandler(reporter)
     if args.export is None:
         result.show(args.show, truncate=False)
     else:
         result.write.save(args.export, args.format, header=True)
-    return 0
+    return 1 if reporter.errors else 0
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -36,7 +36,8 @@ class ArrivalLog:
 
 
 def _end_of_arrivals(events: DataFrame, start: int) -> int:
-    (newest,) = events.where(F.col("ingested_at") >= timestamp_at(start)).select(F.unix_micros(F.max("ingested_at"))).first()
+    arrived = events.where(F.col("ingested_at") >= timestamp_at(start))
+    (newest,) = arrived.select(F.unix_micros(F.max("ingested_at"))).first()
     return start if newest is None else newest + 1
 
 

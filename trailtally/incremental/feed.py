@@ -38,6 +38,10 @@ class FeedLoader:
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", sort_by=["received_at", "line_id"])
         self._repeats = repeats
 
+    def start_from(self, events: DataFrame) -> None:
+        """Copy an existing event table in as it is, unless that has been done before."""
+        self.events.append(events.withColumn("line_id", F.lit(None).cast("long")), "existing-events")
+
     def apply(self, feed: DataFrame, batch: str | None = None) -> None:
         """Parse the messages once and append the unseen ones to the two tables."""
         lines = checkpointed(parse_feed(feed))

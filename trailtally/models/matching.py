@@ -45,8 +45,12 @@ def browser_traits(events: DataFrame) -> DataFrame:
         .groupBy("ecid", "trait", "value")
         .agg(F.count("*").alias("events"), F.min("event_ts").alias("event_ts"))
     )
+
+    def most_frequent(habit: str) -> Column:
+        return F.max(F.when(F.col("trait") == habit, F.struct("events", "value")))["value"]
+
     return counts.groupBy("ecid").agg(
-        *[F.max(F.when(F.col("trait") == habit, F.struct("events", "value")))["value"].alias(habit) for habit in habits],
+        *[most_frequent(habit).alias(habit) for habit in habits],
         time_slot(F.min("event_ts"), ARRIVAL_PERIOD).cast("string").alias("arrival"),
     )
 
@@ -91,7 +95,10 @@ def probabilistic_identity_match(events: DataFrame, links: DataFrame) -> DataFra
         .agg(F.map_from_entries(F.collect_list(F.struct("subset", F.struct("links", "crmid")))).alias("crowds"))
     )
     weighed = looked_up.select("*", F.explode("crowds").alias("subset", "crowd")).withColumns(
-        {"likelihood": _likelihood(persistence, telling, exact=True), "term": _likelihood(persistence, telling, exact=False)}
+        {
+            "likelihood": _likelihood(persistence, telling, whole=True),
+            "term": _likelihood(persistence, telling, whole=False),
+        }
     )
     names = F.concat_ws(",", F.lit(None), *[F.when(_has_trait(index), trait) for index, trait in enumerate(telling)])
     best = F.max(F.struct("likelihood", names.alias("shared_traits"), "crowd"))
@@ -118,8 +125,8 @@ def _trait_subsets(browsers: DataFrame, carried: str, traits: list[str]) -> Data
     return subsets.select(carried, "subset", F.array(F.col("subset").cast("string"), *values).alias("signature"))
 
 
-def _likelihood(persistence: Mapping[str, float], traits: list[str], exact: bool) -> Column:
-    """The likelihood ratio of a link that agrees on ``exact``ly the subset, or the subset's term in that product.
+def _likelihood(persistence: Mapping[str, float], traits: list[str], whole: bool) -> Column:
+    """The ``whole`` likelihood ratio of a link that agrees on just the subset, or only the subset's term in it.
 
     Each trait contributes ``(1 - p) + p * agrees / frequency``. Multiplied out, there is one term for every
     subset of the agreeing traits, so the terms times the links that agree on at least their subset add up to
@@ -129,7 +136,7 @@ def _likelihood(persistence: Mapping[str, float], traits: list[str], exact: bool
 
     def factor(index: int, kept: float) -> Column:
         surprise = kept * crowds[0]["links"] / crowds[1 << index]["links"]
-        return F.when(_has_trait(index), surprise + (1 - kept if exact else 0)).otherwise(1 - kept)
+        return F.when(_has_trait(index), surprise + (1 - kept if whole else 0)).otherwise(1 - kept)
 
     return math.prod((factor(index, persistence[trait]) for index, trait in enumerate(traits)), start=F.lit(1.0))
 

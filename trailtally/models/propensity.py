@@ -51,5 +51,6 @@ def registration_propensity(events: DataFrame, start: Instant, end: Instant, hor
     first_seen = F.col("first_event_ts")
     training = contacts.where(first_seen < instant(start) - horizon)
     model = fit_classifier(training, {name: name for name in _FEATURES}, "registered", prior_weight=2_000)
-    scored = with_probability(model, contacts.where((first_seen >= instant(start)) & (first_seen < instant(end))), "probability")
+    newcomers = contacts.where((first_seen >= instant(start)) & (first_seen < instant(end)))
+    scored = with_probability(model, newcomers, "probability")
     return scored.select("ecid", "first_event_ts", "registered", "probability")

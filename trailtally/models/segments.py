@@ -27,7 +27,7 @@ def visitor_segments(
     if combinations.count() < 2:
         return visitors.withColumn("segment", F.lit(0))
 
-    spreads = visitors.select(*[F.struct(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in MEASURES]).first()
+    spreads = visitors.select(*[F.struct(F.avg(log), F.stddev_pop(log)) for log in map(F.log1p, MEASURES)]).first()
     coordinates = {
         f"scaled_{name}": (F.log1p(name) - mean) / (deviation or 1.0)
         for name, (mean, deviation) in zip(MEASURES, spreads, strict=True)

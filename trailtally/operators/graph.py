@@ -63,7 +63,8 @@ def _representatives(edges: DataFrame, block_rows: int, level: int) -> DataFrame
     hubs = HotKeys(edges, ["a"], F.count("*") / min(block_rows, ROWS_PER_SLICE))
     sliced = hubs.spread(edges) if blocks > 1 else edges.withColumn("_salt", F.lit(0))
     local = staged(
-        sliced.withColumns({"rank_a": rank("a"), "rank_b": rank("b"), "block": F.pmod(F.xxhash64("a", "_salt"), blocks)})
+        sliced.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+        .withColumn("block", F.pmod(F.xxhash64("a", "_salt"), blocks))
         .groupBy("block")
         .applyInArrow(local_roots, "node string, root string")
     )

@@ -40,8 +40,8 @@ class HotKeys:
 
     def repeat(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
         """Put each row into every slice of its key; with ``hot_only``, leave out the keys that are in one piece."""
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        return self._with_slices(rows, "inner" if hot_only else "left").select(*rows.columns, every_slice.alias("_salt"))
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_salt")
+        return self._with_slices(rows, "inner" if hot_only else "left").select(*rows.columns, every_slice)
 
     def _with_slices(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self._listed), self._key_hash == F.col("_key_hash"), how).fillna({"_slices": 1})

@@ -10,7 +10,9 @@ from trailtally.plans.defaults import AS_OF
 from trailtally.plans.locations import load_events, load_profiles
 
 
-def new_user_registrations(spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF, days: int = 7) -> DataFrame:
+def new_user_registrations(
+    spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF, days: int = 7
+) -> DataFrame:
     """The last days' registration events in the current year's partition, with campaign tags and channel."""
     return acquisition.new_user_registrations(load_events(spark, data_dir), as_of, days)
 

@@ -1,7 +1,7 @@
 """The reporting calendar that jobs use unless they are given other dates: the close of 2023.
 
-A fixed calendar makes a job called without dates repeatable. The operators and the command line
-default to the current time instead.
+A fixed calendar makes a job called without dates repeatable. In the operators and on the command line,
+``as_of`` defaults to the current time instead, as it does for a job that is given ``as_of=None``.
 """
 
 from datetime import date, datetime, timezone

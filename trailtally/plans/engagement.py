@@ -47,7 +47,9 @@ def daily_active_users_refresh(
     return daily.restated_by(arrivals.catch_up(daily, events))
 
 
-def active_users_subtotals(spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF, days: int = 30) -> DataFrame:
+def active_users_subtotals(
+    spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF, days: int = 30
+) -> DataFrame:
     """True subtotals of the daily report, whose distinct visitors cannot be summed."""
     return engagement.active_users_subtotals(load_events(spark, data_dir), as_of, days)
 

@@ -12,7 +12,14 @@ from trailtally.functions.churn import AT_RISK_UNTIL, CHURNED_UNTIL, INACTIVE_DA
 from trailtally.functions.clock import DAY, Instant, days_inactive, instant, query_clock, shifted, utc_date, utc_year
 from trailtally.functions.identity import CUSTOMER, EMAIL, VISITOR, identity_id, identity_is_primary, link_columns
 from trailtally.functions.marketing import FORM_COMPLETED, REGISTRATION_FORM, SEARCH_MARKER, acquisition_channel
-from trailtally.operators.events import event_preview, flatten_events, flatten_fields, identified, match_events, visitor_events
+from trailtally.operators.events import (
+    event_preview,
+    flatten_events,
+    flatten_fields,
+    identified,
+    match_events,
+    visitor_events,
+)
 from trailtally.operators.profiles import flatten_profiles
 from trailtally.operators.retention import inactive_since, last_activity, last_seen
 from trailtally.operators.skew import newest_first
@@ -137,7 +144,9 @@ def busiest_groups_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_counts(spark, data_dir).orderBy(F.desc("event_date"), F.desc("total_events"))
 
 
-def earliest_events_of_year(spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF, n: int = 10) -> DataFrame:
+def earliest_events_of_year(
+    spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF, n: int = 10
+) -> DataFrame:
     """The few earliest events filed under the clock's year: a preview that is the same on every run."""
     return event_preview(load_events(spark, data_dir), as_of, n, earliest=True)
 

@@ -38,7 +38,7 @@ def validate_queries(spark: SparkSession, data_dir: str, output_dir: str | None
     checked = audit.validate_queries(load_query_log(spark, data_dir))
     routed = checked.withColumn("verdict", F.when(F.col("passed"), "accepted").otherwise("rejected"))
     folder = job_folder(spark, output_dir, "validate_queries")
-    stored = StoredTable(spark, folder, schema=routed.schema, partition_by=["verdict"]).replace(routed)
+    stored = StoredTable(spark, folder, schema=routed.schema, partition_by="verdict").replace(routed)
     return stored.select("query_id", "forbidden", "missing_headers", "partition_warning", "passed")
 
 

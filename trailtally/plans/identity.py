@@ -49,7 +49,9 @@ def event_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     return stitching.event_identity_stitching(load_events(spark, data_dir))
 
 
-def daily_active_customers(spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF, days: int = 30) -> DataFrame:
+def daily_active_customers(
+    spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF, days: int = 30
+) -> DataFrame:
     """Active customers per day, and how many active visitors can be resolved at all."""
     return customers.daily_active_customers(load_events(spark, data_dir), load_profiles(spark, data_dir), as_of, days)
 

@@ -53,7 +53,7 @@ def event_feed_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 def event_feed_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the feed's unseen event ids to a stored copy of the event table, and count both kinds of row per date."""
     loader = FeedLoader(spark, job_folder(spark, output_dir, "event_feed_merge"), SAME_ID)
-    loader.events.append(load_events(spark, data_dir), "event-table")
+    loader.start_from(load_events(spark, data_dir))
     loader.apply(load_feed(spark, data_dir))
     return (
         events.flatten_events(loader.read(), "line_id")

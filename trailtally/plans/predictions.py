@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailtally.functions.churn import INACTIVE_DAYS
 from trailtally.functions.clock import Instant
 from trailtally.models import churn, forecast, matching, propensity, segments
-from trailtally.models.classifier import save_model
+from trailtally.models.classifier import load_model, save_model
 from trailtally.operators.identity import customer_links
 from trailtally.plans.defaults import AS_OF
 from trailtally.plans.locations import job_folder, load_events, load_profiles
@@ -18,14 +18,21 @@ def churn_prediction(
     data_dir: str,
     learn_at: date = date(2023, 9, 1),
     score_at: date = date(2023, 11, 1),
+    train: bool = True,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Learn at one cutoff which visitors go silent for 60 days, store the model, and score a later cutoff."""
+    """Learn at one cutoff which visitors go silent for 60 days, store the model, and score a later cutoff.
+
+    Without ``train``, the model that was last stored under ``output_dir`` does the scoring.
+    """
     if (score_at - learn_at).days < INACTIVE_DAYS:
         raise ValueError(f"The labels of {learn_at} are not known by {score_at}")
-    events = load_events(spark, data_dir)
-    model = churn.train_churn_model(events, learn_at)
-    save_model(model, job_folder(spark, output_dir, "churn_prediction"))
+    events, folder = load_events(spark, data_dir), job_folder(spark, output_dir, "churn_prediction")
+    if train:
+        model = churn.train_churn_model(events, learn_at)
+        save_model(model, folder)
+    else:
+        model = load_model(spark, folder)
     return churn.score_churn(model, events, score_at)
 
 

@@ -85,7 +85,7 @@ def recency_frequency_scores(spark: SparkSession, data_dir: str, as_of: Instant
 
 
 def approx_return_gaps(spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF) -> DataFrame:
-    """Percentiles of the time between visits per channel, to judge whether 60 days is a sound churn threshold."""
+    """Percentiles of the time between visits per channel, to check whether 60 days is a sound churn threshold."""
     return sketches.approx_return_gaps(load_events(spark, data_dir), as_of)
 
 

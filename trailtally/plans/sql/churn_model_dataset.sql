@@ -6,7 +6,8 @@ known AS (
         count(*) AS events,
         count(DISTINCT event_date) AS active_days,
         (cutoff_date - max(event_date))::INT AS days_inactive,
-        coalesce(any_value(channel ORDER BY event_ts DESC, event_id DESC NULLS LAST, channel DESC), 'unknown') AS last_channel,
+        coalesce(any_value(channel ORDER BY event_ts DESC, event_id DESC NULLS LAST, channel DESC), 'unknown')
+            AS last_channel,
         bool_or(is_registration) AS registered
     FROM visitor_events
     JOIN cutoffs ON event_ts >= cutoff_date - 90 AND event_ts < cutoff_date AND ingested_at < cutoff_date

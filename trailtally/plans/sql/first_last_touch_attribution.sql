@@ -1,4 +1,6 @@
-WITH registrants AS (SELECT ecid, min(event_ts) AS registration_ts FROM visitor_events WHERE is_registration GROUP BY ecid),
+WITH registrants AS (
+    SELECT ecid, min(event_ts) AS registration_ts FROM visitor_events WHERE is_registration GROUP BY ecid
+),
 tagged AS (
     SELECT DISTINCT ecid, event_ts, utm_medium, utm_campaign
     FROM visitor_events

@@ -1,4 +1,6 @@
-WITH hourly AS (SELECT *, count(*) OVER (PARTITION BY ecid, date_trunc('hour', event_ts)) AS in_hour FROM visitor_events),
+WITH hourly AS (
+    SELECT *, count(*) OVER (PARTITION BY ecid, date_trunc('hour', event_ts)) AS in_hour FROM visitor_events
+),
 visitors AS (
     SELECT
         ecid,

@@ -3,7 +3,12 @@ WITH lists AS (
     FROM profile_snapshot_export
 ),
 entries AS (SELECT profile_id, crmid, item.key AS namespace, unnest(item.value).id AS id FROM lists)
-SELECT namespace, id, count(DISTINCT crmid) AS customers, min(crmid) AS least_crmid, count(DISTINCT profile_id) AS profiles
+SELECT
+    namespace,
+    id,
+    count(DISTINCT crmid) AS customers,
+    min(crmid) AS least_crmid,
+    count(DISTINCT profile_id) AS profiles
 FROM entries
 WHERE crmid IS NOT NULL AND id IS NOT NULL AND namespace <> 'CRMID'
 GROUP BY ALL

@@ -5,7 +5,9 @@ WITH referred AS (
 )
 SELECT
     nullif(
-        translate(regexp_replace(host_and_port, ':\d*$', ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        translate(
+            regexp_replace(host_and_port, ':\d*$', ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ),
         ''
     ) AS host,
     count(*) AS events,

@@ -1,6 +1,7 @@
 WITH waits AS (
     SELECT
-        first(acquisition_channel ORDER BY event_ts, acquisition_channel) FILTER (is_registration) AS acquisition_channel,
+        first(acquisition_channel ORDER BY event_ts, acquisition_channel) FILTER (is_registration)
+            AS acquisition_channel,
         (epoch_us(min(event_ts) FILTER (is_registration)) - epoch_us(min(event_ts))) // 1000000 AS wait
     FROM visitor_events
     GROUP BY ecid

@@ -1,7 +1,8 @@
 SELECT
     country_code,
     page,
-    row_number() OVER (PARTITION BY country_code ORDER BY count(DISTINCT ecid) DESC, count(*) DESC, page)::INT AS page_rank,
+    row_number() OVER (PARTITION BY country_code ORDER BY count(DISTINCT ecid) DESC, count(*) DESC, page)::INT
+        AS page_rank,
     count(DISTINCT ecid) AS visitors,
     count(*) AS views
 FROM visitor_events

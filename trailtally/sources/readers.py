@@ -4,29 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailtally.schemas import (
-    EXTENSION,
-    FEED_SCHEMA,
-    PROFILE_SCHEMA,
-    QUERY_LOG_SCHEMA,
-    check_schema,
-    event_schema,
-)
-from trailtally.sources.store import StoredTable, open_table
+from trailtally.schemas import EXTENSION, FEED_SCHEMA, PROFILE_SCHEMA, QUERY_LOG_SCHEMA, check_schema, event_schema
+from trailtally.sources.store import is_stored_table, open_table
 
 
 def read_table(
     spark: SparkSession, source: str, schema: StructType | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a catalog table, plain files or the current rows of a ``StoredTable``."""
-    if "/" in source and not StoredTable(spark, source).exists():
+    if "/" in source and not is_stored_table(spark, source):
         return spark.read.load(source, file_format, schema)
     rows = open_table(spark, source).read() if "/" in source else spark.table(source)
     if schema is None:
         return rows
     check_schema(rows.schema, schema)
-    untyped = {name for name, kind in rows.dtypes if kind == "void"}
-    return rows.select(*[F.col(field.name).cast(field.dataType) if field.name in untyped else field.name for field in schema])
+    declared = rows.select(*schema.names)
+    untyped = [name for name, kind in declared.dtypes if kind == "void"]
+    return declared.withColumns({name: F.col(name).cast(schema[name].dataType) for name in untyped})
 
 
 def read_events(

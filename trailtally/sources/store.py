@@ -27,6 +27,7 @@ _COMMIT = "_commit"
 _REMOVED = "_removed"
 _FULL = "full"
 _ADDITION = "add"
+_FOLDER_NAME = re.compile(rf"{_COMMIT}=(\d+)-([a-z]+)-?([^/]*)")
 
 
 class _Write(NamedTuple):
@@ -49,15 +50,15 @@ class StoredTable:
         path: str,
         *,
         schema: StructType | None = None,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
         sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
         self._written_schema = None
-        self._partition_by = list(partition_by)
-        self._sort_by = list(sort_by)
+        self._partition_by = partition_by
+        self._order = [partition_by, *sort_by] if partition_by and sort_by else list(sort_by)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -79,9 +80,13 @@ class StoredTable:
         return [write.folder for write in finished if write.number >= first]
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the newest full write, whose data files a retention policy may expire."""
-        current = self.current_folders()
-        return [write.folder for write in self._started() if current and write.folder < current[0]]
+        """The folders that a retention policy may remove: those from before the newest full write.
+
+        The last addition is never among them, because it is the one that may be offered again after a stop.
+        """
+        oldest_needed = min(self.current_folders(), default="")
+        kept = [write for write in self._finished() if write.kind == _ADDITION][-1:]
+        return [write.folder for write in self._started() if write.folder < oldest_needed and write not in kept]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame that was returned earlier."""
@@ -106,7 +111,8 @@ class StoredTable:
         """Point the catalog view of that name at the rows as they are now."""
         self.compact()
         (folder,) = self.current_folders()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quoted(folders.escape_glob(folder))}")
+        view = ".".join(map(_quoted, name.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folders.escape_glob(folder))}")
 
     def is_worth_compacting(self) -> bool:
         """Whether the additions have reached a fixed share of the table, so that rewrites stay proportionate."""
@@ -116,9 +122,8 @@ class StoredTable:
     def compact(self) -> None:
         """Fold the additions into one full write of well-sized files."""
         if len(self.current_folders()) > 1:
-            order = self._partition_by + self._sort_by
             rows = self.read()
-            self.replace(rows.repartitionByRange(*order) if order else rows.hint("rebalance"))
+            self.replace(rows.repartitionByRange(*self._order) if self._order else rows.hint("rebalance"))
 
     def _started(self) -> list[_Write]:
         return self._writes(f"{_COMMIT}=*")
@@ -127,7 +132,7 @@ class StoredTable:
         return self._writes(f"{_COMMIT}=*/_SUCCESS")
 
     def _writes(self, pattern: str) -> list[_Write]:
-        names = (re.match(rf"{_COMMIT}=(\d+)-([a-z]+)-?([^/]*)", at) for at in folders.find(self.spark, self.path, pattern))
+        names = map(_FOLDER_NAME.match, folders.find(self.spark, self.path, pattern))
         return [_Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names]
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
@@ -135,21 +140,21 @@ class StoredTable:
             raise ValueError(f"A batch name may hold only letters, digits, '.', '_' and '-': {batch!r}")
         number = max((write.number for write in self._started()), default=0) + 1
         folder = f"{self.path}/{_COMMIT}={number:08d}-{kind}" + (f"-{batch}" if batch else "")
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        if self._order:
+            rows = rows.sortWithinPartitions(*self._order)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=self._partition_by or None)
+        writer.parquet(folder, partitionBy=self._partition_by)
         if self._partition_by and not folders.find(self.spark, folder, "*=*"):
             # Without rows a partitioned write leaves no file from which a reader could learn the columns.
-            null_partition = "/".join(f"{column}=__HIVE_DEFAULT_PARTITION__" for column in self._partition_by)
-            rows.limit(0).drop(*self._partition_by).write.parquet(f"{folder}/{null_partition}")
+            null_partition = f"{folder}/{self._partition_by}=__HIVE_DEFAULT_PARTITION__"
+            rows.limit(0).drop(self._partition_by).write.parquet(null_partition)
         self._written_schema = rows.schema
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             raise FileNotFoundError(f"No finished write under {self.path}")
         schema = self._schema or self._written_schema
-        rows = self.spark.read.load([folders.escape_glob(path) for path in paths], "parquet", schema, basePath=self.path)
+        rows = self.spark.read.load(list(map(folders.escape_glob, paths)), "parquet", schema, basePath=self.path)
         return rows if schema is None else rows.select(*map(_quoted, schema.names), _COMMIT)
 
 
@@ -188,16 +193,25 @@ class KeyedTable(StoredTable):
         super()._write(flagged, kind, batch)
 
 
+def is_stored_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds numbered writes, finished or not, rather than plain files."""
+    return bool(folders.find(spark, path, f"{_COMMIT}=*"))
+
+
 def open_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table that a job wrote at ``path``: a ``KeyedTable`` if its files say that it is one."""
+    """The table that a job wrote at ``path``, with the keys or the partition column that its files show."""
     table = StoredTable(spark, path)
     schema = table.read().schema
-    return KeyedTable(spark, path, schema[_REMOVED].metadata["keys"]) if _REMOVED in schema.names else table
+    if _REMOVED in schema.names:
+        return KeyedTable(spark, path, schema[_REMOVED].metadata["keys"])
+    partitions = folders.find(spark, table.current_folders()[0], "*=*")
+    column = partitions[0].partition("=")[0] if partitions else None
+    return event_table(spark, path, None) if column == YEAR_COLUMN else StoredTable(spark, path, partition_by=column)
 
 
-def event_table(spark: SparkSession, path: str, schema: StructType = EVENT_SCHEMA) -> StoredTable:
+def event_table(spark: SparkSession, path: str, schema: StructType | None = EVENT_SCHEMA) -> StoredTable:
     """Nested events, partitioned by year and sorted by time so that short windows skip most of a year."""
-    return StoredTable(spark, path, schema=schema, partition_by=[YEAR_COLUMN], sort_by=["timestamp", "_id"])
+    return StoredTable(spark, path, schema=schema, partition_by=YEAR_COLUMN, sort_by=["timestamp", "_id"])
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

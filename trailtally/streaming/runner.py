@@ -6,13 +6,15 @@ from pyspark.sql.types import StructType
 
 from trailtally.incremental import IncrementalResult
 from trailtally.sources import folders
-from trailtally.sources.store import StoredTable
+from trailtally.sources.store import StoredTable, is_stored_table
 
 COMPACT_EVERY = 50
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``path``, and any that are added later, as a stream with the declared schema."""
+    if is_stored_table(spark, path):
+        raise ValueError(f"A stream over {path} would also read its superseded and unfinished writes")
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
