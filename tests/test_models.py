@@ -56,6 +56,13 @@ def test_churn_model_ranks_better_than_recency_and_scores_alike_once_stored(spar
     assert_same_result(predictions.churn_prediction(spark, shop, train=False, output_dir=str(tmp_path)), result)
 
 
+def test_every_candidate_of_the_awkward_tables_gets_a_churn_score(spark, awkward_dir):
+    scored = predictions.churn_prediction(spark, awkward_dir).toArrow()
+    candidates = f"SELECT ecid, churned FROM ({statement('churn_model_dataset')}) WHERE cutoff_date = '2023-11-01'"
+    assert_same_result(scored.drop_columns("churn_probability"), query(awkward_dir, candidates))
+    assert all(0 < probability < 1 for (probability,) in rows(scored, "churn_probability"))
+
+
 def test_churn_scores_ignore_whatever_was_stored_after_the_cutoff(spark, data_root):
     events = load_events(spark, f"{data_root}/sf0.01")
     cutoff = date(2023, 11, 1)
@@ -112,6 +119,17 @@ def test_segments_are_tight_and_hold_their_nearest_visitors(spark, data_root, sc
     assert own.sum() <= 0.35 * (points**2).to_numpy().sum()
 
 
+def test_segments_report_the_exact_measures_of_the_awkward_tables(spark, awkward_dir):
+    measures = f"""
+        SELECT ecid, count(*) AS events, count(DISTINCT event_ts::DATE) AS active_days,
+            (DATE '2024-01-03' - max(event_ts)::DATE)::INT AS days_inactive
+        FROM ({statement("event_rows")})
+        WHERE ecid IS NOT NULL AND event_ts >= '2023-01-03 12:00:00' AND event_ts < '2024-01-03 12:00:00'
+        GROUP BY ecid
+    """
+    assert_same_result(predictions.visitor_segments(spark, awkward_dir).drop("segment"), query(awkward_dir, measures))
+
+
 def test_identical_visitors_form_one_segment(spark):
     events = events_of(spark, event("a", ago(days=2)), event("b", ago(days=2)), event(None, ago(days=2)))
     assert sorted_rows(visitor_segments(events, AS_OF)) == [("a", 1, 1, 2, 0), ("b", 1, 1, 2, 0)]

@@ -23,7 +23,7 @@ from trailtally.functions.clock import (
 from trailtally.functions.marketing import is_registration
 from trailtally.operators.events import visitor_events
 from trailtally.operators.sessions import silences
-from trailtally.operators.timeframe import before, between, pruned_window, trailing_window
+from trailtally.operators.timeframe import before, between, pruned_window, since, trailing_window
 
 
 def last_seen(events: DataFrame) -> DataFrame:
@@ -76,9 +76,14 @@ def churn_analysis(
 def silent_visitors(
     events: DataFrame, as_of: Instant | None, lookback_days: int, inactive_days: int, until: Instant | None
 ) -> DataFrame:
-    """The rows of ``churn_analysis`` without its global sort."""
+    """The rows of ``churn_analysis`` without its global sort.
+
+    The recent part of the window only rules visitors out, so nothing but their ids is read from it.
+    """
     clock = instant(as_of)
-    silent = inactive_since(last_activity(pruned_window(events, clock, lookback_days, until)), clock, inactive_days)
+    window, cutoff = pruned_window(events, clock, lookback_days, until), days_before(clock, inactive_days)
+    still_active = visitor_events(since(window, cutoff)).select("ecid").distinct()
+    silent = last_activity(before(window, cutoff)).join(still_active, "ecid", "left_anti")
     days = days_inactive(clock, "last_event_ts")
     return silent.withColumns(
         {
