@@ -5,6 +5,7 @@ import pytest
 from tests.awkward import write_awkward_tables
 from tests.building import add_file
 from trailtally import build_session
+from trailtally.operators.skew import BROADCAST_SETTING
 from trailtally.schemas import TABLE_SCHEMAS
 
 
@@ -40,3 +41,12 @@ def empty_dir(tmp_path_factory):
     for table in TABLE_SCHEMAS:
         add_file(folder, table, [])
     return str(folder)
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request, spark):
+    """Run a test as for small batches, and again as for batches too large to broadcast."""
+    if request.param == "salted":
+        spark.conf.set(BROADCAST_SETTING, "-1")
+    yield request.param
+    spark.conf.unset(BROADCAST_SETTING)

@@ -20,6 +20,7 @@ from trailtally.sources.store import KeyedTable, StoredTable
 MIDNIGHT = at("2024-01-03")
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_refresh_writes_only_the_touched_dates_and_counts_a_batch_once(spark, tmp_path):
     daily = DailyActiveUsers(spark, str(tmp_path))
     daily.apply(events_of(spark, event("a", ago(days=9)), event("a", ago(days=1))), "old")
@@ -42,6 +43,7 @@ def test_a_stopped_refresh_finishes_its_range_before_it_takes_later_arrivals(spa
     assert rows(daily.read(), "unique_users", "total_events") == [(2, 3)]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_late_old_event_fills_a_gap_but_overwrites_nothing(spark, tmp_path):
     activity = LastActivity(spark, str(tmp_path))
     activity.apply(events_of(spark, event(timestamp=ago(days=5), page="newer"), event(timestamp=NOW)), "first")
@@ -49,6 +51,7 @@ def test_a_late_old_event_fills_a_gap_but_overwrites_nothing(spark, tmp_path):
     assert rows(activity.read()) == [("v", ago(days=9), NOW, "newer", "app", 3)]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path):
     half_hour = timedelta(minutes=30)
     sessions = Sessions(spark, str(tmp_path))
@@ -70,6 +73,7 @@ def test_alerts_come_with_time_and_go_when_the_gap_is_filled(spark, tmp_path):
     assert alerts_after("late", NOW + TICK, event("gap", ago(days=40))) == [("quiet", ago(days=60))]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_late_completion_rescues_a_start_of_the_day_before(spark, tmp_path):
     started = MIDNIGHT - timedelta(minutes=30)
     forms = AbandonedRegistrations(spark, str(tmp_path))
@@ -78,6 +82,7 @@ def test_a_late_completion_rescues_a_start_of_the_day_before(spark, tmp_path):
     assert sorted_rows(forms.read()) == [("v", started - TICK, None, True), ("v", started, MIDNIGHT, False)]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_an_older_profile_is_ignored_and_one_of_equal_age_wins(spark, tmp_path):
     profiles = CurrentProfiles(spark, str(tmp_path))
     profiles.apply(profiles_of(spark, profile(1, ECID="stored"), profile(2, ECID="stored")), "first")
@@ -85,6 +90,7 @@ def test_an_older_profile_is_ignored_and_one_of_equal_age_wins(spark, tmp_path):
     assert sorted_rows(flatten_profiles(profiles.read()), "profile_id", "ecid") == [(1, "stored"), (2, "equal")]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_late_version_revives_one_that_had_changed_nothing(spark, tmp_path):
     history = ProfileHistory(spark, str(tmp_path))
     history.apply(profiles_of(spark, profile(1, ago(days=3), ECID="a"), profile(1, ago(days=1), ECID="a")), "first")

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.building import NOW, ago, event, events_of
-from tests.comparing import assert_same_result, sorted_rows
+from tests.comparing import assert_same_result, query, sorted_rows
 from trailtally.operators.events import visitor_events
 from trailtally.operators.quantiles import exact_quantiles
 from trailtally.operators.retention import churn_analysis
@@ -20,6 +20,7 @@ from trailtally.operators.skew import salted_join, with_next, with_previous
 from trailtally.operators.stitching import event_identity_stitching
 from trailtally.plans.catalog import jobs
 from trailtally.plans.locations import load_events, load_profiles
+from trailtally.plans.sql import statement
 from trailtally.sources.store import event_table, publish
 
 
@@ -97,6 +98,12 @@ def test_plans_have_no_cross_join_and_no_python(spark, partitioned_dir, capsys,
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
+def test_links_are_broadcast_only_when_they_are_small(spark, awkward_dir, capsys, either_join):
+    joined = jobs()["join_identities"](spark, awkward_dir)
+    assert ("_salt" in plan_of(joined, capsys)) == (either_join == "salted")
+    assert_same_result(joined, query(awkward_dir, statement("join_identities")))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(shuffled_joins, how):
     rows = shuffled_joins.range(3_000).selectExpr(

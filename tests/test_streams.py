@@ -11,6 +11,7 @@ from tests.building import NOW, TICK, add_file, ago, event, events_of
 from tests.comparing import assert_same_result, query, rows, sorted_rows
 from trailtally.incremental.activity import LastActivity
 from trailtally.plans import streams
+from trailtally.plans.locations import load_events
 from trailtally.plans.sql import statement
 from trailtally.schemas import EVENT_SCHEMA
 from trailtally.sources.store import StoredTable
@@ -67,6 +68,12 @@ def test_the_live_view_sets_untimely_events_aside_and_forgets_closed_panes(spark
     assert counting.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def test_a_year_partitioned_folder_can_be_streamed(spark, awkward_dir, tmp_path):
+    load_events(spark, awkward_dir).write.parquet(f"{tmp_path}/experience_events.parquet", partitionBy="_acp_year")
+    expected = query(awkward_dir, statement("stream_live_visitors"))
+    assert_same_result(streams.stream_live_visitors(spark, str(tmp_path)), expected)
+
+
 def test_a_stored_table_is_refused_as_a_stream_source(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).replace(events_of(spark, event()))
     with pytest.raises(ValueError, match="superseded"):

@@ -8,7 +8,7 @@ from trailtally.incremental.touched import TouchedDates
 from trailtally.operators.customers import customer_days, merge_customer_days
 from trailtally.operators.engagement import DAILY_KEYS, visitor_days
 from trailtally.operators.events import visitor_events
-from trailtally.operators.keyed import mark_unseen, with_keys
+from trailtally.operators.keyed import mark_unseen
 from trailtally.sources.store import KeyedTable, StoredTable
 from trailtally.workspace import checkpointed
 
@@ -31,9 +31,10 @@ class DailyActiveUsers:
             self.visitor_days.append(self._marked(visitor_days(events)), batch)
         totals = self.increments(batch)
         if self.totals.exists():
+            totals = checkpointed(totals)
             touched = TouchedDates(totals, "event_date").include("event_date")
             totals = (
-                totals.unionByName(with_keys(self.totals.read(touched), totals, ["event_date"]))
+                totals.unionByName(self.totals.read(touched, among=totals.select("event_date")))
                 .groupBy(*DAILY_KEYS)
                 .agg(F.sum("unique_users").alias("unique_users"), F.sum("total_events").alias("total_events"))
             )
@@ -52,11 +53,11 @@ class DailyActiveUsers:
         )
 
     def restated_by(self, batch: str) -> DataFrame:
-        """The rows of the dates that the latest batch touched, with ``users_before`` and ``events_before`` it."""
+        """The rows of the touched dates as a batch left them, with the ``users_before`` and ``events_before`` it."""
         added = self.increments(batch).toDF(*DAILY_KEYS, "added_users", "added_events")
         measures = ("unique_users", "total_events", "added_users", "added_events")
         return (
-            with_keys(self.read(), added, ["event_date"])
+            self.totals.read_batch(batch)
             .unionByName(added, allowMissingColumns=True)
             .fillna(0, measures)
             .groupBy(*DAILY_KEYS)
@@ -104,7 +105,7 @@ class LastActivity:
         if self.visitors.exists():
             activity = checkpointed(activity)
             activity = (
-                activity.unionByName(with_keys(self.visitors.read(), activity, ["ecid"]))
+                activity.unionByName(self.visitors.read(among=activity.select("ecid")))
                 .groupBy("ecid")
                 .agg(
                     F.min("first_event_ts").alias("first_event_ts"),
@@ -133,8 +134,8 @@ class CustomerActivity:
         days = customer_days(events, self._links)
         if self.days.exists():
             days = checkpointed(days)
-            stored = self.days.read(TouchedDates(days, "event_date").include("event_date"))
-            days = merge_customer_days(days.unionByName(with_keys(stored, days, self.days.keys)))
+            touched = TouchedDates(days, "event_date").include("event_date")
+            days = merge_customer_days(days.unionByName(self.days.read(touched, among=days.select(*self.days.keys))))
         self.days.upsert(days, batch)
 
     def read(self) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trailtally.operators.persons import identity_graph_components, person_changes
 from trailtally.operators.profiles import PROFILE_KEY, current_profiles, flatten_profiles, validity_periods
-from trailtally.operators.skew import salted_join
 from trailtally.sources.store import KeyedTable
 from trailtally.workspace import checkpointed
 
@@ -25,9 +24,13 @@ class CurrentProfiles:
 
     def apply(self, profiles: DataFrame, batch: str) -> None:
         """Store the rows that are new, or at least as recent as the stored state."""
+        if self.profiles.has_batch(batch):
+            return
         newest = current_profiles(profiles)
         if self.profiles.exists():
-            stored = self.read().select("profile_id", F.col("updated_at").alias("stored_at"))
+            newest = checkpointed(newest)
+            stored = self.profiles.read(among=newest.select("profile_id"))
+            stored = stored.select("profile_id", F.col("updated_at").alias("stored_at"))
             is_current = F.col("stored_at").isNull() | (F.col("updated_at") >= F.col("stored_at"))
             newest = newest.join(stored, "profile_id", "left").where(is_current).drop("stored_at")
         self.profiles.upsert(newest, batch)
@@ -55,9 +58,8 @@ class ProfileHistory:
         self.versions.upsert(flatten_profiles(profiles).distinct(), batch)
         versions, superseded = self.versions.read(), None
         if self.periods.exists():
-            touched = self.versions.read_batch(batch).select("profile_id").distinct()
-            versions = checkpointed(salted_join(versions, touched, "profile_id", "left_semi"))
-            superseded = salted_join(self.read(), touched, "profile_id", "left_semi")
+            touched = self.versions.read_batch(batch).select("profile_id")
+            versions, superseded = checkpointed(self.versions.read(among=touched)), self.periods.read(among=touched)
         self.periods.upsert(validity_periods(versions), batch, replacing=superseded)
 
     def read(self) -> DataFrame:

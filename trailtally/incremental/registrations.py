@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailtally.functions.clock import utc_date
 from trailtally.incremental.touched import TouchedDates, not_yet_stored
 from trailtally.operators.acquisition import FORM_TIMEOUT, form_outcomes, form_steps, registrations
-from trailtally.operators.skew import salted_join
+from trailtally.operators.keyed import key_filter
 from trailtally.sources.store import KeyedTable, StoredTable
 from trailtally.workspace import checkpointed
 
@@ -59,5 +59,5 @@ class AbandonedRegistrations:
         touched = TouchedDates(arrived, utc_date("event_ts"))
         # A start within one timeout of the batch may have its completion within two.
         context = self.steps.read().where(touched.overlap("event_ts", margin=2 * self._timeout))
-        steps = checkpointed(salted_join(context, arrived.select("ecid").distinct(), "ecid", "left_semi").distinct())
+        steps = checkpointed(context.transform(key_filter(arrived, ["ecid"])).distinct())
         return form_outcomes(steps, self._timeout).where(touched.overlap("started_at", margin=self._timeout))

@@ -9,7 +9,6 @@ from trailtally.functions.churn import INACTIVE_DAYS
 from trailtally.functions.clock import DAY, Instant, instant, shifted, timestamp_at, utc_date
 from trailtally.incremental.touched import TouchedDates
 from trailtally.operators.events import visitor_events
-from trailtally.operators.keyed import with_keys
 from trailtally.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from trailtally.sources.store import KeyedTable
 from trailtally.workspace import checkpointed
@@ -35,8 +34,8 @@ class Sessions:
         if self.sessions.exists():
             spans = checkpointed(spans)
             touched = TouchedDates(spans, utc_date("session_start"))
-            stored = self.sessions.read(touched.overlap("session_start", "session_end", margin=self.gap + slot))
-            nearby = checkpointed(with_keys(stored, spans, ["ecid"]))
+            in_reach = touched.overlap("session_start", "session_end", margin=self.gap + slot)
+            nearby = checkpointed(self.sessions.read(in_reach, among=spans.select("ecid")))
             spans = spans.unionByName(nearby)
         self.sessions.upsert(merge_spans(spans, self.gap), batch, replacing=nearby)
 

@@ -15,8 +15,9 @@ from trailtally.operators.engagement import visitor_days
 from trailtally.operators.events import flatten_events, identified, visitor_events
 from trailtally.operators.identity import customer_links
 from trailtally.operators.retention import last_seen, segment_at
-from trailtally.operators.skew import salted_join
+from trailtally.operators.skew import lookup_join, salted_join
 from trailtally.operators.timeframe import before, pruned_window
+from trailtally.workspace import checkpointed
 
 
 def daily_active_customers(
@@ -40,12 +41,12 @@ def daily_active_customers(
 
 def customer_days(events: DataFrame, links: DataFrame) -> DataFrame:
     """The events and the latest timestamp per customer and date, through distinct ``(ecid, crmid)`` links."""
-    browser_days = (
+    browser_days = checkpointed(
         visitor_events(events)
         .groupBy("ecid", utc_date("event_ts").alias("event_date"))
         .agg(F.count("*").alias("total_events"), F.max("event_ts").alias("last_event_ts"))
     )
-    return merge_customer_days(salted_join(links, browser_days, "ecid"))
+    return merge_customer_days(lookup_join(links, browser_days, "ecid"))
 
 
 def merge_customer_days(days: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailtally.operators.graph_blocks import local_improvements, local_roots
-from trailtally.operators.skew import ROWS_PER_SLICE, HotKeys, salted_join
+from trailtally.operators.skew import ROWS_PER_SLICE, HotKeys, lookup_join, salted_join
 from trailtally.workspace import staged
 
 BLOCK_ROWS = 250_000
@@ -41,7 +41,7 @@ def nearest_sources(members: DataFrame, seeds: DataFrame, block_rows: int = BLOC
         blocks = salted_join(work, labels, "node", "left").groupBy("block")
         improved = staged(blocks.applyInArrow(local_improvements, "node string, hops int, source string"))
         labels = _best_labels(labels.unionByName(improved))
-        frontier = salted_join(divided, improved, "node", "left_semi").select("group")
+        frontier = lookup_join(divided, improved.select("node"), "node", "left_semi").select("group")
         if frontier.isEmpty():
             return labels
         work, labels = staged(divided.join(frontier, "group", "left_semi")), staged(labels)
@@ -83,7 +83,7 @@ def _representatives(edges: DataFrame, block_rows: int, level: int) -> DataFrame
         .distinct()
     )
     roots = _representatives(remaining, block_rows, level + 1).toDF("merged", "root")
-    resolved = salted_join(targets, roots, "merged", "left")
+    resolved = lookup_join(targets, roots, "merged", "left")
     return staged(resolved.select("node", F.coalesce("root", "merged").alias("root")))
 
 

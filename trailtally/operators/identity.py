@@ -17,8 +17,9 @@ from trailtally.functions.identity import (
     link_columns,
 )
 from trailtally.operators.events import flatten_events, identified, visitor_events
-from trailtally.operators.skew import salted_join
+from trailtally.operators.skew import lookup_join, salted_join
 from trailtally.operators.timeframe import pruned_window, trailing_window
+from trailtally.workspace import checkpointed
 
 
 def identity_links(profiles: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def customer_links(profiles: DataFrame) -> DataFrame:
 def join_identities(events: DataFrame, links: DataFrame) -> DataFrame:
     """One row per event and link of its visitor. Events without a link are left out."""
     flat = flatten_events(identified(events, VISITOR)).select("event_id", "event_ts", "event_type", "ecid")
-    return salted_join(flat, links, "ecid").select(*flat.columns, *links.drop("ecid").columns)
+    return lookup_join(flat, checkpointed(links), "ecid").select(*flat.columns, *links.drop("ecid").columns)
 
 
 def identity_resolution(

@@ -4,11 +4,13 @@ Both sides are stacked and aggregated rather than joined: that takes one shuffle
 a heavily repeated key collapse before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailtally.operators.skew import HotKeys, fits_broadcast
+
 _IN_SOURCE = "_in_source"
 
 
@@ -18,9 +20,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colu
     return rows.groupBy(*keys).agg(latest.alias("_row")).select("_row.*")
 
 
-def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``."""
-    return _match_keys(rows, wanted, keys, "left_semi")
+def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a large table down to the keys of a stored or checkpointed batch.
+
+    If those keys are few enough to broadcast, the table is only scanned. Otherwise it is shuffled and salted.
+    """
+    wanted = batch.select(*keys)
+    if fits_broadcast(wanted):
+        return lambda rows: _match_keys(rows, F.broadcast(wanted), keys, "left_semi")
+
+    def salted(rows: DataFrame) -> DataFrame:
+        hot_keys = HotKeys(rows, keys)
+        repeated = hot_keys.repeat(wanted.distinct())
+        return _match_keys(hot_keys.spread(rows), repeated, [*keys, "_salt"], "left_semi").drop("_salt")
+
+    return salted
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,12 +43,8 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
 
 
 def mark_unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_unseen`` to a batch with unique keys: whether a far larger stored table lacks the key.
-
-    The stored keys are first cut down to those of the batch. When Spark finds the batch small enough
-    to broadcast, the stored table is then only scanned and never shuffled.
-    """
-    seen = with_keys(stored.select(*keys).distinct(), batch, keys)
+    """Add ``is_unseen`` to a checkpointed batch with unique keys: whether a far larger table lacks the key."""
+    seen = stored.select(*keys).transform(key_filter(batch, keys)).distinct()
     return _match_keys(batch, seen, keys, "left").select(*batch.columns, F.col("_matched").isNull().alias("is_unseen"))
 
 

@@ -13,7 +13,8 @@ from trailtally.functions.clock import utc_month
 from trailtally.functions.identity import CUSTOMER, VISITOR, all_identities
 from trailtally.operators.events import visitor_events
 from trailtally.operators.graph import connected_components, nearest_sources
-from trailtally.operators.skew import salted_join
+from trailtally.operators.keyed import key_filter
+from trailtally.operators.skew import lookup_join, salted_join
 from trailtally.workspace import checkpointed
 
 MAX_PROFILES_PER_IDENTITY = 10
@@ -32,11 +33,13 @@ def person_changes(persons: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     stored = persons.select("identity", F.col("person_id").alias("old_person_id"))
     edges = checkpointed(_edges(profiles).distinct())
-    touched = checkpointed(edges.select(F.col("b").alias("identity")).distinct().join(stored, "identity", "left"))
-    merged = checkpointed(connected_components(edges.union(touched.dropna())).select("node", "component"))
+    named = edges.select(F.col("b").alias("identity"))
+    known = checkpointed(stored.transform(key_filter(named, ["identity"])))
+    merged = checkpointed(connected_components(edges.union(known)).select("node", "component"))
     renames = merged.toDF("old_person_id", "person_id").where(F.col("old_person_id") != F.col("person_id"))
-    arrivals = touched.where(F.col("old_person_id").isNull()).join(merged.toDF("identity", "person_id"), "identity")
-    return arrivals.unionByName(salted_join(stored, renames, "old_person_id"))
+    new_identities = named.distinct().join(known, "identity", "left_anti")
+    arrivals = new_identities.join(merged.toDF("identity", "person_id"), "identity")
+    return lookup_join(stored, renames, "old_person_id").unionByName(arrivals, allowMissingColumns=True)
 
 
 def identity_graph_resolution(profiles: DataFrame) -> DataFrame:

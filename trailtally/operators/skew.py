@@ -5,12 +5,17 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from trailtally.functions.clock import HOUR, time_slot
 
 ROWS_PER_SLICE = 10_000
 MAX_SLICES = 50_000
 MAX_SALTED_KEYS = 10_000
+BROADCAST_SETTING = "spark.trailtally.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_ROW_OVERHEAD_BYTES = 64
 
 
 class HotKeys:
@@ -34,8 +39,9 @@ class HotKeys:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Put each row into one slice of its key."""
+        scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
         # The partition number parts exact copies. Unlike a random number, it is the same when a task is rerun.
-        draw = F.xxhash64(*rows.columns, F.spark_partition_id())
+        draw = F.xxhash64(*scalars, F.spark_partition_id())
         return self._with_slices(rows, "left").select(*rows.columns, F.pmod(draw, F.col("_slices")).alias("_salt"))
 
     def repeat(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
@@ -63,6 +69,20 @@ def salted_join(
     return hot_keys.spread(rows).join(hot_keys.repeat(lookup), [key, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether the rows, uncompressed, are within the session's ``BROADCAST_SETTING``. This reads them."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    (size,) = rows.select(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)).first()
+    return (size or 0) <= limit
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a stored or checkpointed ``lookup``: without shuffling ``rows`` if it is small, and salted otherwise."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how)
+
+
 def newest_first(rows: DataFrame, timestamp: str) -> DataFrame:
     """Sort globally by descending time, without forcing all copies of one instant into a single task."""
     return rows.orderBy(F.desc(timestamp), F.spark_partition_id())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailtally.operators.keyed import latest_per_key, without_keys
+from trailtally.operators.keyed import key_filter, latest_per_key, without_keys
 from trailtally.schemas import EVENT_SCHEMA, YEAR_COLUMN
 from trailtally.sources import folders
 
@@ -165,13 +165,22 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, sort_by=keys)
         self.keys = list(keys)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The newest row of each key. ``where`` narrows the scans and may name key columns only."""
+    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key.
+
+        ``where`` is a condition on key columns, and ``among`` lists wanted values of some of them. Both apply
+        before versions are compared, so looking up a small batch does not shuffle the table.
+        """
+        narrow = None if among is None else key_filter(among, among.columns)
+
+        def scan(paths: Sequence[str]) -> DataFrame:
+            rows = self._scan(paths) if where is None else self._scan(paths).where(where)
+            return narrow(rows) if narrow else rows
+
         paths = self.current_folders()
-        wanted = F.lit(True) if where is None else where
-        rows = self._scan(paths[:1]).where(wanted)
+        rows = scan(paths[:1])
         if len(paths) > 1:
-            changes = self._scan(paths[1:]).where(wanted)
+            changes = scan(paths[1:])
             rows = without_keys(rows, changes, self.keys).unionByName(latest_per_key(changes, self.keys, [_COMMIT]))
         return rows.where(~F.col(_REMOVED)).drop(_COMMIT, _REMOVED)
 
