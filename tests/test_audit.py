@@ -92,3 +92,11 @@ def test_accepted_and_rejected_queries_are_stored_apart(spark, awkward_dir, tmp_
     stored = read_table(spark, str(rejected))
     assert sorted_rows(stored, "query_id") == sorted_rows(checked.where("NOT passed"), "query_id")
     assert all(messages for (messages,) in rows(stored, "messages"))
+
+
+def test_a_folder_of_sql_files_is_checked_like_the_log(spark, tmp_path):
+    files = {"good.sql": f"{HEADER}SELECT 1", "bad.sql": "SELECT 1", "notes.txt": "not a query"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    checked = rows(governance.validate_queries(spark, str(tmp_path), sql_dir=str(tmp_path)), "path", "passed")
+    assert {path.rpartition("/")[2]: passed for path, passed in checked} == {"good.sql": True, "bad.sql": False}

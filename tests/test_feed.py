@@ -2,11 +2,15 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from tests.building import at, feed_of
 from tests.comparing import assert_same_result, query, rows, sorted_rows
 from trailtally.operators.events import flatten_events
 from trailtally.plans import ingestion
+from trailtally.plans.locations import load_events
 from trailtally.plans.sql import statement
+from trailtally.schemas import payload_schema
 from trailtally.sources.feed import loaded_events, parse_feed
 from trailtally.sources.readers import read_table
 from trailtally.sources.store import open_table
@@ -49,6 +53,16 @@ def test_a_wrongly_shaped_field_does_not_spoil_its_neighbours(spark):
     assert rows(loaded_events(parse_feed(feed_of(spark, payload))), "device") == [(None,)]
 
 
+def test_loaded_events_are_an_exact_copy_of_what_was_sent(spark, awkward_dir):
+    sent = load_events(spark, awkward_dir).where("_id != '' AND timestamp IS NOT NULL").select(*payload_schema().names)
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    whole_event = F.struct(*sent.columns)
+    payloads = [payload for (payload,) in rows(sent.select(F.to_json(whole_event, options)))]
+    loaded = loaded_events(parse_feed(feed_of(spark, *payloads)))
+    with_sorted_keys = F.to_json(F.to_variant_object(whole_event))
+    assert sorted_rows(loaded.select(with_sorted_keys)) == sorted_rows(sent.select(with_sorted_keys))
+
+
 def test_loading_or_merging_again_doubles_nothing_even_after_compaction(spark, awkward_dir, tmp_path):
     statuses = f"({statement('event_feed_load')}) JOIN event_feed USING (line_id)"
     rejected = query(awkward_dir, f"SELECT line_id, payload, status AS reason FROM {statuses} WHERE status <> 'loaded'")

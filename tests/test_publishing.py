@@ -74,6 +74,19 @@ def test_the_latest_accepted_version_of_each_name_is_run(spark, data_dir):
     assert results == {"Pages": [(1,)], "../Links": [(8,)]}
 
 
+def test_saved_queries_read_the_runs_clock_and_survive_empty_identity_lists(spark, data_dir):
+    body = """
+        SELECT count(identityMap['ECID'][0].id) AS identified, max(current_date()) AS today, 'current_date' AS text
+        FROM experience_events
+        WHERE timestamp > CURRENT_TIMESTAMP - INTERVAL 1 HOUR
+    """
+    add_file(data_dir, "experience_events", [event(identityMap={"ECID": []}), event("earlier", ago(hours=1))])
+    add_file(data_dir, "query_log", [{"query_id": 1, "sql": saved("Last hour", body)}])
+    add_file(data_dir, "profile_snapshot_export", [])
+    ((folder,),) = rows(run_stored_queries(spark, str(data_dir), NOW, output_dir=str(data_dir)), "folder")
+    assert rows(read_table(spark, f"{data_dir}/run_stored_queries/{folder}")) == [(2, NOW.date(), "current_date")]
+
+
 def test_files_that_pass_the_text_rules_still_cannot_do_more_than_query(spark, data_dir):
     bodies = {
         "fine": "SELECT 1;",

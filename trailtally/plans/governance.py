@@ -33,13 +33,19 @@ def audit_unpruned_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_unpruned_scans(load_query_log(spark, data_dir))
 
 
-def validate_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every query against all rules, and store the accepted and the rejected ones apart, with messages."""
-    checked = audit.validate_queries(load_query_log(spark, data_dir))
+def validate_queries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sql_dir: str | None = None
+) -> DataFrame:
+    """Check every query against all rules, and store the accepted and the rejected ones apart, with messages.
+
+    With ``sql_dir`` the ``.sql`` files under it are checked instead of the log, and are listed by ``path``.
+    """
+    checked = audit.validate_queries(load_query_log(spark, data_dir, sql_dir))
     routed = checked.withColumn("verdict", F.when(F.col("passed"), "accepted").otherwise("rejected"))
     folder = job_folder(spark, output_dir, "validate_queries")
     stored = StoredTable(spark, folder, schema=routed.schema, partition_by="verdict").replace(routed)
-    return stored.select("query_id", "forbidden", "missing_headers", "partition_warning", "passed")
+    key = "query_id" if sql_dir is None else "path"
+    return stored.select(key, "forbidden", "missing_headers", "partition_warning", "passed")
 
 
 def query_header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

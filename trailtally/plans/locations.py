@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trailtally.schemas import EVENT_TABLE, FEED_TABLE, INCOMING_PROFILE_TABLE, PROFILE_TABLE, QUERY_LOG_TABLE
-from trailtally.sources.readers import read_events, read_feed, read_profiles, read_query_log
+from trailtally.sources.readers import read_events, read_feed, read_profiles, read_query_files, read_query_log
 from trailtally.workspace import new_folder
 
 
@@ -32,8 +32,10 @@ def load_incoming_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_profiles(spark, table_path(data_dir, INCOMING_PROFILE_TABLE))
 
 
-def load_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submitted SQL texts."""
+def load_query_log(spark: SparkSession, data_dir: str, sql_dir: str | None = None) -> DataFrame:
+    """The submitted SQL texts, or the ``.sql`` files under ``sql_dir`` in their place."""
+    if sql_dir is not None:
+        return read_query_files(spark, sql_dir)
     return read_query_log(spark, table_path(data_dir, QUERY_LOG_TABLE))
 
 

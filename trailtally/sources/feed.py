@@ -2,7 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+    VariantType,
+)
 
 from trailtally.functions.clock import utc_year
 from trailtally.schemas import EVENT_SCHEMA, YEAR_COLUMN, payload_schema
@@ -19,8 +28,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     ``bad_timestamp`` (not an ISO 8601 instant with a zone) and ``loaded``. Unknown fields are ignored,
     and a field of the wrong shape reads as null without spoiling its neighbours.
     """
-    documents = feed.withColumn("document", _whole_document(F.col("payload")))
-    events = documents.withColumn("event", _typed(F.col("document"), payload_schema()))
+    events = _with_document(feed, payload_schema()).withColumn("event", _typed(F.col("document"), payload_schema()))
     status = (
         F.when(F.col("event").isNull(), "malformed")
         .when(F.coalesce("event._id", F.lit("")) == "", "missing_id")
@@ -57,31 +65,38 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _whole_document(payload: Column) -> Column:
-    """The payload as a variant, or null unless it is one JSON value with nothing after it.
+def _with_document(feed: DataFrame, declared: StructType) -> DataFrame:
+    """Add the payload's objects and lists in their declared shape, with each leaf still a variant.
 
     Spark's JSON parsers stop at the end of the first value, so two messages glued together would
     pass. Parsing ``[payload, checksum]`` and finding the checksum second shows that nothing followed.
     """
-    checksum = F.xxhash64(payload).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), checksum, F.lit('"]')))
-    complete = F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "string") == checksum)
-    return F.try_variant_get(F.get(complete, 0), "$[0]", "variant")
+    checksum = F.xxhash64("payload").cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), checksum, F.lit('"]')))
+    is_whole = F.try_variant_get("pair", "$[1]", "string") == checksum
+    document = F.try_variant_get("pair", "$[0]", _with_variant_leaves(declared).simpleString())
+    return feed.withColumn("pair", pair).withColumn("document", F.when(is_whole, document))
+
+
+def _with_variant_leaves(declared: DataType) -> DataType:
+    if isinstance(declared, StructType):
+        return StructType([StructField(field.name, _with_variant_leaves(field.dataType)) for field in declared])
+    if isinstance(declared, MapType):
+        return MapType(declared.keyType, _with_variant_leaves(declared.valueType))
+    if isinstance(declared, ArrayType):
+        return ArrayType(_with_variant_leaves(declared.elementType))
+    return VariantType()
 
 
 def _typed(value: Column, declared: DataType) -> Column:
-    """A variant as the declared type, with null at exactly the places where the JSON has another shape."""
+    """Give each variant leaf its declared type. A plain cast would also turn numbers and objects into text."""
     if isinstance(declared, StructType):
-        members = [
-            _typed(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType).alias(field.name)
-            for field in declared
-        ]
-        return F.when(value.try_cast(StructType()).isNotNull(), F.struct(*members))
+        members = [_typed(value[field.name], field.dataType).alias(field.name) for field in declared]
+        return F.when(value.isNotNull(), F.struct(*members))
     if isinstance(declared, MapType):
-        entries = value.try_cast("map<string, variant>")
-        return F.transform_values(entries, lambda _, entry: _typed(entry, declared.valueType))
+        return F.transform_values(value, lambda _, entry: _typed(entry, declared.valueType))
     if isinstance(declared, ArrayType):
-        return F.transform(value.try_cast("array<variant>"), lambda entry: _typed(entry, declared.elementType))
+        return F.transform(value, lambda entry: _typed(entry, declared.elementType))
     if isinstance(declared, TimestampType):
         text = _typed(value, StringType())
         return F.when(text.rlike(_ISO_INSTANT), text.try_cast(declared))

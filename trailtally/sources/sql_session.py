@@ -5,25 +5,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailtally.functions.clock import Instant, instant
+from trailtally.functions.sql_text import STRING_LITERAL
 from trailtally.schemas import TABLE_SCHEMAS
 from trailtally.sources.readers import read_table
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Saved queries write identityMap['ECID'][0], which strict mode would fail on an empty list.
+    "spark.sql.ansi.enabled": "false",
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
 }
 # The ways in which a SELECT can call arbitrary Java methods or shell commands.
 _RUNS_CODE = re.compile(r"(?is)\b(java_method|(try_)?reflect|identifier)\b|\b(transform|map|reduce)\b.*using\b")
+_READS_CLOCK = re.compile(rf"(?i){STRING_LITERAL}|`[^`]*`|(?<![\w.])current_(date|timestamp)\b(?:\s*\(\s*\))?")
 
 
 class ReadOnlySql:
     """A session of its own in which input tables have their plain names and texts can only be queries.
 
-    It guards against accidents. Which other catalog tables may be read is for the catalog to decide.
+    ``CURRENT_DATE`` and ``CURRENT_TIMESTAMP`` read ``as_of``, so all queries share one clock and can be rerun for
+    the past. The session guards against accidents. Which other tables may be read is for the catalog to decide.
     """
 
-    def __init__(self, spark: SparkSession, sources: Mapping[str, str]) -> None:
+    def __init__(self, spark: SparkSession, sources: Mapping[str, str], as_of: Instant | None = None) -> None:
+        clock = instant(as_of)
+        self._clock = {"date": f"DATE '{clock.date()}'", "timestamp": f"TIMESTAMP '{clock}'"}
         self._session = spark.newSession()
         for setting, value in _SETTINGS.items():
             self._session.conf.set(setting, value)
@@ -34,5 +42,6 @@ class ReadOnlySql:
         """Plan one statement, given without comments or a closing semicolon."""
         if _RUNS_CODE.search(text):
             raise ValueError("A stored query may not call Java methods or scripts")
+        text = _READS_CLOCK.sub(lambda found: self._clock[found[1].lower()] if found[1] else found[0], text)
         # Spark runs a command as soon as it is planned, but inside a FROM clause only a query parses.
         return self._session.sql(f"SELECT * FROM (\n{text}\n)")
