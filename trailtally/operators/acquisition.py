@@ -115,7 +115,8 @@ def registration_funnel(events: DataFrame) -> DataFrame:
 def campaign_conversion(events: DataFrame, within: timedelta = timedelta(days=7)) -> DataFrame:
     """Per campaign, the visitors it reached before they registered, and how many then did so in time.
 
-    The clock starts at a visitor's first event with that campaign; a visitor can count for several.
+    The clock starts at a visitor's first event with that campaign; a visitor can count for several. The
+    window sees one aggregated row per campaign of a visitor, however many events that visitor has.
     """
     campaign = ["utm_source", "utm_medium", "utm_campaign"]
     is_tagged = F.col("utm_campaign").isNotNull()

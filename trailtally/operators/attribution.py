@@ -38,7 +38,8 @@ def multi_touch_attribution(
 ) -> DataFrame:
     """Share each registrant's credit of 1 among its touches, equally and by exponential time decay.
 
-    Registrants without touches give their credit to the row whose medium and campaign are null.
+    Registrants without touches give their credit to the row whose medium and campaign are null. Weights
+    are summed per campaign before they are normalised, so the window never sees single touches.
     """
     decay = F.pow(0.5, micros_between("event_ts", "registration_ts") / micros(half_life))
     weights = (
