@@ -4,7 +4,19 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.building import NOW, TICK, ago, at, event, events_of, form_start, profile, profiles_of, registration
+from tests.building import (
+    NOW,
+    TICK,
+    add_file,
+    ago,
+    at,
+    event,
+    events_of,
+    form_start,
+    profile,
+    profiles_of,
+    registration,
+)
 from tests.comparing import rows, sorted_rows
 from trailtally.functions.clock import utc_date
 from trailtally.incremental.activity import DailyActiveUsers, LastActivity
@@ -15,6 +27,7 @@ from trailtally.incremental.registrations import AbandonedRegistrations
 from trailtally.incremental.sessions import ChurnAlerts, Sessions
 from trailtally.incremental.touched import MAX_RANGES, TouchedDates
 from trailtally.operators.profiles import flatten_profiles
+from trailtally.plans.engagement import daily_active_users_refresh
 from trailtally.sources.store import KeyedTable, StoredTable
 
 MIDNIGHT = at("2024-01-03")
@@ -31,6 +44,17 @@ def test_a_refresh_writes_only_the_touched_dates_and_counts_a_batch_once(spark,
     assert rows(daily.totals.read_batch("new"), "event_date") == [(date(2024, 1, 2),)]
 
 
+def test_a_refresh_restates_nothing_until_something_arrives(spark, tmp_path):
+    def refresh():
+        return rows(daily_active_users_refresh(spark, str(tmp_path), output_dir=str(tmp_path)))
+
+    add_file(tmp_path, "experience_events", [event("a", ago(days=9))])
+    assert refresh() == []
+    add_file(tmp_path, "experience_events", [event("b", ago(days=9), ingested_at=NOW)])
+    assert refresh() == [(date(2023, 12, 25), None, None, 2, 2, 1, 1)]
+    assert refresh() == []
+
+
 def test_a_stopped_refresh_finishes_its_range_before_it_takes_later_arrivals(spark, tmp_path, monkeypatch):
     arrived = [event("a", ago(hours=3)), event("b", ago(hours=2)), event("b", ago(hours=1))]
     daily, arrivals = DailyActiveUsers(spark, str(tmp_path)), ArrivalLog(spark, str(tmp_path))

@@ -195,6 +195,13 @@ def test_identity_match_equals_scoring_every_pair(spark):
         assert probability == pytest.approx(max(scores)[0] / sum(score for score, _ in scores))
 
 
+def test_identity_match_proposes_known_customers_for_unlinked_browsers_only(spark, awkward_dir):
+    linked, customers = map(set, zip(*rows(customer_links(load_profiles(spark, awkward_dir)))))
+    matches = rows(predictions.probabilistic_identity_match(spark, awkward_dir), "ecid", "crmid", "match_probability")
+    assert len({ecid for ecid, _, _ in matches}) == len(matches) > 0
+    assert all(ecid not in linked and crmid in customers and 0 < chance <= 1 for ecid, crmid, chance in matches)
+
+
 def test_identity_match_finds_hidden_links_far_more_often_than_chance(spark, shop):
     links = customer_links(load_profiles(spark, shop)).toArrow().to_pandas().sort_values(["crmid", "ecid"])
     hidden = links[links.groupby("crmid").cumcount() == 1].iloc[::2]

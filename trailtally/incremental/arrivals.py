@@ -21,13 +21,16 @@ class ArrivalLog:
         self._ranges = StoredTable(spark, f"{folder}/arrivals")
 
     def catch_up(self, result: IncrementalResult, events: DataFrame, until: Instant | None = None) -> str:
-        """Apply the events stored since the last call and before ``until``, and return the latest batch's name."""
+        """Apply the events stored since the last call as one batch, which may be empty, and return its name.
+
+        ``until`` stops short of the newest events. If that point has been passed already, nothing is added.
+        """
         start, batch = _BEGINNING, self._ranges.version()
         if batch is not None:
             previous_start, start = map(int, batch.split("_"))
             result.apply(_stored_between(events, previous_start, start), batch)
         end = _end_of_arrivals(events, start) if until is None else epoch_micros(until)
-        if batch is None or end > start:
+        if batch is None or until is None or end > start:
             batch = f"{start}_{end}"
             one_row = events.sparkSession.range(1, numPartitions=1)
             self._ranges.append(one_row.select(timestamp_at(start), timestamp_at(end)).toDF("start", "end"), batch)

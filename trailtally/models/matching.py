@@ -81,35 +81,37 @@ def probabilistic_identity_match(events: DataFrame, links: DataFrame) -> DataFra
     traits = checkpointed(browser_traits(events))
     known = checkpointed(salted_join(links, traits, "ecid"))
     unknown = traits.join(known.select("ecid").distinct(), "ecid", "left_anti")
-    persistence = trait_persistence(known)
-    telling = [trait for trait in TRAITS if persistence[trait] > 0]
+    persistence = {trait: kept for trait, kept in trait_persistence(known).items() if kept > 0}
+    return _best_matches(_crowds_around(unknown, known, list(persistence)), persistence)
 
+
+def _crowds_around(unknown: DataFrame, known: DataFrame, traits: list[str]) -> DataFrame:
+    """For each unknown browser, a map from subsets of its traits to the links that share them."""
     crowds = (
-        _trait_subsets(known, "crmid", telling)
+        _trait_subsets(known, "crmid", traits)
         .groupBy("signature")
-        .agg(F.count("*").alias("links"), F.min("crmid").alias("crmid"))
+        .agg(F.struct(F.count("*").alias("links"), F.min("crmid").alias("crmid")).alias("crowd"))
     )
-    looked_up = (
-        salted_join(_trait_subsets(unknown, "ecid", telling), crowds, "signature")
+    return (
+        salted_join(_trait_subsets(unknown, "ecid", traits), crowds, "signature")
         .groupBy("ecid")
-        .agg(F.map_from_entries(F.collect_list(F.struct("subset", F.struct("links", "crmid")))).alias("crowds"))
-    )
-    weighed = looked_up.select("*", F.explode("crowds").alias("subset", "crowd")).withColumns(
-        {
-            "likelihood": _likelihood(persistence, telling, whole=True),
-            "term": _likelihood(persistence, telling, whole=False),
-        }
+        .agg(F.map_from_entries(F.collect_list(F.struct("subset", "crowd"))).alias("crowds"))
     )
-    names = F.concat_ws(",", F.lit(None), *[F.when(_has_trait(index), trait) for index, trait in enumerate(telling)])
-    best = F.max(F.struct("likelihood", names.alias("shared_traits"), "crowd"))
+
+
+def _best_matches(browsers: DataFrame, persistence: Mapping[str, float]) -> DataFrame:
+    shared = F.concat_ws(",", *[F.when(_has_trait(index), trait) for index, trait in enumerate(persistence)])
+    candidate = F.struct(_likelihood(persistence, whole=True).alias("likelihood"), shared.alias("shared"), "crowd")
+    total = F.sum(_likelihood(persistence, whole=False) * F.col("crowd.links"))
     return (
-        weighed.groupBy("ecid")
-        .agg(best.alias("best"), F.sum(F.col("term") * F.col("crowd.links")).alias("total"))
-        .where(F.col("best.shared_traits") != "")
+        browsers.select("*", F.explode("crowds").alias("subset", "crowd"))
+        .groupBy("ecid")
+        .agg(F.max(candidate).alias("best"), total.alias("total"))
+        .where(F.col("best.shared") != "")
         .select(
             "ecid",
             "best.crowd.crmid",
-            "best.shared_traits",
+            F.col("best.shared").alias("shared_traits"),
             F.col("best.crowd.links").alias("equally_likely"),
             F.least(F.col("best.likelihood") / F.col("total"), F.lit(1.0)).alias("match_probability"),
         )
@@ -125,7 +127,7 @@ def _trait_subsets(browsers: DataFrame, carried: str, traits: list[str]) -> Data
     return subsets.select(carried, "subset", F.array(F.col("subset").cast("string"), *values).alias("signature"))
 
 
-def _likelihood(persistence: Mapping[str, float], traits: list[str], whole: bool) -> Column:
+def _likelihood(persistence: Mapping[str, float], whole: bool) -> Column:
     """The ``whole`` likelihood ratio of a link that agrees on just the subset, or only the subset's term in it.
 
     Each trait contributes ``(1 - p) + p * agrees / frequency``. Multiplied out, there is one term for every
@@ -138,7 +140,7 @@ def _likelihood(persistence: Mapping[str, float], traits: list[str], whole: bool
         surprise = kept * crowds[0]["links"] / crowds[1 << index]["links"]
         return F.when(_has_trait(index), surprise + (1 - kept if whole else 0)).otherwise(1 - kept)
 
-    return math.prod((factor(index, persistence[trait]) for index, trait in enumerate(traits)), start=F.lit(1.0))
+    return math.prod((factor(index, kept) for index, kept in enumerate(persistence.values())), start=F.lit(1.0))
 
 
 def _has_trait(index: int) -> Column:
