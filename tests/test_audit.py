@@ -1,7 +1,11 @@
 """The rules for stored SQL. The texts are made up for the tests and are never run."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tests.building import queries_of
 from tests.comparing import rows, sorted_rows
+from trailtally.functions.year_filters import count_reads
 from trailtally.operators import audit
 from trailtally.plans import governance
 from trailtally.sources.readers import read_table
@@ -53,6 +57,13 @@ def test_unpruned_scans_cope_with_texts_that_are_not_sql(spark, awkward_dir):
     assert findings and all(0 < unpruned <= reads for reads, unpruned in findings)
 
 
+@settings(max_examples=300, database=None, derandomize=True)
+@given(st.lists(st.sampled_from("( ) , ; = 0 e as on or with from join left where select _acp_year".split())))
+def test_any_sequence_of_words_after_an_unrestricted_read_keeps_that_finding(words):
+    reads, unrestricted = count_reads(" ".join(["select 0 from experience_events ;", *words]))
+    assert reads == unrestricted == 1
+
+
 def test_keywords_count_as_whole_words_in_any_script(spark):
     texts = [
         "drop-off", "drop_rate backdrop", "SELECT 1 -- Delete later", "éalter \U0001d49cDROP", "create;INSERT", None

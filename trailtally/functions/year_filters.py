@@ -2,15 +2,15 @@
 
 A read is restricted when a condition that must hold compares its own year column with constants. The
 condition may stand in the read's block or in one that selects from it. This looks at brackets and clause
-keywords only, and whatever it cannot follow counts as unrestricted. It is sent to executors by value.
+keywords only, and a condition that it cannot follow restricts nothing. It is sent to executors by value.
 """
 
 import re
 import sys
 from collections import Counter
 from collections.abc import Collection, Iterator
+from itertools import pairwise
 
-import pyarrow as pa
 from pyspark import cloudpickle
 
 from trailtally.schemas import EVENT_TABLE, YEAR_COLUMN
@@ -24,28 +24,24 @@ _COMPARISONS = ("=", "==", "<=>", "<", "<=", ">", ">=", "in", "between")
 _CONSTANT_WORDS = ("current_date", "current_timestamp", "interval", "as", "int", "from")
 _UNITS = ("year", "years", "month", "months", "week", "weeks", "day", "days")
 
+# Words and symbols, with each bracket as a nested tuple.
 Tokens = tuple
-Reads = tuple[Counter, Counter]
+# Reads counted by whether they are restricted, for a result that is (True) or is not filtered by year in turn.
+Reads = dict[bool, Counter]
 
 
-def count_reads(shapes: pa.Array) -> pa.Array:
-    """For each ``code_shape``, its reads of the event table and those of them that no year condition restricts."""
-    distinct = shapes.dictionary_encode()
-    counts = [_count_reads(shape) for shape in distinct.dictionary.to_pylist()]
-    return pa.array(counts, pa.struct({"event_reads": pa.int64(), "unpruned_reads": pa.int64()})).take(distinct.indices)
-
-
-def _count_reads(shape: str) -> tuple[int, int]:
+def count_reads(shape: str) -> tuple[int, int]:
+    """The reads of the event table in a ``code_shape``, and those of them that no year condition restricts."""
     try:
-        reads, _ = _query_reads(_bracketed(re.findall(r"[\w.]+|''|[<>=!]+|\S", shape)), {})
+        reads = _query_reads(_tokens(shape), named={})[False]
     except RecursionError:
         return 1, 1
     return reads.total(), reads[False]
 
 
-def _bracketed(tokens: list[str]) -> Tokens:
+def _tokens(shape: str) -> Tokens:
     levels = [[]]
-    for token in [*tokens, *")" * tokens.count("(")]:
+    for token in re.findall(r"[\w.]+|''|[<>=!]+|\S", shape + ")" * shape.count("(")):
         if token == "(":
             levels.append([])
         elif token != ")":
@@ -55,59 +51,54 @@ def _bracketed(tokens: list[str]) -> Tokens:
     return tuple(levels[0])
 
 
-def _name_parts(token: str | Tokens) -> list[str]:
-    return token.split(".") if isinstance(token, str) else [""]
-
-
-def _split(tokens: Tokens, keywords: Collection[str]) -> list[tuple[str, Tokens]]:
-    cuts = [index for index, token in enumerate(tokens) if token in keywords]
-    return [(tokens[at] if at >= 0 else "", tokens[at + 1 : end]) for at, end in zip([-1, *cuts], [*cuts, None])]
-
-
 def _query_reads(tokens: Tokens, named: dict[str, Reads]) -> Reads:
-    """Reads counted by whether they are restricted: as the query stands, and if its result is filtered by year."""
-    alone, filtered, named, rest = Counter(), Counter(), dict(named), []
+    total, named, body = {False: Counter(), True: Counter()}, dict(named), []
     for token in tokens:
-        if isinstance(token, tuple) and rest[-1:] == ["as"] and rest[-3:-2] in (["with"], [","]):
-            named[rest[-2]] = _query_reads(token, named)
+        defines_name = isinstance(token, tuple) and body[-1:] == ["as"] and body[-3:-2] in (["with"], [","])
+        if defines_name:
+            named[body[-2]] = _query_reads(token, named)
         else:
-            rest.append(token)
-    for _, block in _split(tuple(rest), _BLOCK_BREAKS):
+            body.append(token)
+    for _, block in _split(tuple(body), _BLOCK_BREAKS):
         passes_filters_on = "limit" not in block and "over" not in block
-        for source, restricted, is_row_source in _sources(block):
-            if isinstance(source, tuple):
-                reads = _query_reads(source, named)
-            elif source in named or _name_parts(source)[-1] == EVENT_TABLE:
-                reads = named.get(source, (Counter([False]), Counter([True])))
-            else:
-                continue
-            alone += reads[restricted]
-            filtered += reads[restricted or (is_row_source and passes_filters_on)]
-    return alone, filtered
+        for source, restricted, is_table in _sources(block):
+            reads = _source_reads(source, named)
+            total[False] += reads[restricted]
+            total[True] += reads[restricted or (is_table and passes_filters_on)]
+    return total
+
+
+def _source_reads(source: str | Tokens, named: dict[str, Reads]) -> Reads:
+    if isinstance(source, tuple):
+        return _query_reads(source, named)
+    reads = int(_name_parts(source)[-1] == EVENT_TABLE)
+    return named.get(source, {filtered: Counter({filtered: reads}) for filtered in (False, True)})
 
 
 def _sources(block: Tokens) -> Iterator[tuple[str | Tokens, bool, bool]]:
     """Each table or bracket of a block, whether the block restricts its years, and whether it is selected from."""
-    tables, conditions, join_words = [], [], ()
-    clauses = _split(block, _CLAUSES)
-    for (_, preceding), (keyword, body) in zip([("", ()), *clauses], clauses):
+    tables, conditions, join_kind = [], [], ()
+    for (_, preceding), (keyword, body) in pairwise([("", ()), *_split(block, _CLAUSES)]):
         body = tuple(token for token in body if token not in _JOIN_WORDS)
         if keyword in ("from", "join"):
-            join_words = [token for token in preceding[-2:] if token in _JOIN_WORDS]
-            tables += [[token for token in item if token != "as"] for _, item in _split(body, (",",))]
+            join_kind = preceding[-2:]
+            tables += filter(None, ([token for token in item if token != "as"] for _, item in _split(body, (",",))))
             continue
         yield from ((token, False, False) for token in body if isinstance(token, tuple))
         if keyword in ("on", "where", "having"):
-            # An outer join keeps the rows of its preserved side whatever its condition says.
-            kept = set(join_words) if keyword == "on" and "semi" not in join_words else set()
-            first = len(tables) - 1 if kept & {"left", "anti", "full"} else 0
-            conditions.append((body, range(first, len(tables) - bool(kept & {"right", "full"}))))
-    for position, table in enumerate(tables):
-        if table:
-            source, alias = table[0], _name_parts(table[:2][-1])[-1]
-            restricted = any(position in scope and _restricts(body, alias) for body, scope in conditions)
-            is_bare_join = isinstance(source, tuple) and "from" not in source
-            yield ("from", *source) if is_bare_join else source, restricted, True
+            conditions.append((body, _filtered_tables(join_kind if keyword == "on" else (), len(tables))))
+    for position, (source, *aliases) in enumerate(tables):
+        alias = _name_parts(aliases[0] if aliases else source)[-1]
+        restricted = any(position in scope and _restricts(body, alias) for body, scope in conditions)
+        is_bracketed_join = isinstance(source, tuple) and "from" not in source
+        yield ("from", *source) if is_bracketed_join else source, restricted, True
+
+
+def _filtered_tables(join_kind: Tokens, tables: int) -> range:
+    """The positions of the tables that a condition filters. An outer join keeps its preserved side whole."""
+    keeps_left = "semi" not in join_kind and any(word in join_kind for word in ("left", "anti", "full"))
+    keeps_right = any(word in join_kind for word in ("right", "full"))
+    return range(tables - 1 if keeps_left else 0, tables - 1 if keeps_right else tables)
 
 
 def _restricts(condition: Tokens, alias: str) -> bool:
@@ -131,4 +122,14 @@ def _is_constant(tokens: Tokens) -> bool:
         is_call_or_typed_literal = isinstance(following, tuple) or following == "''"
         return not is_name or is_call_or_typed_literal or token in _CONSTANT_WORDS + _UNITS
 
-    return all(map(is_fixed, tokens, (*tokens[1:], "")))
+    return all(is_fixed(token, following) for token, following in pairwise([*tokens, ""]))
+
+
+def _split(tokens: Tokens, keywords: Collection[str]) -> list[tuple[str, Tokens]]:
+    """The stretches between the keywords, each with the keyword before it."""
+    cuts = [index for index, token in enumerate(tokens) if token in keywords]
+    return [(tokens[at] if at >= 0 else "", tokens[at + 1 : end]) for at, end in pairwise([-1, *cuts, None])]
+
+
+def _name_parts(token: str | Tokens) -> list[str]:
+    return token.split(".") if isinstance(token, str) else [""]

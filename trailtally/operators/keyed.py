@@ -1,7 +1,7 @@
 """Comparing and merging tables by key. Null keys match each other throughout.
 
-Both sides are stacked and aggregated rather than joined: that takes one shuffle, and the copies of
-a heavily repeated key collapse before it.
+Diffs and merges stack both sides and aggregate them rather than joining: that takes one shuffle, and
+the copies of a heavily repeated key collapse before it.
 """
 
 from collections.abc import Callable, Sequence
@@ -96,7 +96,7 @@ def keyed_pull(
 
 
 def _merged(source: DataFrame, target: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None) -> DataFrame:
-    winner = F.max_by(F.struct(*target.columns), F.struct(_IN_SOURCE, *(order_by or ())))
+    winner = F.max_by(F.struct("*"), F.struct(_IN_SOURCE, *(order_by or ()))).dropFields(_IN_SOURCE)
     action = _by_presence("updated", "created", None)
     return _stacked(source, target).groupBy(*keys).agg(winner.alias("_row"), action.alias("_action"))
 
