@@ -39,6 +39,11 @@ def test_a_failing_report_is_recorded_and_a_rerun_finishes_only_that_one(spark,
     assert rows(read_table(spark, f"{out}/run_all_reports/published"), "error") == [(None,)] * 5
 
 
+def test_the_record_is_whole_when_everything_fails_or_nothing_is_saved(spark, empty_dir, tmp_path):
+    assert rows(run_all_reports(spark, f"{tmp_path}/missing"), "row_count") == [(None,)] * 5
+    assert rows(run_stored_queries(spark, empty_dir)) == []
+
+
 def test_the_registry_names_the_standing_submission_and_counts_real_revisions(spark):
     texts = [
         saved("Revised", "SELECT 1"),

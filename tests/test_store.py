@@ -116,3 +116,13 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(
+    ("current", "is_moved"), [(None, True), ("file:/tmp/other/app", True), ("hdfs://host:8020/shared/app", False)]
+)
+def test_the_sessions_checkpoint_folder_is_the_one_that_is_used(current, is_moved):
+    moves = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: current, setCheckpointDir=moves.append)
+    shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"}))
+    assert moves == (["hdfs:///shared/"] if is_moved else [])

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +16,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        # A session can be given the setting after its context has already taken another folder.
+        if current is None or not _lies_in(current, configured):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trailtally-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trailtally-"))
     return context.getCheckpointDir()
 
 
@@ -43,3 +49,8 @@ def staged(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _lies_in(folder: str, parent: str) -> bool:
+    wanted = PurePosixPath(urlsplit(parent).path or "/").parts
+    return PurePosixPath(urlsplit(folder).path).parent.parts[-len(wanted) :] == wanted
