@@ -3,7 +3,6 @@
 import math
 import random
 import re
-from datetime import timedelta
 from fractions import Fraction
 
 import pyarrow as pa
@@ -13,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.building import NOW, ago, event, events_of
 from tests.comparing import assert_same_result, query, sorted_rows
+from trailtally.operators.acquisition import form_outcomes
 from trailtally.operators.events import visitor_events
+from trailtally.operators.neighbours import with_next, with_previous
 from trailtally.operators.quantiles import exact_quantiles
 from trailtally.operators.retention import churn_analysis
-from trailtally.operators.skew import salted_join, with_next, with_previous
+from trailtally.operators.skew import salted_join
 from trailtally.operators.stitching import event_identity_stitching
 from trailtally.plans.catalog import jobs
 from trailtally.plans.locations import load_events, load_profiles
@@ -139,16 +140,25 @@ def test_stitching_spreads_a_flood_of_copies_and_still_finds_their_sign_in(shuff
     assert rows_of_largest_task(stitched) < 60_000
 
 
-@pytest.mark.parametrize("slice_width", [timedelta(seconds=1), timedelta(hours=1), timedelta(days=400)])
-def test_neighbours_across_time_slices_equal_lag_and_lead(spark, awkward_dir, slice_width):
+@pytest.mark.parametrize("rows_per_window", [1, 6, 50_000])
+def test_neighbours_across_time_slices_equal_lag_and_lead(spark, awkward_dir, rows_per_window):
     order = ["event_ts", "page"]
     views = visitor_events(load_events(spark, awkward_dir)).select("ecid", *order).distinct()
     for sliced, plain in ((with_previous, F.lag), (with_next, F.lead)):
         expected = views.withColumn("other", plain(F.struct(*order)).over(Window.partitionBy("ecid").orderBy(*order)))
-        found = sliced(views, "ecid", order, "other", slice_width)
+        found = sliced(views, "ecid", order, "other", rows_per_window)
         assert_same_result(*(side.withColumn("other", F.col("other").cast("string")) for side in (found, expected)))
 
 
+def test_a_burst_within_one_hour_is_spread_over_tasks(shuffled_joins):
+    burst = shuffled_joins.range(600_000).selectExpr(
+        "'v' AS ecid", "timestamp_millis(6 * id) AS event_ts", "id = 599999 AS is_completion"
+    )
+    assert rows_of_largest_task(with_next(burst, "ecid", ["event_ts"], "next").dropna()) <= 250_000
+    completed = form_outcomes(burst).where("NOT abandoned")
+    assert completed.count() == 300_000 and rows_of_largest_task(completed) <= 150_000
+
+
 @pytest.mark.parametrize("band_width", [1, 7, 1_000])
 def test_exact_quantiles_do_not_depend_on_the_bands(spark, band_width):
     rng = random.Random(4)

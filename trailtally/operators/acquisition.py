@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailtally.functions.aggregates import first_registration, first_time, last_time
-from trailtally.functions.clock import Instant, instant, micros, micros_between, time_slot, utc_date, utc_month
+from trailtally.functions.clock import Instant, instant, micros, micros_between, utc_date, utc_month
 from trailtally.functions.identity import VISITOR
 from trailtally.functions.marketing import (
     FORM_COMPLETED,
@@ -21,6 +21,7 @@ from trailtally.functions.marketing import (
 )
 from trailtally.operators.events import flatten_events, identified, match_events, visitor_events
 from trailtally.operators.identity import customer_links
+from trailtally.operators.neighbours import with_time_slice
 from trailtally.operators.quantiles import exact_quantiles
 from trailtally.operators.skew import newest_first, salted_join
 from trailtally.operators.timeframe import current_year_partition, partitions_since, trailing_window
@@ -208,19 +209,20 @@ def form_steps(events: DataFrame) -> DataFrame:
 def form_outcomes(steps: DataFrame, timeout: timedelta = FORM_TIMEOUT) -> DataFrame:
     """Each start among the ``form_steps`` with the earliest completion within ``timeout``, or as ``abandoned``.
 
-    That completion is in the start's own ``timeout``-long slot or is the first of the next slot. Lending
-    each slot's first completion to the slot before it keeps every window to one slot of one visitor.
+    A window covers one time slice of one visitor, and is lent the first completion of all later slices.
     """
-    slotted = steps.withColumn("slot", time_slot("event_ts", timeout))
+    sliced = with_time_slice(steps, "ecid", "event_ts")
+    later_slices = Window.partitionBy("ecid").orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     lent = (
-        slotted.where("is_completion")
-        .groupBy("ecid", "is_completion", (F.col("slot") - 1).alias("slot"))
-        .agg(F.min("event_ts").alias("event_ts"))
+        sliced.groupBy("ecid", "_slice")
+        .agg(first_time(F.col("is_completion")).alias("event_ts"))
+        .withColumns({"event_ts": F.min("event_ts").over(later_slices), "is_completion": F.lit(True)})
+        .dropna(subset="event_ts")
     )
-    from_now_on = Window.partitionBy("ecid", "slot").orderBy(F.desc("event_ts"))
+    from_now_on = Window.partitionBy("ecid", "_slice").orderBy(F.desc("event_ts"))
     in_time = F.when(micros_between("event_ts", "next_completion") <= micros(timeout), F.col("next_completion"))
     return (
-        slotted.unionByName(lent)
+        sliced.unionByName(lent)
         .withColumn("next_completion", first_time(F.col("is_completion")).over(from_now_on))
         .where(~F.col("is_completion"))
         .select(

@@ -9,7 +9,8 @@ from trailtally.functions.clock import micros, micros_between
 from trailtally.functions.marketing import PAGE_VIEW, is_registration
 from trailtally.operators import markov
 from trailtally.operators.events import visitor_events
-from trailtally.operators.skew import salted_join, with_next
+from trailtally.operators.neighbours import with_next
+from trailtally.operators.skew import salted_join
 from trailtally.workspace import checkpointed
 
 LOOKBACK = timedelta(days=30)

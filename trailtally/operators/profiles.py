@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trailtally.functions.identity import CUSTOMER, VISITOR, link_columns
 from trailtally.operators.events import identified
 from trailtally.operators.keyed import keyed_upsert, latest_per_key, snapshot_diff
-from trailtally.operators.skew import with_next, with_previous
+from trailtally.operators.neighbours import with_next, with_previous
 from trailtally.workspace import checkpointed
 
 PROFILE_KEY = ("profile_id",)

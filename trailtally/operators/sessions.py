@@ -14,7 +14,7 @@ from trailtally.functions.aggregates import timed_value
 from trailtally.functions.clock import Instant, instant, micros, micros_between, time_slot
 from trailtally.functions.marketing import PAGE_VIEW, is_registration
 from trailtally.operators.events import visitor_events
-from trailtally.operators.skew import with_next
+from trailtally.operators.neighbours import with_next
 from trailtally.operators.timeframe import trailing_window
 
 SESSION_GAP = timedelta(minutes=30)

@@ -1,14 +1,11 @@
-"""Joins and ordered look-ups that stay parallel when one key holds a large share of all rows."""
+"""Joins and sorts that stay parallel when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from trailtally.functions.clock import HOUR, time_slot
-
 ROWS_PER_SLICE = 10_000
 MAX_SLICES = 50_000
 MAX_SALTED_KEYS = 10_000
@@ -44,6 +41,11 @@ class HotKeys:
         draw = F.xxhash64(*scalars, F.spark_partition_id())
         return self._with_slices(rows, "left").select(*rows.columns, F.pmod(draw, F.col("_slices")).alias("_salt"))
 
+    def cut(self, rows: DataFrame, position: Column) -> DataFrame:
+        """Like ``spread``, but keep the slices in the order of ``position``, which runs from 0 up to 1."""
+        slice_at = F.floor(position * F.col("_slices"))
+        return self._with_slices(rows, "left").select(*rows.columns, slice_at.alias("_salt"))
+
     def repeat(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
         """Put each row into every slice of its key; with ``hot_only``, leave out the keys that are in one piece."""
         every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_salt")
@@ -86,42 +88,3 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 def newest_first(rows: DataFrame, timestamp: str) -> DataFrame:
     """Sort globally by descending time, without forcing all copies of one instant into a single task."""
     return rows.orderBy(F.desc(timestamp), F.spark_partition_id())
-
-
-def with_previous(
-    rows: DataFrame, key: str, order_by: Sequence[str], name: str, slice_width: timedelta = HOUR
-) -> DataFrame:
-    """Add the ``order_by`` columns of the key's preceding row as a struct, null on its first row.
-
-    This is ``lag`` without a window over all rows of a key. The first of ``order_by`` must be a
-    non-null timestamp, and together they must be unique within a key.
-    """
-    return _with_neighbour(rows, key, order_by, name, slice_width, offset=1)
-
-
-def with_next(
-    rows: DataFrame, key: str, order_by: Sequence[str], name: str, slice_width: timedelta = HOUR
-) -> DataFrame:
-    """The mirror image of ``with_previous``: the key's following row, null on its last row."""
-    return _with_neighbour(rows, key, order_by, name, slice_width, offset=-1)
-
-
-def _with_neighbour(
-    rows: DataFrame, key: str, order_by: Sequence[str], name: str, slice_width: timedelta, offset: int
-) -> DataFrame:
-    """Find neighbours inside each time slice, then across slices from their two end rows only."""
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order_by)
-    across_slices = Window.partitionBy(key).orderBy(*order_by)
-    neighbour = F.lag(F.struct(*order_by), offset)
-    sliced = rows.withColumn("_slice", time_slot(order_by[0], slice_width)).withColumns(
-        {"_inside": neighbour.over(in_slice), "_is_far_end": F.lag(order_by[0], -offset).over(in_slice).isNull()}
-    )
-    found_inside = F.col("_inside").isNotNull()
-    inner_rows = sliced.where(found_inside).select(*rows.columns, F.col("_inside").alias(name))
-    end_rows = (
-        sliced.where(~found_inside | F.col("_is_far_end"))
-        .withColumn(name, neighbour.over(across_slices))
-        .where(~found_inside)
-        .select(*rows.columns, name)
-    )
-    return inner_rows.unionByName(end_rows)
