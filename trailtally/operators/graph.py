@@ -18,7 +18,7 @@ BLOCK_ROWS = 250_000
 
 
 def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Every ``node`` of the undirected text edges ``(a, b)``, with its ``component`` and that one's ``size``.
+    """Every ``node`` of the undirected edges ``(a, b)``, with its ``component`` and that one's ``size``.
 
     A component is named by its least node. An edge from a node to itself brings in a lone node.
     """
@@ -61,12 +61,13 @@ def _representatives(edges: DataFrame, block_rows: int, level: int) -> DataFrame
     blocks = _block_count(edges, block_rows)
     # Edges from one node share a block unless that node is a hub, so most small components stay together.
     hubs = HotKeys(edges, ["a"], F.count("*") / min(block_rows, ROWS_PER_SLICE))
-    sliced = hubs.spread(edges) if blocks > 1 else edges.withColumn("_salt", F.lit(0))
+    node_type = dict(edges.dtypes)["a"]
     local = staged(
-        sliced.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+        hubs.spread(edges)
+        .withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
         .withColumn("block", F.pmod(F.xxhash64("a", "_salt"), blocks))
         .groupBy("block")
-        .applyInArrow(local_roots, "node string, root string")
+        .applyInArrow(local_roots, f"node {node_type}, root {node_type}")
     )
     if blocks == 1:
         return local
