@@ -1,16 +1,24 @@
 """Ready-made jobs over a folder with the tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailtally.llm.boosting import Forest
+from trailtally.llm.decontamination import contamination_report
 from trailtally.llm.exact_dedup import exact_duplicates
+from trailtally.llm.html_extraction import extract_main_text
 from trailtally.llm.language_id import identify_language, train_language_filters
 from trailtally.llm.line_dedup import remove_repeated_lines
+from trailtally.llm.lm_scoring import score_documents, train_language_model
 from trailtally.llm.near_dedup import near_duplicates
+from trailtally.llm.pieces import PieceVocabulary
 from trailtally.llm.quality import quality_score, train_quality_classifier
+from trailtally.llm.segmentation import sample_segmentations
 
 QUALITY_THRESHOLD = 0.3
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +36,11 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Forest
     return train_quality_classifier(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out(5, 0)))
 
 
+def piece_vocabulary(model_path: str | None = None) -> PieceVocabulary:
+    """The SentencePiece model at ``model_path``; by default ``PIECE_MODEL`` in the folder ``TOKENIZER_DIR``."""
+    return PieceVocabulary.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, learnt from two thirds of the documents."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out(3, 1))
@@ -35,6 +48,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", "held_out", language["lang"].alias("lang_pred"), language["score"].alias("score"))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability under a language model that learns from nine tenths of the documents."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = score_documents(docs, train_language_model(docs.where(~held_out(10, 0))))
+    return scores.select("doc_id", held_out(10, 0).alias("held_out"), *scores.columns[1:])
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, and whether it reaches ``QUALITY_THRESHOLD``."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -56,3 +76,18 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines whose similarity to an earlier line is 0.8 or more."""
     return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, and whether it contains an item of the benchmark."""
+    return contamination_report(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Two distinct sampled segmentations of every document into SentencePiece ids."""
+    return sample_segmentations(read_corpus_table(spark, data_dir, "documents"), piece_vocabulary(model_path))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
