@@ -59,14 +59,18 @@ class _Shape:
 
 
 def main_texts(pages: Sequence[Node]) -> list[str]:
-    """The content blocks of each page, in page order and parted by blank lines."""
-    shapes = [_folded([page]) for page in pages]
-    template = _Slot(("body",))
-    for shape in shapes:
+    """The content blocks of each page, in page order and parted by blank lines. Copies are one page's evidence."""
+    wordings = [_wording(page) for page in pages]
+    distinct, template = {wording: _folded([page]) for wording, page in zip(wordings, pages)}, _Slot(("body",))
+    for shape in distinct.values():
         _merge(template, shape, _match(template, shape)[1])
-    for shape in shapes:
+    for shape in distinct.values():
         _weigh(shape)
-    return ["\n\n".join(node.text for node in _content(shape)) for shape in shapes]
+    return ["\n\n".join(node.text for node in _content(distinct[wording])) for wording in wordings]
+
+
+def _wording(node: Node) -> tuple:
+    return node.tag, node.text, *(_wording(child) for child in node.children if not child.furniture)
 
 
 def _label(node: Node) -> tuple:
@@ -170,7 +174,7 @@ def _blocks(shape: _Shape, prose: bool = True) -> Iterator[tuple[Node, _Slot, bo
         if part.tag == TEXT:
             yield from ((node, part.slot, prose or part.slot.blocks > 2 * part.slot.pages) for node in part.nodes)
             continue
-        below = list(_blocks(part, prose and part.tag in PROSE_TAGS))
+        below = list(_blocks(part, part.tag == "h1" or prose and part.tag in PROSE_TAGS))
         linked, chars = sum(node.linked_chars for node, _, _ in below), sum(len(node.text) for node, _, _ in below)
         if part.tag in HEADINGS or part.tag == "p" or linked < LINK_SHARE * chars:
             yield from below
