@@ -56,22 +56,46 @@ def test_on_the_shop_tables(spark, data_root):
     assert by_state(acquisition.markov_attribution(spark, data_dir)) == expected_effects(data_dir)
 
 
-@pytest.mark.parametrize("dense_state_limit", [4, 100])
-def test_small_and_large_chains_are_solved_alike(spark, awkward_dir, dense_state_limit):
+def transitions_of(spark, steps):
+    return spark.createDataFrame(pa.table(list(zip(*steps)), ["source", "target", "converts", "steps"]))
+
+
+@pytest.mark.parametrize("states_per_task", [1, 100])
+def test_the_effects_do_not_depend_on_how_states_are_dealt(spark, awkward_dir, states_per_task):
     transitions = campaign_transitions(load_events(spark, awkward_dir))
-    assert by_state(removal_effects(transitions, dense_state_limit)) == expected_effects(awkward_dir)
+    assert by_state(removal_effects(transitions, states_per_task)) == expected_effects(awkward_dir)
 
 
-@pytest.mark.parametrize("dense_state_limit", [2, 100])
-def test_a_bot_that_loops_between_two_campaigns_does_not_cut_the_solution_short(spark, dense_state_limit):
-    steps = [(None, "a", False, 1), ("a", "b", False, 1_000), ("b", "a", False, 999), ("b", None, True, 1)]
-    steps += [(None, "c", False, 1), ("c", None, False, 1)]
-    transitions = spark.createDataFrame(pa.table(list(zip(*steps)), ["source", "target", "converts", "steps"]))
+@pytest.mark.parametrize("loops", [1_000, 100_000])
+def test_a_bot_that_loops_between_two_campaigns_does_not_cut_the_solution_short(spark, loops):
+    steps = [(None, "a", False, 1), ("a", "b", False, loops), ("b", "a", False, loops - 1), ("b", None, True, 1)]
+    steps += [(None, "c", False, 1), ("c", "c", False, 10**12), ("c", None, False, 1)]
     expected = {"a": (0.5, 0), "b": (0.5, 0), "c": (0.5, 0.5)}
-    found = by_state(removal_effects(transitions, dense_state_limit))
+    found = by_state(removal_effects(transitions_of(spark, steps)))
     assert found == {state: pytest.approx(chances, abs=1e-10) for state, chances in expected.items()}
 
 
+def test_three_thousand_campaigns_match_a_dense_solution(spark):
+    rng, campaigns, steps = np.random.default_rng(0), 3_000, Counter()
+    paths = [[first, *rng.zipf(1.3, rng.integers(4)) % campaigns] for first in np.arange(3 * campaigns) % campaigns]
+    for path in [*paths, range(500, 560)]:
+        steps.update((*step, False) for step in pairwise([None, *map(str, path)]))
+        steps[str(path[-1]), None, bool(rng.random() < 0.3)] += 1
+
+    moves, converting, leaving = np.zeros((campaigns + 1,) * 2), np.zeros(campaigns + 1), np.zeros(campaigns + 1)
+    for (source, target, converts), count in steps.items():
+        leaving[int(source or -1)] += count
+        converting[int(source or -1)] += count * converts
+        if target:
+            moves[int(source or -1), int(target)] = count
+    visits = np.linalg.inv(np.eye(campaigns + 1) - moves / leaving[:, None])
+    chance = visits @ (converting / leaving)
+    without = chance[-1] - visits[-1] / visits.diagonal() * chance
+
+    found = by_state(removal_effects(transitions_of(spark, [(*step, count) for step, count in steps.items()])))
+    assert found == {str(state): pytest.approx((chance[-1], without[state]), abs=1e-10) for state in range(campaigns)}
+
+
 def test_touches_after_the_registration_are_not_on_the_path(spark):
     events = events_of(
         spark,

@@ -1,107 +1,44 @@
 """Removal effects in an absorbing Markov chain that is given as a table of step counts.
 
-With Q the transition matrix of the transient states, N = I + Q + Q^2 + ... holds the expected number
-of visits (Kemeny and Snell, Finite Markov Chains). A journey meets state s with probability
-N[start, s] / N[s, s], and removing s loses exactly the conversions of those journeys. One solution
-of the chain therefore gives the effect of every state.
+The chain stays a list of its distinct steps, whose length follows the states and not the journeys. The states
+to remove are dealt over tasks, and each task solves the sparse chain once for each state of its share.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailtally.workspace import checkpointed, staged
+from trailtally.operators.markov_solver import START, solve_removals
+from trailtally.workspace import checkpointed
 
-DENSE_STATE_LIMIT = 2_000
+STATES_PER_TASK = 64
 
-_NEGLIGIBLE = 1e-14
-_MAX_DOUBLINGS = 64
-_START = ""
 _STATE_PREFIX = ">"
 
 
-def removal_effects(transitions: DataFrame, dense_state_limit: int = DENSE_STATE_LIMIT) -> DataFrame:
+def removal_effects(transitions: DataFrame, states_per_task: int = STATES_PER_TASK) -> DataFrame:
     """Per ``state``, the chance of converting as things are and if entering that state meant being lost.
 
-    ``transitions`` counts ``steps`` from a ``source`` (null at the start) to a ``target`` (null at the end,
-    where ``converts`` tells how it ended). Its size follows the number of states, not of journeys. Up
-    to ``dense_state_limit`` states the chain is one small matrix inversion; larger ones are solved with joins.
+    ``transitions`` counts the ``steps`` of whole journeys from a ``source`` (null at the start) to a ``target``
+    (null at the end, where ``converts`` tells how it ended). Every task gets a copy of them, so there are no
+    more tasks than shuffle partitions.
     """
     steps = checkpointed(
         transitions.select(
-            F.coalesce(F.concat(F.lit(_STATE_PREFIX), "source"), F.lit(_START)).alias("source"),
+            F.coalesce(F.concat(F.lit(_STATE_PREFIX), "source"), F.lit(START)).alias("source"),
             F.concat(F.lit(_STATE_PREFIX), "target").alias("target"),
-            "converts",
-            "steps",
-        )
-    )
-    states = steps.groupBy("source").agg(
-        F.sum("steps").alias("leaving"),
-        (F.sum(F.when(F.col("converts"), F.col("steps")).otherwise(0)) / F.sum("steps")).alias("converts_next"),
-    )
-    moves = (
-        steps.where(F.col("target").isNotNull())
-        .join(states, "source")
-        .select("source", "target", (F.col("steps") / F.col("leaving")).alias("weight"))
-    )
-    solve = _solve_dense if 0 < states.count() <= dense_state_limit else _solve_with_joins
-    solution = solve(states, moves)
-    base = solution.where(F.col("state") == _START).select("converts").scalar()
-    lost = F.col("visits_from_start") / F.col("visits_from_itself") * F.col("converts")
-    return solution.where(F.col("state") != _START).select(
-        F.substr("state", F.lit(len(_STATE_PREFIX) + 1)).alias("state"),
-        base.alias("base_probability"),
-        F.greatest(base - lost, F.lit(0.0)).alias("probability_without"),
-    )
-
-
-def _solve_dense(states: DataFrame, moves: DataFrame) -> DataFrame:
-    rows, cells = states.toArrow(), moves.toArrow()
-    names = rows["source"].combine_chunks()
-    sources, targets = (pc.index_in(cells[end], names).to_numpy() for end in ("source", "target"))
-    step = np.zeros((len(names), len(names)))
-    step[sources, targets] = cells["weight"].to_numpy()
-    visits = np.linalg.inv(np.eye(len(names)) - step).clip(min=0)
-    solution = {
-        "state": names,
-        "visits_from_start": visits[names.index(_START).as_py()],
-        "visits_from_itself": visits.diagonal(),
-        "converts": visits @ rows["converts_next"].to_numpy(),
-    }
-    return states.sparkSession.createDataFrame(pa.table(solution))
-
-
-def _solve_with_joins(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Sum the powers of Q as (I + Q)(I + Q^2)(I + Q^4)..., doubling the covered path length each time."""
-    visits = states.select("source", F.col("source").alias("target"), F.lit(1.0).alias("weight"))
-    power = staged(moves)
-    for _ in range(_MAX_DOUBLINGS):
-        if (power.select(F.sum("weight")).first()[0] or 0) < _NEGLIGIBLE:
-            break
-        visits = staged(_summed(visits.unionByName(_two_step_paths(visits, power))))
-        power = staged(_summed(_two_step_paths(power, power)))
-    else:
-        raise ValueError("The chain has states from which no journey ends")
-    by_source = (
-        visits.join(states.withColumnRenamed("source", "target"), "target")
-        .groupBy(F.col("source").alias("state"))
-        .agg(
-            F.max(F.when(F.col("source") == F.col("target"), F.col("weight"))).alias("visits_from_itself"),
-            F.sum(F.col("weight") * F.col("converts_next")).alias("converts"),
+            F.coalesce("converts", F.lit(False)).alias("converts"),
+            F.col("steps").cast("double"),
         )
     )
-    from_start = visits.where(F.col("source") == _START).select(
-        F.col("target").alias("state"), F.col("weight").alias("visits_from_start")
+    partitions = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = max(1, min(math.ceil(steps.select("source").distinct().count() / states_per_task), partitions))
+    effects = (
+        steps.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        .withColumn("to_remove", F.pmod(F.xxhash64("source"), shares) == F.col("share"))
+        .repartition(4 * shares, "share")
+        .groupBy("share")
+        .applyInArrow(solve_removals, "state string, base_probability double, probability_without double")
     )
-    return checkpointed(by_source.join(from_start, "state", "left").fillna({"visits_from_start": 0.0}))
-
-
-def _two_step_paths(first: DataFrame, second: DataFrame) -> DataFrame:
-    paths = first.toDF("source", "via", "first").join(second.toDF("via", "target", "second"), "via")
-    return paths.select("source", "target", (F.col("first") * F.col("second")).alias("weight"))
-
-
-def _summed(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    return effects.withColumn("state", F.substr("state", F.lit(len(_STATE_PREFIX) + 1)))
