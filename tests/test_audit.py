@@ -1,67 +1,81 @@
 """The rules for stored SQL. The texts are made up for the tests and are never run."""
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
 from tests.building import queries_of
 from tests.comparing import rows, sorted_rows
-from trailtally.functions.year_filters import count_reads
 from trailtally.operators import audit
 from trailtally.plans import governance
 from trailtally.sources.readers import read_table
 
 HEADER = "-- name: q\n-- description: d\n-- category: c\n-- owner: o\n"
 
-# Statements over the event table E with its year column Y, and how many reads of E each leaves unrestricted.
-UNRESTRICTED_READS = {
-    "SELECT 1 FROM {E} WHERE {Y} = 2024": 0,
-    "SELECT 1 FROM lake.`{E}` AS e WHERE 2023 <= e.{Y} AND x": 0,
-    "SELECT 1 FROM {E} WHERE {E}.{Y} BETWEEN 2022 AND 2023": 0,
-    "SELECT 1 FROM {E} WHERE x AND ({Y} = 2022 OR {Y} IN (2023, '2024'))": 0,
-    "SELECT 1 FROM {E} WHERE {Y} > year(current_date - INTERVAL 2 WEEK)": 0,
-    "SELECT 1 FROM (SELECT * FROM {E}) e WHERE e.{Y} = 2024": 0,
-    "WITH a AS (SELECT * FROM {E}), b AS (SELECT * FROM a) SELECT 1 FROM b WHERE {Y} = 2024": 0,
-    "SELECT 1 FROM p LEFT JOIN {E} e ON e.k = p.k AND e.{Y} = 2024": 0,
-    "SELECT 1 FROM {E} e INNER JOIN p ON e.k = p.k AND e.{Y} = 2024": 0,
-    "SELECT '{E}' FROM {E}_archive /* FROM {E} */": 0,
-    "WITH {E} AS (SELECT 1) SELECT * FROM {E}": 0,
-    "SELECT {Y} FROM /* raw */ {E} GROUP BY {Y}": 1,
-    "SELECT 1 FROM {E} -- WHERE {Y} = 2024": 1,
-    "SELECT 1 FROM {E} WHERE x = '{Y} = 2024'": 1,
-    "SELECT 1 FROM {E} WHERE x = 'it\\'s AND {Y} = 2024 --'": 1,
-    "SELECT 1 FROM {E} WHERE {Y} = 2024 OR x": 1,
-    "SELECT 1 FROM {E} WHERE {Y} IS NOT NULL AND {Y} <> 2020 AND {Y} NOT IN (2021) AND NOT {Y} = 2022": 1,
-    "SELECT 1 FROM {E} WHERE {Y} = year(timestamp)": 1,
-    "SELECT 1 FROM p, {E} e WHERE p.{Y} = 2024": 1,
-    "SELECT 1 FROM {E} e LEFT OUTER JOIN p ON e.{Y} = 2024": 1,
-    "SELECT 1 FROM {E} a JOIN {E} b USING (k) WHERE a.{Y} = 2024": 1,
-    "SELECT 1 FROM (SELECT * FROM {E} LIMIT 5) WHERE {Y} = 2024": 1,
-    "SELECT 1 FROM {E} WHERE {Y} = 2024 AND k IN (SELECT k FROM {E})": 1,
-    "SELECT 1 FROM {E} UNION ALL SELECT 1 FROM {E} WHERE {Y} = 2024": 1,
-    "WITH a AS (SELECT * FROM {E}) SELECT 1 FROM a x JOIN a y ON x.{Y} = 2024": 1,
-    "SELECT 1 FROM ({E} e JOIN p ON e.k = p.k)": 1,
-    "SELECT 1 FROM {E}; SELECT (1 FROM {E}": 2,
-    "SELECT 1 FROM " + "(" * 5_000 + "{E}": 1,
+# Statements over the event table E with its year column Y, by the verdict that they get.
+VERDICTS = {
+    None: [
+        "SELECT 1 FROM {E} WHERE {Y} = 2024",
+        "SELECT 1 FROM lake.`{E}` AS e WHERE 2023 <= e.{Y} AND x",
+        "SELECT 1 FROM {E} WHERE {E}.{Y} BETWEEN 2022 AND 2023",
+        "SELECT 1 FROM {E} WHERE x AND ({Y} = 2022 OR {Y} IN (2023, '2024'))",
+        "SELECT 1 FROM {E} e WHERE e.{Y} = 2024 OR (e.{Y} = 2023 AND month(timestamp) = 12) GROUP BY 1",
+        "SELECT 1 FROM {E} WHERE {Y} > year(current_date - INTERVAL 2 WEEK) AND (a OR b)",
+        "SELECT 1 FROM {E} WHERE ({Y}) = 2024",
+        "SELECT 1 FROM {E} WHERE CAST({Y} AS int) = 2024",
+        "SELECT 1 FROM (SELECT * FROM {E}) e WHERE e.{Y} = 2024",
+        "SELECT 1 FROM (SELECT * FROM (SELECT _id, e.{Y} FROM {E} e WHERE x = 1)) WHERE {Y} = 2024",
+        "WITH a AS (SELECT k FROM {E} WHERE {Y} < 2024) SELECT count(*) FROM a",
+        "SELECT 1 FROM p LEFT JOIN {E} e ON e.k = p.k AND e.{Y} = 2024",
+        "SELECT 1 FROM {E} e INNER JOIN p ON e.k = p.k AND e.{Y} = 2024",
+        "SELECT 1 FROM {E} e LEFT JOIN p ON e.k = p.k WHERE e.{Y} = 2024",
+        "SELECT '{E}' FROM {E}_archive /* FROM {E} */",
+        "SELECT 1 FROM {E} WHERE " + "(" * 600 + "{Y} = 2024" + ")" * 600,
+        "SELECT 1 FROM {E} WHERE " + "x = 1 AND " * 20_000 + "{Y} = 2024",
+    ],
+    "unrestricted": [
+        "SELECT {Y} FROM /* raw */ {E} GROUP BY {Y}",
+        "SELECT 1 FROM {E} -- WHERE {Y} = 2024",
+        "SELECT 1 FROM {E} WHERE x = '{Y} = 2024'",
+        "SELECT 1 FROM {E} WHERE x = 'it\\'s AND {Y} = 2024 --'",
+        "SELECT 1 FROM {E} WHERE {Y} = 2024 OR x",
+        "SELECT 1 FROM {E} WHERE a AND (x OR {Y} = 2024)",
+        "SELECT 1 FROM {E} WHERE {Y} >= 0",
+        "SELECT 1 FROM {E} WHERE {Y} <= 9999 AND 1970 < {Y} AND {Y} IS NOT NULL AND {Y} BETWEEN 1900 AND 2100",
+        "SELECT 1 FROM (SELECT 2024 AS {Y}, _id FROM {E}) t WHERE {Y} = 2024",
+        "SELECT 1 FROM p, {E} e WHERE p.{Y} = 2024",
+        "SELECT 1 FROM {E} a JOIN {E} b USING (k) WHERE a.{Y} = 2024",
+        "SELECT 1 FROM {E} WHERE {Y} = 2024 AND k IN (SELECT k FROM {E})",
+        "SELECT 1 FROM {E} UNION ALL SELECT 1 FROM {E} WHERE {Y} = 2024",
+        "SELECT 1 FROM {E}; SELECT (1 FROM {E}",
+        "SELECT 1 FROM " + "(" * 5_000 + "{E}",
+    ],
+    "undecided": [
+        "SELECT 1 FROM (SELECT max({Y}) AS {Y} FROM {E}) t WHERE {Y} = 2024",
+        "SELECT 1 FROM (SELECT {Y} AS filed FROM {E}) t WHERE filed = 2024",
+        "SELECT 1 FROM (SELECT * FROM {E} LIMIT 5) WHERE {Y} = 2024",
+        "SELECT 1 FROM {E} WHERE CASE WHEN a = 1 AND {Y} = 2024 AND b = 1 THEN true ELSE true END",
+        "SELECT 1 FROM {E} WHERE {Y} <> 2020 AND {Y} NOT IN (2021) AND NOT {Y} = 2022",
+        "SELECT 1 FROM {E} WHERE NOT (a AND {Y} = 2024)",
+        "SELECT 1 FROM {E} WHERE {Y} = year(timestamp)",
+        "SELECT 1 FROM {E} e LEFT OUTER JOIN p ON e.{Y} = 2024",
+        "SELECT 1 FROM {E} a, {E} b WHERE a.{Y} = 2024 OR b.{Y} = 2024",
+        "WITH a AS (SELECT * FROM {E}) SELECT 1 FROM a x JOIN a y ON x.{Y} = 2024",
+        "SELECT 1 FROM ({E} e JOIN p ON e.k = p.k)",
+    ],
 }
 
 
-def test_unpruned_scans_follow_aliases_joins_and_subqueries(spark):
-    texts = [text.format(E="Experience_Events", Y="_acp_year") for text in UNRESTRICTED_READS]
-    found = dict(rows(audit.audit_unpruned_scans(queries_of(spark, *texts, None, "")), "query_id", "unpruned_reads"))
-    assert {text: found.pop(number, 0) for number, text in enumerate(UNRESTRICTED_READS)} == UNRESTRICTED_READS
-    assert not found
+def test_unpruned_scans_follow_aliases_joins_and_subqueries_without_python(spark, capsys):
+    expected = {text: verdict for verdict, texts in VERDICTS.items() for text in texts}
+    queries = queries_of(spark, *(text.format(E="Experience_Events", Y="_acp_year") for text in expected), None, "")
+    findings = audit.audit_unpruned_scans(queries.repartition(4), first_year=2022, last_year=2024)
+    found = dict(rows(findings, "query_id", "verdict"))
+    assert {text: found.pop(number, None) for number, text in enumerate(expected)} == expected
+    findings.explain()
+    assert not found and "Python" not in capsys.readouterr().out
 
 
 def test_unpruned_scans_cope_with_texts_that_are_not_sql(spark, awkward_dir):
-    findings = rows(governance.audit_unpruned_scans(spark, awkward_dir), "event_reads", "unpruned_reads")
-    assert findings and all(0 < unpruned <= reads for reads, unpruned in findings)
-
-
-@settings(max_examples=300, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("( ) , ; = 0 e as on or with from join left where select _acp_year".split())))
-def test_any_sequence_of_words_after_an_unrestricted_read_keeps_that_finding(words):
-    reads, unrestricted = count_reads(" ".join(["select 0 from experience_events ;", *words]))
-    assert reads == unrestricted == 1
+    counts = ("event_reads", "unpruned_reads", "undecided_reads")
+    findings = rows(governance.audit_unpruned_scans(spark, awkward_dir), *counts)
+    assert findings and all(0 < unpruned + undecided <= reads for reads, unpruned, undecided in findings)
 
 
 def test_keywords_count_as_whole_words_in_any_script(spark):
@@ -99,7 +113,7 @@ def test_a_warning_alone_does_not_reject(spark):
 
 def test_accepted_and_rejected_queries_are_stored_apart(spark, awkward_dir, tmp_path):
     checked = governance.validate_queries(spark, awkward_dir, str(tmp_path))
-    (rejected,) = tmp_path.glob("validate_queries/*/verdict=rejected")
+    (rejected,) = tmp_path.glob("validate_queries/verdict=rejected")
     stored = read_table(spark, str(rejected))
     assert sorted_rows(stored, "query_id") == sorted_rows(checked.where("NOT passed"), "query_id")
     assert all(messages for (messages,) in rows(stored, "messages"))

@@ -55,6 +55,13 @@ def test_diff_push_and_pull_take_any_tables_and_keys(spark, tmp_path):
     assert sorted_rows(read_table(spark, f"{tmp_path}/pulled"), "updated_at")[0] == (ago(days=2),)
 
 
+def test_pushing_nothing_fails(spark, empty_dir, tmp_path):
+    sides = [f"{empty_dir}/profile_incoming.parquet", f"{empty_dir}/profile_snapshot_export.parquet"]
+    assert main(["push", *sides, "--key", "profile_id", "--into", f"{tmp_path}/pushed"], spark) == 1
+    assert main(["query_library_push", empty_dir, "--library-dir", f"{tmp_path}/library"], spark) == 1
+    assert not (tmp_path / "library").exists()
+
+
 def test_a_stream_can_be_caught_up_and_its_table_compacted(spark, tmp_path, capsys):
     for visitor in "ab":
         add_file(tmp_path, "experience_events", [event(visitor)])

@@ -11,14 +11,16 @@ from tests.building import event, events_of, profile, profiles_of
 from tests.comparing import in_order, query, rows, sorted_rows
 from trailtally.incremental.profiles import Persons
 from trailtally.operators import persons
-from trailtally.operators.graph import connected_components, nearest_sources
+from trailtally.operators.graph import BLOCK_SETTING, connected_components, nearest_sources
 from trailtally.plans import identity
 from trailtally.plans.sql import statement
 
 
-@pytest.fixture(params=["shop", "awkward", "empty"])
-def data_dir(request, data_root, awkward_dir, empty_dir):
-    return {"shop": f"{data_root}/sf0.01", "awkward": awkward_dir, "empty": empty_dir}[request.param]
+@pytest.fixture(params=["shop in many blocks", "awkward", "empty"])
+def data_dir(request, spark, data_root, awkward_dir, empty_dir):
+    spark.conf.set(BLOCK_SETTING, "500")
+    yield {"awkward": awkward_dir, "empty": empty_dir}.get(request.param, f"{data_root}/sf0.01")
+    spark.conf.unset(BLOCK_SETTING)
 
 
 def search(groups, labels):

@@ -17,10 +17,10 @@ from tests.building import (
     profiles_of,
     registration,
 )
-from tests.comparing import rows, sorted_rows
+from tests.comparing import assert_same_result, query, rows, sorted_rows
 from trailtally.functions.clock import utc_date
 from trailtally.incremental.activity import DailyActiveUsers, LastActivity
-from trailtally.incremental.arrivals import ArrivalLog
+from trailtally.incremental.arrivals import ArrivalLog, SourceRewrittenError
 from trailtally.incremental.backfill import backfill_daily_active_users
 from trailtally.incremental.profiles import CurrentProfiles, ProfileHistory
 from trailtally.incremental.registrations import AbandonedRegistrations
@@ -28,7 +28,11 @@ from trailtally.incremental.sessions import ChurnAlerts, Sessions
 from trailtally.incremental.touched import MAX_RANGES, TouchedDates
 from trailtally.operators.profiles import flatten_profiles
 from trailtally.plans.engagement import daily_active_users_refresh
-from trailtally.sources.store import KeyedTable, StoredTable
+from trailtally.plans.locations import load_events
+from trailtally.plans.retention import last_activity_refresh
+from trailtally.plans.sql import statement
+from trailtally.plans.streams import Pace, stream_churn_alerts
+from trailtally.sources.store import KeyedTable, StoredTable, event_table
 
 MIDNIGHT = at("2024-01-03")
 
@@ -55,18 +59,51 @@ def test_a_refresh_restates_nothing_until_something_arrives(spark, tmp_path):
     assert refresh() == []
 
 
-def test_a_stopped_refresh_finishes_its_range_before_it_takes_later_arrivals(spark, tmp_path, monkeypatch):
-    arrived = [event("a", ago(hours=3)), event("b", ago(hours=2)), event("b", ago(hours=1))]
+def test_a_stopped_refresh_finishes_its_files_before_it_takes_later_ones(spark, tmp_path, monkeypatch):
     daily, arrivals = DailyActiveUsers(spark, str(tmp_path)), ArrivalLog(spark, str(tmp_path))
-    arrivals.catch_up(daily, events_of(spark, *arrived[:1]))
+
+    def catch_up(*arrived):
+        add_file(tmp_path, "experience_events", arrived)
+        arrivals.catch_up(daily, load_events(spark, str(tmp_path)))
+
+    catch_up(event("a", ago(hours=3)))
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(KeyedTable, "upsert")
-        arrivals.catch_up(daily, events_of(spark, *arrived[:2]))
-    for _ in range(2):
-        arrivals.catch_up(daily, events_of(spark, *arrived))
+        catch_up(event("b", ago(hours=2)))
+    catch_up(event("b", ago(hours=1)))
+    catch_up()
     assert rows(daily.read(), "unique_users", "total_events") == [(2, 3)]
 
 
+def test_rows_that_appear_later_count_whatever_their_arrival_stamp(spark, tmp_path):
+    data_dir = tmp_path / "a folder with blanks and %20"
+
+    def refresh():
+        restated = rows(daily_active_users_refresh(spark, str(data_dir), output_dir=str(tmp_path)))
+        activity = last_activity_refresh(spark, str(data_dir), output_dir=str(tmp_path))
+        return [row[3:] for row in restated], sorted_rows(activity, "ecid", "total_events")
+
+    add_file(data_dir, "experience_events", [event("a", ago(days=9)), event("a", ago(days=9), ingested_at=NOW)])
+    assert refresh() == ([(1, 2, 1, 1)], [("a", 2)])
+    add_file(data_dir, "experience_events", [event("b", ago(days=9)), event("a", ago(days=9), ingested_at=NOW)])
+    assert refresh() == ([(2, 4, 1, 2)], [("a", 3), ("b", 1)])
+    assert refresh() == ([], [("a", 3), ("b", 1)])
+
+
+def test_a_compacted_source_is_not_counted_again_and_an_altered_one_is_refused(spark, tmp_path):
+    source = event_table(spark, f"{tmp_path}/events")
+    activity, arrivals = LastActivity(spark, str(tmp_path)), ArrivalLog(spark, str(tmp_path))
+    source.append(events_of(spark, event(timestamp=ago(days=1))))
+    arrivals.catch_up(activity, source.read())
+    source.append(events_of(spark, event()))
+    source.compact()
+    arrivals.catch_up(activity, source.read())
+    assert rows(activity.read(), "total_events") == [(2,)]
+    source.replace(events_of(spark, event()))
+    with pytest.raises(SourceRewrittenError):
+        arrivals.catch_up(activity, source.read())
+
+
 @pytest.mark.usefixtures("either_join")
 def test_a_late_old_event_fills_a_gap_but_overwrites_nothing(spark, tmp_path):
     activity = LastActivity(spark, str(tmp_path))
@@ -97,6 +134,29 @@ def test_alerts_come_with_time_and_go_when_the_gap_is_filled(spark, tmp_path):
     assert alerts_after("late", NOW + TICK, event("gap", ago(days=40))) == [("quiet", ago(days=60))]
 
 
+def test_a_restarted_alert_stream_follows_the_clock_without_a_new_file(spark, data_root, tmp_path):
+    shop = f"{data_root}/sf0.01"
+    earlier = stream_churn_alerts(spark, shop, "2023-12-01", str(tmp_path)).count()
+    later = stream_churn_alerts(spark, shop, output_dir=str(tmp_path))
+    assert_same_result(later, query(shop, statement("stream_churn_alerts")))
+    assert earlier < later.count()
+
+
+def test_a_running_alert_stream_follows_the_clock_at_each_interval(spark, tmp_path, monkeypatch):
+    ticks = []
+
+    def tick(alerts):
+        ticks.append(alerts)
+        if len(ticks) == 2:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(ChurnAlerts, "advance", tick)
+    (tmp_path / "experience_events.parquet").mkdir()
+    with pytest.raises(KeyboardInterrupt):
+        stream_churn_alerts(spark, str(tmp_path), None, str(tmp_path), Pace(every="1 second"))
+    assert not spark.streams.active
+
+
 @pytest.mark.usefixtures("either_join")
 def test_a_late_completion_rescues_a_start_of_the_day_before(spark, tmp_path):
     started = MIDNIGHT - timedelta(minutes=30)

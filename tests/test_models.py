@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import ago, at, event, events_of, registration
+from tests.building import NOW, ago, arrow, at, event, events_of, registration
 from tests.comparing import assert_same_result, query, rows, sorted_rows
 from trailtally.models import matching
 from trailtally.models.churn import score_churn, train_churn_model
@@ -21,8 +21,9 @@ from trailtally.operators.identity import customer_links
 from trailtally.operators.timeframe import before
 from trailtally.plans import predictions
 from trailtally.plans.defaults import AS_OF
-from trailtally.plans.locations import load_events, load_profiles
+from trailtally.plans.locations import load_events, load_profiles, load_sightings
 from trailtally.plans.sql import statement
+from trailtally.schemas import SIGHTING_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -174,8 +175,11 @@ def test_identity_match_equals_scoring_every_pair(spark):
     events = events_of(spark, *map(visit, owners))
     links = list(owners.items())[:80]
     link_table = spark.createDataFrame(pd.DataFrame(links, columns=["ecid", "crmid"]))
-    traits = {ecid: dict(zip(matching.TRAITS, values)) for ecid, *values in rows(matching.browser_traits(events))}
-    persistence = matching.trait_persistence(link_table.join(matching.browser_traits(events), "ecid"))
+    seen = [{"ecid": ecid, "network": rng.choice([owner, "carrier"]), "seen_at": NOW} for ecid, owner in owners.items()]
+    sightings = spark.createDataFrame(arrow(seen, SIGHTING_SCHEMA))
+    trait_table = matching.browser_traits(events, sightings)
+    traits = {ecid: dict(zip(matching.TRAITS, values)) for ecid, *values in rows(trait_table)}
+    persistence = matching.trait_persistence(link_table.join(trait_table, "ecid"))
 
     def likelihood(browser, linked):
         def factor(trait, kept):
@@ -186,31 +190,33 @@ def test_identity_match_equals_scoring_every_pair(spark):
 
         return math.prod(factor(trait, kept) for trait, kept in persistence.items())
 
-    matches = rows(matching.probabilistic_identity_match(events, link_table))
+    matches = rows(matching.probabilistic_identity_match(events, link_table, sightings, known_share=0.8))
     assert {match[0] for match in matches} == set(owners) - dict(links).keys()
-    for browser, crmid, _, equally_likely, probability in matches:
+    for browser, crmid, _, equally_likely, probability, proposed in matches:
         scores = [(likelihood(browser, ecid), customer) for ecid, customer in links]
         best = [customer for score, customer in scores if score == pytest.approx(max(scores)[0])]
-        assert (crmid, equally_likely) == (min(best), len(best))
-        assert probability == pytest.approx(max(scores)[0] / sum(score for score, _ in scores))
+        assert probability == pytest.approx(max(scores)[0] / (sum(score for score, _ in scores) + len(links) / 4))
+        assert (proposed, crmid, equally_likely) == (probability > 0.5, min(best) if proposed else None, len(best))
 
 
 def test_identity_match_proposes_known_customers_for_unlinked_browsers_only(spark, awkward_dir):
     linked, customers = map(set, zip(*rows(customer_links(load_profiles(spark, awkward_dir)))))
     matches = rows(predictions.probabilistic_identity_match(spark, awkward_dir), "ecid", "crmid", "match_probability")
     assert len({ecid for ecid, _, _ in matches}) == len(matches) > 0
-    assert all(ecid not in linked and crmid in customers and 0 < chance <= 1 for ecid, crmid, chance in matches)
+    assert all(ecid not in linked and crmid in {None, *customers} and 0 < p < 1 for ecid, crmid, p in matches)
 
 
-def test_identity_match_finds_hidden_links_far_more_often_than_chance(spark, shop):
+def test_proposed_matches_are_mostly_right_when_many_browsers_have_no_known_customer(spark, data_root):
+    shop = f"{data_root}/sf0.1"
     links = customer_links(load_profiles(spark, shop)).toArrow().to_pandas().sort_values(["crmid", "ecid"])
-    hidden = links[links.groupby("crmid").cumcount() == 1].iloc[::2]
-    shown = links[~links.ecid.isin(hidden.ecid)]
-    matches = matching.probabilistic_identity_match(load_events(spark, shop), spark.createDataFrame(shown))
-    judged = hidden.merge(matches.toArrow().to_pandas(), on="ecid", suffixes=("", "_found"))
+    turn = links.groupby("crmid").ngroup() % 4
+    hidden = links[(turn == 0) | (turn == 1) & (links.groupby("crmid").cumcount() == 1)]
+    shown = spark.createDataFrame(links[~links.ecid.isin(hidden.ecid)])
+    matches = matching.probabilistic_identity_match(load_events(spark, shop), shown, load_sightings(spark, shop))
+    judged = hidden.assign(findable=turn == 1).merge(matches.toArrow().to_pandas(), on="ecid", suffixes=("", "_found"))
     is_right = judged.crmid == judged.crmid_found
-    assert is_right.mean() > 30 / shown.crmid.nunique()
-    assert judged.match_probability[is_right].mean() > judged.match_probability[~is_right].mean()
+    assert is_right[judged.proposed].mean() > 0.7 and is_right.sum() >= 10
+    assert judged.proposed[~judged.findable].mean() < 0.01
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,8 @@ from tests.building import NOW, add_file, ago, event, profile, queries_of
 from tests.comparing import rows, sorted_rows
 from trailtally.operators.query_library import saved_query_registry
 from trailtally.plans.reports import run_all_reports
-from trailtally.plans.saved_sql import run_stored_queries
+from trailtally.plans.saved_sql import query_library_push, run_stored_queries
+from trailtally.schemas import EVENT_SCHEMA
 from trailtally.sources.readers import read_table
 
 
@@ -79,6 +80,45 @@ def test_the_latest_accepted_version_of_each_name_is_run(spark, data_dir):
     assert results == {"Pages": [(1,)], "../Links": [(8,)]}
 
 
+def test_saved_queries_can_be_chosen_and_a_star_gets_every_column(spark, data_dir):
+    texts = [saved("All columns", "SELECT * FROM experience_events"), saved("Other", "SELECT 1")]
+    texts.append(saved("All else", "SELECT 1").replace("category: c", "category: d"))
+    add_file(data_dir, "query_log", [{"query_id": number, "sql": sql} for number, sql in enumerate(texts)])
+    add_file(data_dir, "profile_snapshot_export", [])
+    record = run_stored_queries(spark, str(data_dir), name_like="All%", category="c", output_dir=str(data_dir))
+    ((folder,),) = rows(record, "folder")
+    assert read_table(spark, f"{data_dir}/run_stored_queries/{folder}").columns == EVENT_SCHEMA.names
+
+
+def test_a_push_takes_each_names_last_valid_file_and_repeating_it_only_turns_created_into_updated(spark, tmp_path):
+    old, new = (saved("header name", f"SELECT '{text}'") for text in ("old", "new"))
+    log = [saved(name, "SELECT 0") for name in ("both", "only stored", "spoilt")]
+    files = [("a/z/both.sql", old), ("a-b/both.sql", old), ("a-b/both.sql", new), ("z/both.sql", "DROP TABLE t")]
+    files += [("x.y.sql", new), ("spoilt.sql", None), ("q/bad.sql", ""), ("both.SQL", old), ("b.sql.bak", old), (None, old)]
+    add_file(tmp_path, "query_log", [{"query_id": key, "sql": sql} for key, sql in enumerate(log)])
+    add_file(tmp_path, "query_files", [{"query_id": key, "path": f[0], "sql": f[1]} for key, f in enumerate(files)])
+
+    def push(**options):
+        return sorted_rows(query_library_push(spark, str(tmp_path), library_dir=f"{tmp_path}/library", **options))
+
+    unchanged = [
+        ("bad", "NEW", None, None, 1, None),
+        ("both", "MATCH", "updated", "a-b/both.sql", 1, new),
+        ("only stored", "MISSING", None, None, 0, log[1]),
+        ("spoilt", "MATCH", None, None, 1, log[2]),
+    ]
+    assert push(compare_only=True) == push() == [*unchanged, ("x.y", "NEW", "created", "x.y.sql", 0, new)]
+    assert push() == [*unchanged, ("x.y", "MATCH", "updated", "x.y.sql", 0, new)]
+    rejected = sorted_rows(spark.read.parquet(f"{tmp_path}/library/rejected"), "path")
+    assert rejected == [("q/bad.sql",), ("spoilt.sql",), ("z/both.sql",)]
+
+
+def test_a_tree_of_files_is_pushed_under_their_plain_names(spark, empty_dir, tmp_path):
+    (tmp_path / "team").mkdir()
+    (tmp_path / "team" / "café + 100%.sql").write_text(saved("x", "SELECT 1"))
+    assert rows(query_library_push(spark, empty_dir, str(tmp_path)), "name", "action") == [("café + 100%", "created")]
+
+
 def test_saved_queries_read_the_runs_clock_and_survive_empty_identity_lists(spark, data_dir):
     body = """
         SELECT count(identityMap['ECID'][0].id) AS identified, max(current_date()) AS today, 'current_date' AS text
@@ -94,7 +134,9 @@ def test_saved_queries_read_the_runs_clock_and_survive_empty_identity_lists(spar
 
 def test_files_that_pass_the_text_rules_still_cannot_do_more_than_query(spark, data_dir):
     bodies = {
-        "fine": "SELECT 1;",
+        "fine": "SELECT _id AS identifier, 'reflect(' FROM experience_events WHERE web.webPageDetails.name = 'reflect';",
+        "quoted java": "SELECT `reflect` ('java.lang.System', 'getenv', 'HOME')",
+        "java after a raw string": r"SELECT r'\', reflect('java.lang.System', 'getenv', 'HOME')",
         "setting": "SET spark.sql.shuffle.partitions = 1",
         "two statements": "SELECT 1; CACHE TABLE experience_events",
         "script": f"SELECT TRANSFORM(1) USING 'touch {data_dir}/escaped'",

@@ -22,7 +22,8 @@ from trailtally.operators.stitching import event_identity_stitching
 from trailtally.plans.catalog import jobs
 from trailtally.plans.locations import load_events, load_profiles
 from trailtally.plans.sql import statement
-from trailtally.sources.store import event_table, publish
+from trailtally.sources.exports import publish
+from trailtally.sources.store import event_table
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,9 @@ def plan_of(result, capsys):
 
 
 def rows_of_largest_task(result):
-    return result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    # Without a use of every column, the optimizer would skip the windows that compute them.
+    computed = result.where(F.xxhash64("*") != 0)
+    return computed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
 def scan_detail(plan, label):
@@ -140,6 +143,28 @@ def test_stitching_spreads_a_flood_of_copies_and_still_finds_their_sign_in(shuff
     assert rows_of_largest_task(stitched) < 60_000
 
 
+def test_stitching_spreads_a_kiosk_at_which_every_eighth_event_signs_in(shuffled_joins):
+    def entries(value):
+        return F.array(F.struct(value.alias("id"), F.lit(False).alias("primary")))
+
+    customer = F.when(F.col("n") % 8 == 0, F.col("n").cast("string"))
+    burst = events_of(shuffled_joins, event()).withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(299_999))))
+    identities = F.create_map(F.lit("ECID"), entries(F.lit("kiosk")), F.lit("CRMID"), entries(customer))
+    fields = {"_id": F.col("n").cast("string"), "timestamp": F.timestamp_millis(F.col("n") * 12)}
+    stitched = event_identity_stitching(burst.withColumns(fields | {"identityMap": identities}))
+    assert stitched.where("int(crmid) = int(event_id) - int(event_id) % 8").count() == 300_000
+    assert rows_of_largest_task(stitched) <= 150_000
+
+
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("name", ["daily_active_users_backfill", "daily_active_customers", "join_identities"])
+def test_the_events_are_read_once(spark, awkward_dir, monkeypatch, name):
+    events, rows_read = load_events(spark, awkward_dir), spark.sparkContext.accumulator(0)
+    counted = events.mapInArrow(lambda batches: (rows_read.add(len(batch)) or batch for batch in batches), events.schema)
+    monkeypatch.setattr(f"{jobs()[name].__module__}.load_events", lambda *_: counted)
+    assert jobs()[name](spark, awkward_dir).collect() and rows_read.value == events.count()
+
+
 @pytest.mark.parametrize("rows_per_window", [1, 6, 50_000])
 def test_neighbours_across_time_slices_equal_lag_and_lead(spark, awkward_dir, rows_per_window):
     order = ["event_ts", "page"]

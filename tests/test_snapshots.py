@@ -64,10 +64,10 @@ def test_pushing_again_in_place_changes_only_created_to_updated(spark, tmp_path)
     assert sorted_rows(read_table(spark, stored)) == [("a", 1, 1, "updated"), ("b", 1, 1, None)]
 
 
-def test_an_empty_source_is_reported(spark, tmp_path):
-    with pytest.warns(sync.EmptySourceWarning):
-        pushed = sync.push(table(spark, []), table(spark, [("b", 1, 1)]), KEYS, str(tmp_path))
+def test_an_empty_source_is_reported(spark, tmp_path, caplog):
+    pushed = sync.push(table(spark, []), table(spark, [("b", 1, 1)]), KEYS, str(tmp_path))
     assert rows(pushed) == [("b", 1, 1, None)]
+    assert [record.levelname for record in caplog.records if "source is empty" in record.message] == ["ERROR"]
 
 
 def test_a_column_named_action_is_never_overwritten(spark):

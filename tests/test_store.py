@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from tests.comparing import rows, sorted_rows
 from trailtally.plans import ingestion
 from trailtally.plans.locations import load_events
 from trailtally.schemas import EVENT_SCHEMA, SchemaMismatchError
+from trailtally.sources import folders
+from trailtally.sources.exports import publish
 from trailtally.sources.readers import read_events, read_table
-from trailtally.sources.store import KeyedTable, StoredTable, event_table
-from trailtally.workspace import shared_folder
+from trailtally.sources.store import KeyedTable, StoredTable
+from trailtally.workspace import discard, shared_folder, staged
 
 
 @pytest.fixture
@@ -82,7 +85,55 @@ def test_the_year_layout_is_an_exact_round_trip_by_path_and_by_name(spark, awkwa
     original = as_json(load_events(spark, awkward_dir))
     assert as_json(read_events(spark, path)) == original
     assert as_json(read_events(spark, "events_by_year")) == original
-    assert (Path(event_table(spark, path).current_folders()[0]) / "_acp_year=2023").is_dir()
+    assert as_json(spark.read.parquet(path)) == original
+    assert (Path(path) / "_acp_year=2023").is_dir()
+
+
+def test_other_tools_read_each_flat_event_once_after_a_rerun(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        flat = ingestion.flatten_events(spark, awkward_dir, str(tmp_path))
+    path = f"{tmp_path}/flatten_events"
+    assert sorted_rows(pq.read_table(path)) == sorted_rows(spark.read.parquet(path)) == sorted_rows(flat)
+    assert flat.count() == load_events(spark, awkward_dir).count()
+
+
+def test_a_published_folder_survives_a_failed_write_and_a_stop_between_its_renames(spark, tmp_path, pairs, monkeypatch):
+    path, rename = f"{tmp_path}/table", folders.rename
+    stored = publish(pairs(("a", 1)), path)
+    with pytest.raises(PySparkException):
+        publish(stored.withColumn("value", F.raise_error("stopped for the test").cast("long")), path)
+    assert rows(spark.read.parquet(path)) == [("a", 1)]
+
+    def stop_before_moving_in(spark, source, destination):
+        if destination == path:
+            raise KeyboardInterrupt
+        rename(spark, source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(folders, "rename", stop_before_moving_in)
+        publish(pairs(("b", 2)), path)
+    publish(read_table(spark, path).union(pairs(("c", 3))), path)
+    assert sorted_rows(spark.read.parquet(path)) == [("b", 2), ("c", 3)]
+
+
+def test_files_of_another_origin_are_neither_replaced_nor_discarded(spark, tmp_path, pairs):
+    pairs(("a", 1)).write.parquet(f"{tmp_path}/foreign")
+    foreign = spark.read.parquet(f"{tmp_path}/foreign")
+    with pytest.raises(FileExistsError):
+        publish(pairs(("b", 2)), f"{tmp_path}/foreign")
+    stage = staged(foreign)
+    discard(foreign, stage)
+    assert rows(foreign) == [("a", 1)] and not any(folders.exists(spark, file) for file in stage.inputFiles())
+
+
+def test_many_small_additions_make_a_large_table_worth_compacting(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(200_000))
+    for _ in range(3):
+        table.append(spark.range(1))
+    assert not table.is_worth_compacting()
+    monkeypatch.setattr("trailtally.sources.store.COMPACTION_FOLDERS", 3)
+    assert table.is_worth_compacting()
 
 
 def test_an_empty_event_table_can_be_read_back(spark, empty_dir, tmp_path):

@@ -1,48 +1,90 @@
 """Feeding an incremental result, on a schedule, the events that were stored since its last refresh."""
 
+from collections import defaultdict
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailtally.functions.clock import Instant, epoch_micros, timestamp_at
 from trailtally.incremental import IncrementalResult
+from trailtally.sources import folders
 from trailtally.sources.store import StoredTable
 
-_BEGINNING = epoch_micros("0001-01-01")
+_BEGINNING, _END = epoch_micros("0001-01-01"), epoch_micros("9999-12-31")
+
+
+class SourceRewrittenError(RuntimeError):
+    """Files were replaced in a way that leaves it unknown which of their rows have been counted."""
+
+
+class _Progress(NamedTuple):
+    """A batch's number, and the count and newest ``ingested_at`` of all rows up to it. Together they are its name."""
+
+    number: int = 0
+    rows: int = 0
+    newest: int = _BEGINNING
+
+    def __str__(self) -> str:
+        return "_".join(map(str, self))
 
 
 class ArrivalLog:
-    """The ranges of ``ingested_at`` that have been handed to one result.
+    """The files that have been handed to one result, so that a row counts whenever it appears, whatever its stamp.
 
-    A range is recorded before it is applied. After a stop the very same range is therefore offered
-    again, even if more events have arrived in the meantime.
+    Each batch records, for every file, the range of ``ingested_at`` that it takes from it. That is written before
+    the batch is applied, so after a stop the very same rows are offered again even if more have arrived.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._ranges = StoredTable(spark, f"{folder}/arrivals")
+        self._ledger = StoredTable(spark, f"{folder}/consumed_files")
 
     def catch_up(self, result: IncrementalResult, events: DataFrame, until: Instant | None = None) -> str:
-        """Apply the events stored since the last call as one batch, which may be empty, and return its name.
+        """Apply the unseen rows of a table of Parquet files as one batch, which may be empty, and return its name.
 
-        ``until`` stops short of the newest events. If that point has been passed already, nothing is added.
+        ``until`` limits the very first batch to the rows ingested before it; after that, it adds nothing.
         """
-        start, batch = _BEGINNING, self._ranges.version()
-        if batch is not None:
-            previous_start, start = map(int, batch.split("_"))
-            result.apply(_stored_between(events, previous_start, start), batch)
-        end = _end_of_arrivals(events, start) if until is None else epoch_micros(until)
-        if batch is None or until is None or end > start:
-            batch = f"{start}_{end}"
-            one_row = events.sparkSession.range(1, numPartitions=1)
-            self._ranges.append(one_row.select(timestamp_at(start), timestamp_at(end)).toDF("start", "end"), batch)
-            result.apply(_stored_between(events, start, end), batch)
+        progress, consumed = _Progress(), {}
+        if last := self._ledger.version():
+            progress, ranges = _Progress(*map(int, last.split("_"))), self._ledger.read().collect()
+            result.apply(_rows_in(events, ranges), last)
+            if until is not None:
+                return last
+            consumed = {file: end for file, _, end in ranges}
+
+        files = events.inputFiles()
+        first_unseen = _BEGINNING
+        if consumed.keys() - set(files):
+            first_unseen = _after_rewrite(events, [file for file in files if file not in consumed], progress)
+        end = _END if until is None else epoch_micros(until)
+        ranges = [(file, consumed.get(file, first_unseen), end) for file in files]
+        arrived = _rows_in(events, ranges)
+        rows, newest = arrived.agg(F.count("*"), F.unix_micros(F.max("ingested_at"))).first()
+        batch = str(_Progress(progress.number + 1, progress.rows + rows, max(progress.newest, newest or _BEGINNING)))
+        ledger = pa.table(list(zip(*ranges)) or [[], [], []], ["file", "start", "end"])
+        self._ledger.replace(events.sparkSession.createDataFrame(ledger, "file string, start long, end long"), batch)
+        result.apply(arrived, batch)
         return batch
 
 
-def _end_of_arrivals(events: DataFrame, start: int) -> int:
-    arrived = events.where(F.col("ingested_at") >= timestamp_at(start))
-    (newest,) = arrived.select(F.unix_micros(F.max("ingested_at"))).first()
-    return start if newest is None else newest + 1
+def _rows_in(events: DataFrame, ranges: list[tuple[str, int, int]]) -> DataFrame:
+    """The events in these ``(file, start, end)``. A filter on the file's path leaves all other files unopened."""
+    files_of = defaultdict(list)
+    for file, start, end in ranges:
+        if start < end:
+            files_of[start, end].append(folders.as_metadata_path(file))
+    path, stamp = F.col("_metadata.file_path"), F.col("ingested_at")
+    in_range = F.lit(False)
+    for (start, end), files in files_of.items():
+        in_range |= path.isin(files) & (stamp >= timestamp_at(start)) & (stamp < timestamp_at(end))
+    return events.where(path.isin([file for files in files_of.values() for file in files]) & in_range)
 
 
-def _stored_between(events: DataFrame, start: int, end: int) -> DataFrame:
-    return events.where((F.col("ingested_at") >= timestamp_at(start)) & (F.col("ingested_at") < timestamp_at(end)))
+def _after_rewrite(events: DataFrame, new_files: list[str], progress: _Progress) -> int:
+    """From which stamp on new files hold unseen rows, when others have gone by expiry or by compaction."""
+    if _rows_in(events, [(file, _BEGINNING, progress.newest + 1) for file in new_files]).isEmpty():
+        return _BEGINNING
+    if events.where(F.col("ingested_at") <= timestamp_at(progress.newest)).count() == progress.rows:
+        return progress.newest + 1
+    raise SourceRewrittenError("The event files were rewritten with other rows; build the result in a new folder")

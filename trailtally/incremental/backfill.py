@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailtally.concurrency import in_parallel
-from trailtally.functions.clock import month_starts, next_month
+from trailtally.functions.clock import month_starts, next_month, utc_date, utc_month
 from trailtally.operators.engagement import daily_totals, visitor_days
 from trailtally.operators.timeframe import between, partitions_since
+from trailtally.schemas import YEAR_COLUMN
 from trailtally.sources.store import StoredTable
+from trailtally.workspace import checkpointed
 
 
 def backfill_daily_active_users(
@@ -18,22 +20,24 @@ def backfill_daily_active_users(
 ) -> DataFrame:
     """Store the daily report for the dates from ``start`` up to ``end``, and return that part of the history.
 
-    Each month is its own partition, ``month=<first day>``, and is finished on its own. A run after a
-    stop computes only the missing months; ``redo`` replaces the finished ones too. Dates outside the
+    One scan computes all months that are due. Each is then committed on its own, as ``month=<first day>``. A run
+    after a stop computes only the missing months; ``redo`` replaces the finished ones too. Dates outside the
     period keep their stored rows.
     """
     spark = events.sparkSession
     in_period = (F.col("event_date") >= start) & (F.col("event_date") < end)
-
-    def fill(month: date) -> DataFrame:
-        first, stop = max(month, start), min(next_month(month), end)
-        partition, covered = StoredTable(spark, f"{folder}/month={month}"), f"{first}_{stop}"
-        if redo or partition.version() != covered:
-            rows = daily_totals(visitor_days(between(partitions_since(events, first), first, stop)))
-            if partition.exists():
-                rows = rows.unionByName(partition.read().where(~in_period))
-            return partition.replace(rows, covered)
-        return partition.read()
-
-    months = in_parallel(spark, fill, month_starts(start, end), parallel_months)
-    return reduce(DataFrame.unionByName, months).where(in_period)
+    partitions = {month: StoredTable(spark, f"{folder}/month={month}") for month in month_starts(start, end)}
+    covered = {month: f"{max(month, start)}_{min(next_month(month), end)}" for month in partitions}
+    if unfinished := [month for month, table in partitions.items() if redo or table.version() != covered[month]]:
+        first, stop = max(unfinished[0], start), min(next_month(unfinished[-1]), end)
+        # A row filed under a year before its own never counts, so a month does not depend on what is done with it.
+        filed = partitions_since(events, first).where(F.col(YEAR_COLUMN) >= F.year(utc_date("timestamp")))
+        wanted = between(filed, first, stop).where(utc_month("timestamp").isin(unfinished))
+        totals = checkpointed(daily_totals(visitor_days(wanted)))
+
+        def commit(month: date) -> None:
+            rows, table = totals.where(F.trunc("event_date", "month") == month), partitions[month]
+            table.replace(rows.unionByName(table.read().where(~in_period)) if table.exists() else rows, covered[month])
+
+        in_parallel(spark, commit, unfinished, parallel_months)
+    return reduce(DataFrame.unionByName, map(StoredTable.read, partitions.values())).where(in_period)

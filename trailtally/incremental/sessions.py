@@ -1,15 +1,17 @@
 """Sessions and churn alerts that late events can extend, join or withdraw."""
 
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailtally.functions.churn import INACTIVE_DAYS
-from trailtally.functions.clock import DAY, Instant, instant, shifted, timestamp_at, utc_date
+from trailtally.functions.clock import DAY, Instant, file_stamp, instant, shifted, timestamp_at, utc_date
 from trailtally.incremental.touched import TouchedDates
 from trailtally.operators.events import visitor_events
 from trailtally.operators.sessions import SESSION_GAP, activity_spans, merge_spans
+from trailtally.schemas import EVENT_SCHEMA
 from trailtally.sources.store import KeyedTable
 from trailtally.workspace import checkpointed
 
@@ -56,11 +58,24 @@ class ChurnAlerts:
     ) -> None:
         self._activity = Sessions(spark, folder, gap=silent_days * DAY)
         self._as_of = as_of
+        self._writing = Lock()
         self.spells = self._activity.sessions
         self.alerts = KeyedTable(spark, f"{folder}/alerts", ["last_event_ts", "ecid"])
 
     def apply(self, events: DataFrame, batch: str) -> None:
         """Raise the alerts that the events or the passing of time bring, and withdraw those whose gap is filled."""
+        with self._writing:
+            self._apply(events, batch)
+
+    def advance(self) -> None:
+        """Raise the alerts that have fallen due without any new event. It may be called while a stream is running."""
+        self.apply(self.alerts.spark.createDataFrame([], EVENT_SCHEMA).limit(0), f"clock-{file_stamp(self._as_of)}")
+
+    def read(self) -> DataFrame:
+        """The standing alerts. One stays when its visitor returns after ``alert_ts``."""
+        return self.alerts.read()
+
+    def _apply(self, events: DataFrame, batch: str) -> None:
         if self.alerts.has_batch(batch):
             return
         self._activity.apply(events, batch)
@@ -74,10 +89,6 @@ class ChurnAlerts:
         withdrawn = self.spells.read_batch(batch, removed=True).where(was_due)
         self.alerts.upsert(self._alerts_after(raised), batch, replacing=self._alerts_after(withdrawn))
 
-    def read(self) -> DataFrame:
-        """The standing alerts. One stays when its visitor returns after ``alert_ts``."""
-        return self.alerts.read()
-
     def _newest_alerted_event(self) -> int | None:
         if not self.alerts.exists():
             return None

@@ -2,7 +2,8 @@
 
 The model is that of Fellegi and Sunter (A Theory for Record Linkage, 1969). A second browser of a
 customer keeps each trait with a probability that is learned from the linked browsers, and otherwise has
-a value as random as anyone's. Agreeing on a rare value is therefore strong evidence.
+a value as random as anyone's. Agreeing on a rare value is therefore strong evidence. Most unlinked
+browsers belong to no known customer, and that possibility competes with all the links.
 
 No pairs of browsers are formed and no candidate is left out. A link's likelihood depends only on the set
 of traits on which it agrees, so links are counted once per subset of the traits, and each unlinked
@@ -22,15 +23,32 @@ from trailtally.operators.events import visitor_events
 from trailtally.operators.skew import salted_join
 from trailtally.workspace import checkpointed
 
-TRAITS = ("country", "interest", "daypart", "arrival")
+TRAITS = ("place", "interest", "daypart", "arrival")
+KNOWN_SHARE = 0.2
+MIN_PROBABILITY = 0.5
 DAYPART = timedelta(hours=6)
 ARRIVAL_PERIOD = timedelta(days=14)
 
 _MAX_PERSISTENCE = 0.99
 
 
-def browser_traits(events: DataFrame) -> DataFrame:
-    """Each browser's most frequent country, shop section and part of the day, and the period of its first event."""
+def home_networks(sightings: DataFrame) -> DataFrame:
+    """Each browser's most telling ``network``: of those that others use too, the one with most visits per user."""
+    visits = checkpointed(
+        sightings.where((F.col("ecid") != "") & (F.col("network") != ""))
+        .groupBy("ecid", "network")
+        .agg(F.count_distinct("seen_at").alias("visits"))
+    )
+    shared = visits.groupBy("network").agg(F.count("*").alias("browsers")).where(F.col("browsers") > 1)
+    telling = F.max(F.struct((F.col("visits") / F.col("browsers")).alias("weight"), "network"))
+    return salted_join(visits, shared, "network").groupBy("ecid").agg(telling["network"].alias("network"))
+
+
+def browser_traits(events: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each browser's place, its usual shop section and part of the day, and the period of its first event.
+
+    A network all but implies its country, so the two are one trait; as two, the same evidence would count twice.
+    """
     observations = visitor_events(events).select(
         "ecid",
         "event_ts",
@@ -49,10 +67,12 @@ def browser_traits(events: DataFrame) -> DataFrame:
     def most_frequent(habit: str) -> Column:
         return F.max(F.when(F.col("trait") == habit, F.struct("events", "value")))["value"]
 
-    return counts.groupBy("ecid").agg(
+    from_events = counts.groupBy("ecid").agg(
         *[most_frequent(habit).alias(habit) for habit in habits],
         time_slot(F.min("event_ts"), ARRIVAL_PERIOD).cast("string").alias("arrival"),
     )
+    place = F.nullif(F.concat_ws("/", "country", "network"), F.lit(""))
+    return from_events.join(home_networks(sightings), "ecid", "left").withColumn("place", place).select("ecid", *TRAITS)
 
 
 def trait_persistence(known: DataFrame) -> dict[str, float]:
@@ -70,19 +90,27 @@ def trait_persistence(known: DataFrame) -> dict[str, float]:
     return {trait: learned.get(trait, 0.0) for trait in TRAITS}
 
 
-def probabilistic_identity_match(events: DataFrame, links: DataFrame) -> DataFrame:
-    """The most likely customer of each browser that is in none of the distinct ``(ecid, crmid)`` links.
+def probabilistic_identity_match(
+    events: DataFrame,
+    links: DataFrame,
+    sightings: DataFrame,
+    known_share: float = KNOWN_SHARE,
+    min_probability: float = MIN_PROBABILITY,
+) -> DataFrame:
+    """Whether each browser that is in none of the distinct ``(ecid, crmid)`` links belongs to a known customer.
 
-    ``shared_traits`` is the evidence and ``equally_likely`` the number of links that have just as much; the
-    least customer among them is named. ``match_probability`` is that link's share of the likelihood of
-    all links, so it assumes that the browser belongs to some known customer. A browser that resembles
-    none has no row.
+    ``known_share`` is the share of such browsers that are believed to. ``match_probability`` is the chance of the
+    best link against all others and against none, ``shared_traits`` its evidence, and ``equally_likely`` the number
+    of links that have just as much. Only if the chance exceeds ``min_probability`` is the match ``proposed`` and
+    its ``crmid`` named. A browser that resembles no link has no row.
     """
-    traits = checkpointed(browser_traits(events))
+    traits = checkpointed(browser_traits(events, sightings))
     known = checkpointed(salted_join(links, traits, "ecid"))
     unknown = traits.join(known.select("ecid").distinct(), "ecid", "left_anti")
     persistence = {trait: kept for trait, kept in trait_persistence(known).items() if kept > 0}
-    return _best_matches(_crowds_around(unknown, known, list(persistence)), persistence)
+    best = _best_matches(_crowds_around(unknown, known, list(persistence)), persistence, known_share)
+    proposed = F.col("match_probability") > min_probability
+    return best.withColumns({"crmid": F.when(proposed, F.col("crmid")), "proposed": proposed})
 
 
 def _crowds_around(unknown: DataFrame, known: DataFrame, traits: list[str]) -> DataFrame:
@@ -99,10 +127,11 @@ def _crowds_around(unknown: DataFrame, known: DataFrame, traits: list[str]) -> D
     )
 
 
-def _best_matches(browsers: DataFrame, persistence: Mapping[str, float]) -> DataFrame:
+def _best_matches(browsers: DataFrame, persistence: Mapping[str, float], known_share: float) -> DataFrame:
     shared = F.concat_ws(",", *[F.when(_has_trait(index), trait) for index, trait in enumerate(persistence)])
     candidate = F.struct(_likelihood(persistence, whole=True).alias("likelihood"), shared.alias("shared"), "crowd")
-    total = F.sum(_likelihood(persistence, whole=False) * F.col("crowd.links"))
+    none_of_them = F.max(F.col("crowds")[0]["links"]) * (1 - known_share) / known_share
+    total = F.sum(_likelihood(persistence, whole=False) * F.col("crowd.links")) + none_of_them
     return (
         browsers.select("*", F.explode("crowds").alias("subset", "crowd"))
         .groupBy("ecid")

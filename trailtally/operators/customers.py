@@ -24,7 +24,7 @@ def daily_active_customers(
     events: DataFrame, profiles: DataFrame, as_of: Instant | None = None, days: int = 30, until: Instant | None = None
 ) -> DataFrame:
     """Per date of a trailing window, the active visitors, those of them with a link, and their customers."""
-    active = visitor_days(pruned_window(events, as_of, days, until), dimensions=()).drop("events")
+    active = checkpointed(visitor_days(pruned_window(events, as_of, days, until), dimensions=()).drop("events"))
     linked = (
         salted_join(customer_links(profiles), active, "ecid")
         .groupBy("event_date")

@@ -1,50 +1,58 @@
 """Connected components and nearest sources in graphs with long chains, hubs and giant components.
 
-Spark cuts the graph into blocks of about ``block_rows`` rows. Each task settles what its block can
-decide alone, as a combiner does before a shuffle, and joins carry the rest between blocks. No node
-and no component has to fit into one task, and every iteration is written to the shared folder.
+Spark cuts the graph into blocks of about ``block_rows`` rows, by default the session's ``BLOCK_SETTING``. Each
+task settles what its block can decide alone, as a combiner does before a shuffle, and joins carry the rest between
+blocks. No node and no component has to fit into one task, and every iteration is written to the shared folder.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailtally.operators.graph_blocks import local_improvements, local_roots
 from trailtally.operators.skew import ROWS_PER_SLICE, HotKeys, lookup_join, salted_join
-from trailtally.workspace import staged
+from trailtally.workspace import discard, staged
 
+BLOCK_SETTING = "spark.trailtally.graphBlockRows"
 BLOCK_ROWS = 250_000
 
+_MAX_LAYERS = 8
 
-def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+
+def connected_components(edges: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Every ``node`` of the undirected edges ``(a, b)``, with its ``component`` and that one's ``size``.
 
     A component is named by its least node. An edge from a node to itself brings in a lone node.
     """
-    members = _representatives(staged(edges.select("a", "b").distinct()), block_rows, level=0)
+    members = _representatives(staged(edges.select("a", "b").distinct()), _block_rows(edges, block_rows), level=0)
     components = members.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return salted_join(members, components, "root").select("node", "component", "size")
 
 
-def nearest_sources(members: DataFrame, seeds: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_sources(members: DataFrame, seeds: DataFrame, block_rows: int | None = None) -> DataFrame:
     """The least ``(hops, source)`` of every ``node`` that a seed reaches, however long the way.
 
     ``members`` lists distinct ``(group, node)``; the nodes of a group are one hop apart. ``seeds`` has the
     labels known at the outset. A component that fits into a block is finished in the first pass.
-    Larger ones go on breadth first from the labels that the previous pass improved.
+    Larger ones go on breadth first, and each pass writes only the labels that it improves.
     """
-    work = _placed(staged(members), block_rows)
+    work = _placed(members, _block_rows(members, block_rows))
     divided = work.where("divided")
-    labels = staged(_best_labels(seeds))
+    layers = [staged(_best_labels([seeds]))]
     while True:
+        labels = _best_labels(layers).join(work.select("node").distinct(), "node", "left_semi")
         blocks = salted_join(work, labels, "node", "left").groupBy("block")
-        improved = staged(blocks.applyInArrow(local_improvements, "node string, hops int, source string"))
-        labels = _best_labels(labels.unionByName(improved))
-        frontier = lookup_join(divided, improved.select("node"), "node", "left_semi").select("group")
-        if frontier.isEmpty():
-            return labels
-        work, labels = staged(divided.join(frontier, "group", "left_semi")), staged(labels)
+        layers.append(staged(blocks.applyInArrow(local_improvements, "node string, hops int, source string")))
+        frontier = lookup_join(divided, layers[-1].select("node"), "node", "left_semi").select("group")
+        work = staged(divided.join(frontier, "group", "left_semi"))
+        if work.isEmpty():
+            return _best_labels(layers)
+        if len(layers) > _MAX_LAYERS:
+            folded = staged(_best_labels(layers[2:]))
+            discard(*layers[2:])
+            layers[2:] = [folded]
 
 
 def _representatives(edges: DataFrame, block_rows: int, level: int) -> DataFrame:
@@ -69,6 +77,7 @@ def _representatives(edges: DataFrame, block_rows: int, level: int) -> DataFrame
         .groupBy("block")
         .applyInArrow(local_roots, f"node {node_type}, root {node_type}")
     )
+    discard(edges)
     if blocks == 1:
         return local
 
@@ -83,17 +92,17 @@ def _representatives(edges: DataFrame, block_rows: int, level: int) -> DataFrame
         .where(F.col("a") != F.col("b"))
         .distinct()
     )
-    roots = _representatives(remaining, block_rows, level + 1).toDF("merged", "root")
-    resolved = lookup_join(targets, roots, "merged", "left")
-    return staged(resolved.select("node", F.coalesce("root", "merged").alias("root")))
+    roots = _representatives(remaining, block_rows, level + 1)
+    resolved = lookup_join(targets, roots.toDF("merged", "root"), "merged", "left")
+    result = staged(resolved.select("node", F.coalesce("root", "merged").alias("root")))
+    discard(local, merges, roots)
+    return result
 
 
 def _placed(members: DataFrame, block_rows: int) -> DataFrame:
     """Add a ``block`` that keeps groups whole, and components too unless they are large enough to be ``divided``."""
-    blocks = _block_count(members, block_rows)
-    if blocks == 1:
-        return members.withColumns({"block": F.lit(0), "divided": F.lit(False)})
     anchored = staged(members.withColumn("anchor", F.min("node").over(Window.partitionBy("group"))))
+    blocks = _block_count(anchored, block_rows)
     components = connected_components(anchored.select(F.col("anchor").alias("a"), F.col("node").alias("b")), block_rows)
     labelled = staged(salted_join(anchored, components.select(F.col("node").alias("anchor"), "component"), "anchor"))
     parts = labelled.groupBy("component").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
@@ -108,9 +117,14 @@ def _placed(members: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _best_labels(labels: DataFrame) -> DataFrame:
+def _best_labels(layers: list[DataFrame]) -> DataFrame:
+    labels = reduce(DataFrame.unionByName, layers)
     return labels.groupBy("node").agg(F.min(F.struct("hops", "source")).alias("best")).select("node", "best.*")
 
 
+def _block_rows(rows: DataFrame, chosen: int | None) -> int:
+    return chosen or int(rows.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_ROWS)))
+
+
 def _block_count(rows: DataFrame, block_rows: int) -> int:
     return max(1, math.ceil(rows.count() / block_rows))

@@ -3,12 +3,11 @@
 They are sent to executors by value, so those need NumPy and PyArrow but not this package.
 """
 
-import heapq
 import sys
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,22 +35,39 @@ def local_roots(edges: pa.Table) -> pa.Table:
 
 def local_improvements(members: pa.Table) -> pa.Table:
     """Spread the labels of ``(group, node, hops, source)`` through the groups, and return those that got better."""
-    nodes_of, groups_of, known = defaultdict(list), defaultdict(list), {}
-    for group, node, hops, source in zip(*members.select(["group", "node", "hops", "source"]).to_pydict().values()):
-        nodes_of[group].append(node)
-        groups_of[node].append(group)
-        if hops is not None:
-            known[node] = (hops, source)
-
-    improved = {}
-    queue = sorted((label, node) for node, label in known.items())
-    while queue:
-        (hops, source), node = heapq.heappop(queue)
-        offer = (hops + 1, source)
-        for group in groups_of.pop(node, ()):
-            for neighbour in nodes_of.pop(group, ()):
-                if neighbour not in known or offer < known[neighbour]:
-                    known[neighbour] = improved[neighbour] = offer
-                    heapq.heappush(queue, (offer, neighbour))
-    rows = [{"node": node, "hops": hops, "source": source} for node, (hops, source) in improved.items()]
-    return pa.Table.from_pylist(rows, members.select(["node", "hops", "source"]).schema)
+    nodes, groups = (members[name].combine_chunks().dictionary_encode() for name in ("node", "group"))
+    node, group = nodes.indices.to_numpy(), groups.indices.to_numpy()
+    # One number orders labels as hops and then source do, and a hop adds the number of sources to it.
+    sources = members["source"].drop_null().unique().sort()
+    hop, unreached = max(1, len(sources)), 2**62
+    labels = pc.add(pc.multiply(members["hops"].cast(pa.int64()), hop), pc.index_in(members["source"], sources))
+    known = np.empty(len(nodes.dictionary), np.int64)
+    known[node] = labels.fill_null(unreached).to_numpy()
+
+    best, best_of_group = known.copy(), np.full(len(groups.dictionary), unreached)
+    to_groups, to_nodes = _Adjacency(node, group), _Adjacency(group, node)
+    frontier = np.flatnonzero(known < unreached)
+    while len(frontier):
+        reached = to_groups.relax(frontier, best[frontier], best_of_group)
+        frontier = to_nodes.relax(reached, best_of_group[reached] + hop, best)
+    improved = np.flatnonzero(best < known)
+    hops, source = np.divmod(best[improved], hop)
+    columns = [nodes.dictionary.take(improved), hops.astype(np.int32), sources.take(source)]
+    return pa.table(columns, ["node", "hops", "source"])
+
+
+class _Adjacency:
+    """The heads of some edges, ordered by their tails."""
+
+    def __init__(self, tails: np.ndarray, heads: np.ndarray) -> None:
+        self._heads, self._degrees = heads[tails.argsort()], np.bincount(tails)
+        self._ends = self._degrees.cumsum()
+
+    def relax(self, tails: np.ndarray, offers: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """Lower ``best`` at all heads of the ``tails`` to what those offer, and return the heads that changed."""
+        degrees = self._degrees[tails]
+        edges = np.arange(degrees.sum()) + np.repeat(self._ends[tails] - degrees.cumsum(), degrees)
+        heads, offers = self._heads[edges], np.repeat(offers, degrees)
+        changed = np.unique(heads[offers < best[heads]])
+        np.minimum.at(best, heads, offers)
+        return changed

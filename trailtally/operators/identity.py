@@ -17,7 +17,7 @@ from trailtally.functions.identity import (
     link_columns,
 )
 from trailtally.operators.events import flatten_events, identified, visitor_events
-from trailtally.operators.skew import lookup_join, salted_join
+from trailtally.operators.skew import fits_broadcast, salted_join
 from trailtally.operators.timeframe import pruned_window, trailing_window
 from trailtally.workspace import checkpointed
 
@@ -35,7 +35,13 @@ def customer_links(profiles: DataFrame) -> DataFrame:
 def join_identities(events: DataFrame, links: DataFrame) -> DataFrame:
     """One row per event and link of its visitor. Events without a link are left out."""
     flat = flatten_events(identified(events, VISITOR)).select("event_id", "event_ts", "event_type", "ecid")
-    return lookup_join(flat, checkpointed(links), "ecid").select(*flat.columns, *links.drop("ecid").columns)
+    links = checkpointed(links)
+    if fits_broadcast(links):
+        joined = flat.join(F.broadcast(links), "ecid")
+    else:
+        # Salting counts the rows before it joins them, and the four flat columns are cheaper to reread than events.
+        joined = salted_join(checkpointed(flat), links, "ecid")
+    return joined.select(*flat.columns, *links.drop("ecid").columns)
 
 
 def identity_resolution(

@@ -1,4 +1,6 @@
-"""The library of named queries that the query log amounts to."""
+"""The library of named queries that the query log amounts to, and what pushing files does to it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from trailtally.operators.audit import validate_queries
 from trailtally.operators.keyed import latest_per_key
 
 SUBMISSION_ORDER = ("submitted_at", "query_id")
+SQL_ENDING = ".sql"
 
 
 def saved_queries(queries: DataFrame) -> DataFrame:
@@ -39,3 +42,45 @@ def saved_query_registry(queries: DataFrame) -> DataFrame:
         )
         .where(F.col("name").isNotNull())
     )
+
+
+def initial_library(queries: DataFrame) -> DataFrame:
+    """The ``saved_queries`` as library entries. No file stands behind them, so ``path`` and ``action`` are null."""
+    unknown = F.lit(None).cast("string")
+    return saved_queries(queries).select("name", "sql", unknown.alias("path"), unknown.alias("action"))
+
+
+def checked_files(files: DataFrame) -> DataFrame:
+    """The ``.sql`` files with the ``name`` that their path gives them and the findings of ``validate_queries``."""
+    file_name = F.substring_index("path", "/", -1)
+    name = F.left(file_name, F.length(file_name) - len(SQL_ENDING))
+    return validate_queries(files.where(F.col("path").endswith(SQL_ENDING)).withColumn("name", name))
+
+
+def push_outcome(files: DataFrame, library: DataFrame) -> DataFrame:
+    """Per name in the ``checked_files`` or the library: its ``status`` before a push, and its ``entry`` after it.
+
+    Of a name's valid files, the last by path is pushed, even if its text is unchanged. Nothing is deleted.
+    """
+    candidate = F.struct(F.split("path", "/").alias("segments"), "query_id", "path", "sql")
+    offered = files.groupBy("name").agg(
+        F.max(F.when(F.col("passed"), candidate)).alias("file"), F.count_if(~F.col("passed")).alias("rejected")
+    )
+    stored = library.select("name", F.struct("sql", "path", "action").alias("stored"))
+    is_new, is_pushed = F.col("stored").isNull(), F.col("file").isNotNull()
+    action = F.when(is_pushed, F.when(is_new, "created").otherwise("updated")).alias("action")
+    return offered.join(stored, "name", "full").select(
+        "name",
+        F.when(is_new, "NEW").when(F.col("rejected").isNull(), "MISSING").otherwise("MATCH").alias("status"),
+        action,
+        "file.path",
+        F.coalesce("rejected", F.lit(0)).alias("rejected_files"),
+        F.when(is_pushed, F.struct("file.sql", "file.path", action)).otherwise(F.col("stored")).alias("entry"),
+    )
+
+
+def columns_in_use(queries: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the ``columns`` that some ``statement`` names. A star, other than in ``count(*)``, may mean any."""
+    code = F.regexp_replace(F.lower("statement"), r"\bcount\s*\(\s*\*\s*\)", "")
+    named = queries.agg(*(F.bool_or(code.rlike(rf"\*|\b{column.lower()}\b")) for column in columns)).first()
+    return [column for column, is_named in zip(columns, named) if is_named]

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailtally.functions.clock import HOUR, time_slot
 from trailtally.operators.events import visitor_events
+from trailtally.operators.neighbours import with_time_slice
 from trailtally.operators.skew import ROWS_PER_SLICE, HotKeys
 from trailtally.workspace import checkpointed
 
-# Slices are kept so large that repeating an hour's sign-ins in each adds at most a tenth to its rows.
+# Slices are kept so large that repeating a period's sign-ins in each adds at most a tenth to its rows.
 EVENTS_PER_REPEATED_SIGN_IN = 10
 
 
@@ -18,26 +18,28 @@ def event_identity_stitching(events: DataFrame) -> DataFrame:
     ``basis`` tells where the ``crmid`` is from: the event's ``own``, the ``previous`` sign-in at or before
     it, else the ``next`` one, or ``none``. Among sign-ins at one instant the least customer wins.
 
-    This as-of join is cut into hours. A window covers one hour of one browser and opens with a row that
-    sums up the other hours. An hour that is swollen by copies is salted, and each slice gets its sign-ins.
+    This as-of join is cut into periods: an hour of one browser, or part of an hour with a burst. A window covers
+    one period and opens with a row that sums up the others. A period that is still swollen, by events at the same
+    few instants, is salted, and each slice gets the winning sign-in of each instant.
     """
-    flat = visitor_events(events).select(
-        "event_id", "event_ts", "ecid", "crmid", time_slot("event_ts", HOUR).alias("hour")
-    )
-    browser_hour = ["ecid", "hour"]
+    narrow = checkpointed(visitor_events(events).select("event_id", "event_ts", "ecid", "crmid"))
+    flat = with_time_slice(narrow, "ecid", "event_ts", ROWS_PER_SLICE).withColumnRenamed("_slice", "period")
+    browser_period = ["ecid", "period"]
     sign_in_time = F.when(F.col("crmid").isNotNull(), F.col("event_ts")).alias("event_ts")
-    moments = checkpointed(flat.groupBy(*browser_hour, sign_in_time, "crmid").agg(F.count("*").alias("events")))
+    moments = checkpointed(
+        flat.groupBy(*browser_period, sign_in_time).agg(F.min("crmid").alias("crmid"), F.count("*").alias("events"))
+    )
     events_per_slice = ROWS_PER_SLICE + EVENTS_PER_REPEATED_SIGN_IN * F.count("crmid")
-    swollen = HotKeys(moments, browser_hour, F.sum("events") / events_per_slice)
+    swollen = HotKeys(moments, browser_period, F.sum("events") / events_per_slice)
     sign_ins = swollen.repeat(moments.dropna(subset="crmid").drop("events"), hot_only=True)
     timeline = (
         swollen.spread(flat)
         .withColumn("is_event", F.lit(True))
-        .unionByName(swollen.repeat(_hour_openings(moments)), allowMissingColumns=True)
+        .unionByName(swollen.repeat(_period_openings(moments)), allowMissingColumns=True)
         .unionByName(sign_ins, allowMissingColumns=True)
     )
     # Within an instant, sign-ins come before logged-out events and the least customer is the last of them.
-    in_order = Window.partitionBy(*browser_hour, "_salt").orderBy("event_ts", F.desc_nulls_last("crmid"))
+    in_order = Window.partitionBy(*browser_period, "_salt").orderBy("event_ts", F.desc_nulls_last("crmid"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     candidates = {
         "own": F.col("crmid"),
@@ -58,24 +60,24 @@ def event_identity_stitching(events: DataFrame) -> DataFrame:
     )
 
 
-def _hour_openings(moments: DataFrame) -> DataFrame:
-    """For each hour of a browser that ever signs in, the ``crmid`` when it began and the browser's first one."""
-    browser = Window.partitionBy("ecid").orderBy("hour")
-    earlier_hours = browser.rowsBetween(Window.unboundedPreceding, -1)
-    all_hours = browser.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _period_openings(moments: DataFrame) -> DataFrame:
+    """For each period of a browser that ever signs in, the ``crmid`` when it began and the browser's first one."""
+    browser = Window.partitionBy("ecid").orderBy("period")
+    earlier_periods = browser.rowsBetween(Window.unboundedPreceding, -1)
+    all_periods = browser.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def least_by(order: Column) -> Column:
         return F.min(F.when(F.col("crmid").isNotNull(), F.struct(order, "crmid")))["crmid"]
 
     time = F.unix_micros("event_ts")
     return (
-        moments.groupBy("ecid", "hour")
+        moments.groupBy("ecid", "period")
         .agg(least_by(-time).alias("latest"), least_by(time).alias("earliest"))
         .select(
             "ecid",
-            "hour",
-            F.last("latest", ignorenulls=True).over(earlier_hours).alias("crmid"),
-            F.first("earliest", ignorenulls=True).over(all_hours).alias("first_crmid"),
+            "period",
+            F.last("latest", ignorenulls=True).over(earlier_periods).alias("crmid"),
+            F.first("earliest", ignorenulls=True).over(all_periods).alias("first_crmid"),
         )
         .where(F.col("first_crmid").isNotNull())
     )

@@ -11,7 +11,7 @@ from trailtally.incremental.backfill import backfill_daily_active_users
 from trailtally.operators import engagement, sessions, sketches
 from trailtally.plans.defaults import AS_OF, LAST_FULL_DAY, YEAR_END, YEAR_START
 from trailtally.plans.locations import job_folder, load_events
-from trailtally.sources.store import publish
+from trailtally.sources.exports import publish
 
 
 def daily_active_users(

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailtally.functions.clock import Instant, instant
 from trailtally.operators import audit
+from trailtally.plans.defaults import AS_OF
 from trailtally.plans.locations import job_folder, load_query_log
-from trailtally.sources.store import StoredTable
+from trailtally.sources.exports import publish
 
 
 def audit_forbidden_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +30,18 @@ def audit_code_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_code_only(load_query_log(spark, data_dir))
 
 
-def audit_unpruned_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged queries in which some read of the event table is not really restricted by year."""
-    return audit.audit_unpruned_scans(load_query_log(spark, data_dir))
+def audit_unpruned_scans(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Instant | None = AS_OF,
+    first_year: int = 2000,
+    sql_dir: str | None = None,
+) -> DataFrame:
+    """The logged queries in which some read of the event table is not really restricted by year.
+
+    A condition restricts if it excludes a year from ``first_year`` up to that of the clock.
+    """
+    return audit.audit_unpruned_scans(load_query_log(spark, data_dir, sql_dir), first_year, instant(as_of).year)
 
 
 def validate_queries(
@@ -42,8 +53,7 @@ def validate_queries(
     """
     checked = audit.validate_queries(load_query_log(spark, data_dir, sql_dir))
     routed = checked.withColumn("verdict", F.when(F.col("passed"), "accepted").otherwise("rejected"))
-    folder = job_folder(spark, output_dir, "validate_queries")
-    stored = StoredTable(spark, folder, schema=routed.schema, partition_by="verdict").replace(routed)
+    stored = publish(routed, job_folder(spark, output_dir, "validate_queries"), partition_by="verdict")
     key = "query_id" if sql_dir is None else "path"
     return stored.select(key, "forbidden", "missing_headers", "partition_warning", "passed")
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailtally.functions.clock import Instant, instant
 from trailtally.incremental.profiles import Persons, extract_name
-from trailtally.operators import customers, identity, persons, stitching
+from trailtally.operators import customers, identity, link_history, persons, stitching
 from trailtally.plans.defaults import AS_OF
 from trailtally.plans.locations import job_folder, load_events, load_incoming_profiles, load_profiles
-from trailtally.sources.store import publish
+from trailtally.sources.exports import publish
 
 
 def identity_resolution(
@@ -49,6 +49,12 @@ def event_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     return stitching.event_identity_stitching(load_events(spark, data_dir))
 
 
+def customers_at_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event with the customers that its browser was linked to at that instant, by the profiles' history."""
+    periods = link_history.link_periods(load_profiles(spark, data_dir), load_incoming_profiles(spark, data_dir))
+    return link_history.customers_at_event_time(load_events(spark, data_dir), periods)
+
+
 def daily_active_customers(
     spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF, days: int = 30
 ) -> DataFrame:

@@ -9,9 +9,9 @@ from trailtally.operators import events, quality
 from trailtally.plans.defaults import AS_OF
 from trailtally.plans.locations import job_folder, load_events, load_feed, table_path
 from trailtally.schemas import EVENT_SCHEMA, EVENT_TABLE, check_schema
+from trailtally.sources.exports import publish, publish_events, register_view
 from trailtally.sources.feed import LOADED
 from trailtally.sources.readers import read_events, read_table
-from trailtally.sources.store import event_table, publish
 
 
 def event_preview(spark: SparkSession, data_dir: str, as_of: Instant | None = AS_OF, n: int = 10) -> DataFrame:
@@ -27,10 +27,10 @@ def event_table_by_year(
     With ``table_name`` the table is also registered in the catalog and read back from there.
     """
     check_schema(read_table(spark, table_path(data_dir, EVENT_TABLE)).schema, EVENT_SCHEMA)
-    table = event_table(spark, job_folder(spark, output_dir, "event_table_by_year"))
-    stored = table.replace(load_events(spark, data_dir))
+    folder = job_folder(spark, output_dir, "event_table_by_year")
+    stored = publish_events(load_events(spark, data_dir), folder)
     if table_name is not None:
-        table.register(table_name)
+        register_view(spark, table_name, folder)
         stored = read_events(spark, table_name)
     return quality.partition_summary(stored)
 
@@ -71,8 +71,7 @@ def event_redelivery_cleanup(spark: SparkSession, data_dir: str, output_dir: str
     folder = job_folder(spark, output_dir, "event_redelivery_cleanup")
     delivered = load_events(spark, data_dir)
     publish(delivered.where(F.col("_id").isNull()).hint("rebalance"), f"{folder}/without_id")
-    firsts = quality.first_deliveries(delivered)
-    kept = event_table(spark, f"{folder}/events", firsts.schema).replace(firsts)
+    kept = publish_events(quality.first_deliveries(delivered), f"{folder}/events")
     flat = events.flatten_events(kept, "ingested_at", "copies")
     return flat.select("event_id", "ingested_at", "event_ts", "page", "copies")
 
@@ -92,5 +91,5 @@ def visitor_sample(
 ) -> DataFrame:
     """Store a repeatable fraction of the visitors with their complete histories, for trying out queries cheaply."""
     sample = events.sample_visitors(load_events(spark, data_dir), fraction, seed)
-    stored = event_table(spark, job_folder(spark, output_dir, "visitor_sample")).replace(sample)
+    stored = publish_events(sample, job_folder(spark, output_dir, "visitor_sample"))
     return events.flatten_events(stored).groupBy("ecid").agg(F.count("*").alias("events"))

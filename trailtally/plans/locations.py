@@ -1,11 +1,32 @@
 """Where jobs find their inputs and put their outputs. An input is ``<data_dir>/<table>.parquet``, a file or folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trailtally.schemas import EVENT_TABLE, FEED_TABLE, INCOMING_PROFILE_TABLE, PROFILE_TABLE, QUERY_LOG_TABLE
-from trailtally.sources.readers import read_events, read_feed, read_profiles, read_query_files, read_query_log
+from trailtally.schemas import (
+    EVENT_TABLE,
+    FEED_TABLE,
+    INCOMING_PROFILE_TABLE,
+    PROFILE_TABLE,
+    QUERY_FILE_TABLE,
+    QUERY_LOG_TABLE,
+    SIGHTING_TABLE,
+    TABLE_SCHEMAS,
+)
+from trailtally.sources import folders
+from trailtally.sources.readers import (
+    read_events,
+    read_feed,
+    read_profiles,
+    read_query_files,
+    read_query_log,
+    read_table,
+)
 from trailtally.workspace import new_folder
 
+_LOG = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, table: str) -> str:
     """The path of an input table."""
@@ -39,6 +60,23 @@ def load_query_log(spark: SparkSession, data_dir: str, sql_dir: str | None = Non
     return read_query_log(spark, table_path(data_dir, QUERY_LOG_TABLE))
 
 
+def load_query_files(spark: SparkSession, data_dir: str, sql_dir: str | None = None) -> DataFrame:
+    """The ``path`` and ``sql`` of the teams' working files, from their table or from the tree under ``sql_dir``."""
+    if sql_dir is not None:
+        return read_query_files(spark, sql_dir)
+    return read_table(spark, table_path(data_dir, QUERY_FILE_TABLE), TABLE_SCHEMAS[QUERY_FILE_TABLE])
+
+
+def load_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The networks from which browsers came. A site that keeps no such record has no rows."""
+    path, schema = table_path(data_dir, SIGHTING_TABLE), TABLE_SCHEMAS[SIGHTING_TABLE]
+    return read_table(spark, path, schema) if folders.exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """The folder for the tables of one job."""
-    return new_folder(spark, job) if output_dir is None else f"{output_dir}/{job}"
+    """The folder for the tables of one job. Without an ``output_dir`` it is a new one, whose path is logged."""
+    if output_dir is not None:
+        return f"{output_dir}/{job}"
+    folder = new_folder(spark, job)
+    _LOG.warning("No output folder was given, so %s stores its tables in %s", job, folder)
+    return folder

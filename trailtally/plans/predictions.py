@@ -10,7 +10,7 @@ from trailtally.models import churn, forecast, matching, propensity, segments
 from trailtally.models.classifier import load_model, save_model
 from trailtally.operators.identity import customer_links
 from trailtally.plans.defaults import AS_OF
-from trailtally.plans.locations import job_folder, load_events, load_profiles
+from trailtally.plans.locations import job_folder, load_events, load_profiles, load_sightings
 
 
 def churn_prediction(
@@ -55,7 +55,13 @@ def active_users_forecast(
     return forecast.active_users_forecast(load_events(spark, data_dir), first_day, days)
 
 
-def probabilistic_identity_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most likely customer of each unlinked browser, by the places, hours and interests of linked ones."""
-    links = customer_links(load_profiles(spark, data_dir))
-    return matching.probabilistic_identity_match(load_events(spark, data_dir), links)
+def probabilistic_identity_match(
+    spark: SparkSession,
+    data_dir: str,
+    known_share: float = matching.KNOWN_SHARE,
+    min_probability: float = matching.MIN_PROBABILITY,
+) -> DataFrame:
+    """Which unlinked browsers belong to known customers, by the places, hours and interests of linked ones."""
+    events, links = load_events(spark, data_dir), customer_links(load_profiles(spark, data_dir))
+    sightings = load_sightings(spark, data_dir)
+    return matching.probabilistic_identity_match(events, links, sightings, known_share, min_probability)

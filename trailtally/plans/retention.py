@@ -11,7 +11,7 @@ from trailtally.incremental.arrivals import ArrivalLog
 from trailtally.operators import retention, scoring, sketches
 from trailtally.plans.defaults import AS_OF, YEAR_END, YEAR_START
 from trailtally.plans.locations import job_folder, load_events
-from trailtally.sources.store import publish
+from trailtally.sources.exports import publish
 
 
 def churn_analysis(

@@ -22,7 +22,7 @@ from trailtally.plans.defaults import AS_OF
 from trailtally.plans.locations import job_folder, load_profiles, table_path
 from trailtally.schemas import EVENT_TABLE, FEED_TABLE, INCOMING_PROFILE_TABLE, TABLE_SCHEMAS
 from trailtally.streaming.live import LiveVisitors, start_live_view
-from trailtally.streaming.runner import await_all, keep_current, read_stream
+from trailtally.streaming.runner import await_all, await_with_clock, keep_current, read_stream
 from trailtally.workspace import checkpointed
 
 
@@ -88,7 +88,10 @@ def stream_churn_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a visitor has been silent for 60 days, and withdraw it if late events fill the gap."""
     folder = job_folder(spark, output_dir, "stream_churn_alerts")
-    return _run(ChurnAlerts(spark, folder, as_of), _stream(spark, data_dir, EVENT_TABLE, pace), folder, pace)
+    alerts = ChurnAlerts(spark, folder, as_of)
+    query = keep_current(alerts, _stream(spark, data_dir, EVENT_TABLE, pace), f"{folder}/checkpoint", pace.every)
+    await_with_clock(spark, query, pace.every, alerts.advance)
+    return alerts.read()
 
 
 def stream_identity_resolution(

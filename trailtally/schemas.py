@@ -22,6 +22,8 @@ FEED_TABLE = "event_feed"
 PROFILE_TABLE = "profile_snapshot_export"
 INCOMING_PROFILE_TABLE = "profile_incoming"
 QUERY_LOG_TABLE = "query_log"
+QUERY_FILE_TABLE = "query_files"
+SIGHTING_TABLE = "network_sightings"
 YEAR_COLUMN = "_acp_year"
 EXTENSION = "_myorg"
 
@@ -64,6 +66,8 @@ EVENT_SCHEMA = event_schema()
 FEED_SCHEMA = _struct(line_id=LongType(), received_at=TimestampType(), payload=_TEXT)
 PROFILE_SCHEMA = _struct(profile_id=LongType(), updated_at=TimestampType(), identityMap=IDENTITY_MAP)
 QUERY_LOG_SCHEMA = _struct(query_id=LongType(), sql=_TEXT, submitted_at=TimestampType())
+QUERY_FILE_SCHEMA = _struct(query_id=LongType(), path=_TEXT, sql=_TEXT)
+SIGHTING_SCHEMA = _struct(sighting_id=LongType(), ecid=_TEXT, network=_TEXT, seen_at=TimestampType())
 
 TABLE_SCHEMAS = {
     EVENT_TABLE: EVENT_SCHEMA,
@@ -71,6 +75,8 @@ TABLE_SCHEMAS = {
     PROFILE_TABLE: PROFILE_SCHEMA,
     INCOMING_PROFILE_TABLE: PROFILE_SCHEMA,
     QUERY_LOG_TABLE: QUERY_LOG_SCHEMA,
+    QUERY_FILE_TABLE: QUERY_FILE_SCHEMA,
+    SIGHTING_TABLE: SIGHTING_SCHEMA,
 }
 
 

@@ -1,4 +1,4 @@
-"""Read-only questions about folders, on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
 
 import re
 
@@ -10,6 +10,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def as_metadata_path(input_file: str) -> str:
+    """A name from ``DataFrame.inputFiles`` as ``_metadata.file_path`` spells it, which omits an empty host."""
+    return re.sub(r"^([\w+.-]+):///", r"\1:/", input_file)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file or a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
     file_system, location = _resolve(spark, path)
@@ -30,6 +41,19 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a folder to a name that is not in use."""
+    file_system, destination = _resolve(spark, new_path)
+    if file_system.exists(destination) or not file_system.rename(_resolve(spark, path)[1], destination):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailtally.schemas import EXTENSION, FEED_SCHEMA, PROFILE_SCHEMA, QUERY_LOG_SCHEMA, check_schema, event_schema
+from trailtally.sources.exports import published_folder
 from trailtally.sources.store import is_stored_table, open_table
 
 
@@ -13,7 +14,7 @@ def read_table(
 ) -> DataFrame:
     """Read a catalog table, plain files or the current rows of a ``StoredTable``."""
     if "/" in source and not is_stored_table(spark, source):
-        return spark.read.load(source, file_format, schema)
+        return spark.read.load(published_folder(spark, source), file_format, schema)
     rows = open_table(spark, source).read() if "/" in source else spark.table(source)
     if schema is None:
         return rows
@@ -53,5 +54,5 @@ def read_query_files(spark: SparkSession, folder: str) -> DataFrame:
         F.xxhash64("_metadata.file_path").alias("query_id"),
         F.col("value").alias("sql"),
         F.col("_metadata.file_modification_time").alias("submitted_at"),
-        F.col("_metadata.file_path").alias("path"),
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
     )

@@ -1,14 +1,16 @@
 """Running stored SQL texts as read-only queries."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailtally.functions.clock import Instant, instant
 from trailtally.functions.sql_text import STRING_LITERAL
-from trailtally.schemas import TABLE_SCHEMAS
+from trailtally.schemas import EVENT_TABLE, TABLE_SCHEMAS, YEAR_COLUMN
 from trailtally.sources.readers import read_table
+from trailtally.workspace import discard, staged
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,9 +18,14 @@ _SETTINGS = {
     "spark.sql.ansi.enabled": "false",
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-# The ways in which a SELECT can call arbitrary Java methods or shell commands.
-_RUNS_CODE = re.compile(r"(?is)\b(java_method|(try_)?reflect|identifier)\b|\b(transform|map|reduce)\b.*using\b")
+# The ways in which a SELECT can call arbitrary Java methods or shell commands, once its strings are emptied.
+_RUNS_CODE = re.compile(r"(?i)\b(?:java_method|(?:try_)?reflect|identifier)\s*\(|using\s*r?''")
+_QUOTED = re.compile(rf"{STRING_LITERAL}|`(?P<name>[^`]*+)`")
+# Raw strings and comments can make Spark see quotes elsewhere. With those about, the bare words are refused too.
+_MAY_HIDE_CODE = re.compile(r"""\\['"]|--|/\*""")
+_NAMES_CODE = re.compile(r"(?is)\b(java_method|(try_)?reflect|identifier)\b|\b(transform|map|reduce)\b.*using\b")
 _READS_CLOCK = re.compile(rf"(?i){STRING_LITERAL}|`[^`]*`|(?<![\w.])current_(date|timestamp)\b(?:\s*\(\s*\))?")
 
 
@@ -35,12 +42,27 @@ class ReadOnlySql:
         self._session = spark.newSession()
         for setting, value in _SETTINGS.items():
             self._session.conf.set(setting, value)
-        for table, source in sources.items():
-            read_table(self._session, source, TABLE_SCHEMAS[table]).createTempView(table)
+        self._tables = {name: read_table(self._session, sources[name], TABLE_SCHEMAS[name]) for name in sources}
+        for name, table in self._tables.items():
+            table.createTempView(name)
+
+    @contextmanager
+    def staged_events(self, columns: Sequence[str]) -> Iterator[None]:
+        """Meanwhile, let queries read a copy of these event columns in which they skip other years and times."""
+        events = self._tables[EVENT_TABLE]
+        kept = [name for name in events.columns if name in (*columns, YEAR_COLUMN, "timestamp")]
+        copy = staged(events.select(*kept).sortWithinPartitions(YEAR_COLUMN, "timestamp"), YEAR_COLUMN)
+        copy.select(*kept).createOrReplaceTempView(EVENT_TABLE)
+        try:
+            yield
+        finally:
+            events.createOrReplaceTempView(EVENT_TABLE)
+            discard(copy)
 
     def query(self, text: str) -> DataFrame:
         """Plan one statement, given without comments or a closing semicolon."""
-        if _RUNS_CODE.search(text):
+        code = _QUOTED.sub(lambda found: "''" if found["name"] is None else f" {found['name']} ", text)
+        if _RUNS_CODE.search(code) or _MAY_HIDE_CODE.search(text) and _NAMES_CODE.search(text):
             raise ValueError("A stored query may not call Java methods or scripts")
         text = _READS_CLOCK.sub(lambda found: self._clock[found[1].lower()] if found[1] else found[0], text)
         # Spark runs a command as soon as it is planned, but inside a FROM clause only a query parses.

@@ -1,4 +1,4 @@
-"""Parquet outputs that a stopped or repeated job cannot damage.
+"""Parquet tables that grow by batches, and that a stopped or repeated job cannot damage.
 
 Every write goes to a new numbered subfolder and counts once Spark has marked it with ``_SUCCESS``.
 Readers take the newest full write and the additions after it::
@@ -22,6 +22,8 @@ from trailtally.schemas import EVENT_SCHEMA, YEAR_COLUMN
 from trailtally.sources import folders
 
 COMPACTION_SHARE = 0.2
+COMPACTION_FOLDERS = 200
+EVENT_ORDER = ("timestamp", "_id")
 
 _COMMIT = "_commit"
 _REMOVED = "_removed"
@@ -58,7 +60,7 @@ class StoredTable:
         self._schema = schema
         self._written_schema = None
         self._partition_by = partition_by
-        self._order = [partition_by, *sort_by] if partition_by and sort_by else list(sort_by)
+        self._sort_by = sort_by
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -107,23 +109,19 @@ class StoredTable:
         if not self.has_batch(batch):
             self._write(rows, _ADDITION, batch)
 
-    def register(self, name: str) -> None:
-        """Point the catalog view of that name at the rows as they are now."""
-        self.compact()
-        (folder,) = self.current_folders()
-        view = ".".join(map(_quoted, name.split(".")))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folders.escape_glob(folder))}")
-
     def is_worth_compacting(self) -> bool:
-        """Whether the additions have reached a fixed share of the table, so that rewrites stay proportionate."""
-        sizes = [folders.size_in_bytes(self.spark, folder) for folder in self.current_folders()]
+        """Whether the additions have reached a fixed share of the table, or are so many that they slow every read."""
+        current = self.current_folders()
+        if len(current) > COMPACTION_FOLDERS:
+            return True
+        sizes = [folders.size_in_bytes(self.spark, folder) for folder in current]
         return len(sizes) > 1 and sum(sizes[1:]) >= COMPACTION_SHARE * sum(sizes)
 
     def compact(self) -> None:
         """Fold the additions into one full write of well-sized files."""
         if len(self.current_folders()) > 1:
-            rows = self.read()
-            self.replace(rows.repartitionByRange(*self._order) if self._order else rows.hint("rebalance"))
+            rows, order = self.read(), _file_order(self._partition_by, self._sort_by)
+            self.replace(rows.repartitionByRange(*order) if order else rows.hint("rebalance"))
 
     def _started(self) -> list[_Write]:
         return self._writes(f"{_COMMIT}=*")
@@ -140,14 +138,7 @@ class StoredTable:
             raise ValueError(f"A batch name may hold only letters, digits, '.', '_' and '-': {batch!r}")
         number = max((write.number for write in self._started()), default=0) + 1
         folder = f"{self.path}/{_COMMIT}={number:08d}-{kind}" + (f"-{batch}" if batch else "")
-        if self._order:
-            rows = rows.sortWithinPartitions(*self._order)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=self._partition_by)
-        if self._partition_by and not folders.find(self.spark, folder, "*=*"):
-            # Without rows a partitioned write leaves no file from which a reader could learn the columns.
-            null_partition = f"{folder}/{self._partition_by}=__HIVE_DEFAULT_PARTITION__"
-            rows.limit(0).drop(self._partition_by).write.parquet(null_partition)
+        write_parquet(rows, folder, self._partition_by, self._sort_by)
         self._written_schema = rows.schema
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
@@ -155,7 +146,7 @@ class StoredTable:
             raise FileNotFoundError(f"No finished write under {self.path}")
         schema = self._schema or self._written_schema
         rows = self.spark.read.load(list(map(folders.escape_glob, paths)), "parquet", schema, basePath=self.path)
-        return rows if schema is None else rows.select(*map(_quoted, schema.names), _COMMIT)
+        return rows if schema is None else rows.select(*map(quoted, schema.names), _COMMIT)
 
 
 class KeyedTable(StoredTable):
@@ -220,13 +211,24 @@ def open_table(spark: SparkSession, path: str) -> StoredTable:
 
 def event_table(spark: SparkSession, path: str, schema: StructType | None = EVENT_SCHEMA) -> StoredTable:
     """Nested events, partitioned by year and sorted by time so that short windows skip most of a year."""
-    return StoredTable(spark, path, schema=schema, partition_by=YEAR_COLUMN, sort_by=["timestamp", "_id"])
+    return StoredTable(spark, path, schema=schema, partition_by=YEAR_COLUMN, sort_by=EVENT_ORDER)
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the table at ``path``, and return them as stored."""
-    return StoredTable(rows.sparkSession, path).replace(rows)
+def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> None:
+    """Write a new folder, which gets a ``_SUCCESS`` mark when it is complete."""
+    if order := _file_order(partition_by, sort_by):
+        rows = rows.sortWithinPartitions(*order)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, partitionBy=partition_by)
+    if partition_by and not folders.find(rows.sparkSession, folder, "*=*"):
+        # Without rows a partitioned write leaves no file from which a reader could learn the columns.
+        rows.limit(0).drop(partition_by).write.parquet(f"{folder}/{partition_by}=__HIVE_DEFAULT_PARTITION__")
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A name as an identifier that may hold any character."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def _file_order(partition_by: str | None, sort_by: Sequence[str]) -> list[str]:
+    return [partition_by, *sort_by] if partition_by and sort_by else list(sort_by)

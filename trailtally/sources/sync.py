@@ -4,25 +4,26 @@ The result is one write that becomes visible only when it is complete. A stopped
 the stored table whole, and the destination may be the very table that the target was read from.
 """
 
-import warnings
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from trailtally.operators.keyed import keyed_pull, keyed_upsert
-from trailtally.sources.store import publish
+from trailtally.sources.exports import publish
 
-
-class EmptySourceWarning(UserWarning):
-    """There was nothing to push, which usually means that an upstream export failed."""
+_LOG = logging.getLogger(__name__)
 
 
 def push(
     source: DataFrame, target: DataFrame, keys: Sequence[str], destination: str, order_by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Store the target as the source leaves it, with the ``action`` taken per key in place of any earlier one."""
+    """Store the target as the source leaves it, with the ``action`` taken per key in place of any earlier one.
+
+    An empty source usually means that an upstream export failed, so it is logged as an error.
+    """
     if source.isEmpty():
-        warnings.warn(f"The source is empty, so no key changes in {destination}", EmptySourceWarning, stacklevel=2)
+        _LOG.error("The source is empty, so no key changes in %s", destination)
     return publish(keyed_upsert(source, target.drop("action"), keys, order_by), destination)
 
 

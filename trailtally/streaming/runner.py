@@ -1,9 +1,13 @@
 """Starting streams that keep stored results current."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from trailtally.functions.clock import timestamp_at
 from trailtally.incremental import IncrementalResult
 from trailtally.sources import folders
 from trailtally.sources.store import StoredTable, is_stored_table
@@ -52,6 +56,19 @@ def keep_current(
     return writer.trigger(**trigger).foreachBatch(apply_batch).start()
 
 
+def await_with_clock(spark: SparkSession, query: StreamingQuery, every: str | None, tick: Callable[[], None]) -> None:
+    """Wait for a query, and ``tick`` at each interval and at its end. Spark runs no batch while no file arrives."""
+    try:
+        if every is not None:
+            (micros,) = spark.range(1).select(F.unix_micros(timestamp_at(0) + F.lit(every).cast("interval"))).first()
+            while not query.awaitTermination(max(1, micros // 10**6)):
+                tick()
+        query.awaitTermination()
+    finally:
+        query.stop()
+    tick()
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others."""
     running = queries

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from pathlib import PurePosixPath
 from urllib.parse import urlsplit
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STAGE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -39,7 +42,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, to cut the lineage of a loop.
 
     A checkpoint hands on the optimizer's size estimate, which multiplies with every join of every
@@ -47,8 +50,19 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    stage = spark.read.schema(rows.schema).parquet(path)
+    _STAGE_FOLDERS[stage] = path
+    return stage
+
+
+def discard(*stages: DataFrame) -> None:
+    """Free the folders that ``staged`` made for these results, once nothing will read them. Others are left alone."""
+    for stage in stages:
+        if path := _STAGE_FOLDERS.pop(stage, None):
+            spark = stage.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _lies_in(folder: str, parent: str) -> bool:
