@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailtally.operators.skew import lookup_join
-from trailtally.workspace import staged
+from trailtally.workspace import discard, staged
 
 RARITY_CELLS = 2**20
 FIRST_WAVE_PARTNERS = 4
@@ -51,21 +51,19 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    lines = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    summaries = _mark_copies(staged(_summarise(lines, _rarity_levels(docs), ratio)))
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    lines = texts.select("doc_id", F.posexplode(F.split(_folded(F.col("text")), "\n")).alias("line_no", "line"))
+    summaries = _mark_copies(staged(_summarise(lines, _rarity_levels(texts), ratio)))
     copies = summaries.where("is_copy").select(*_PLACE)
     postings = _postings_with_partners(summaries.where(~F.col("is_copy")), ratio)
-    return copies.unionByName(_verified_matches(postings, lines, ratio))
+    return copies.unionByName(_verified_matches(postings, texts, ratio))
 
 
-def _split(text: Column) -> Column:
-    """The tokens of a text, and an empty string wherever white space is doubled or at an end."""
-    # Splitting at a single character avoids the regular-expression engine.
-    for space in "\t\n\x0b\x0c\r":
+def _folded(text: Column) -> Column:
+    """The text in lower case, with spaces for all white space but line feeds. Splitting at one character is fast."""
+    for space in "\t\x0b\x0c\r":
         text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.split(F.lower(text), " ")
+    return F.lower(text)
 
 
 def _token_code(token: Column) -> Column:
@@ -73,13 +71,13 @@ def _token_code(token: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(token), 8)
 
 
-def _rarity_levels(docs: DataFrame) -> bytes:
+def _rarity_levels(texts: DataFrame) -> bytes:
     """The logarithm of the token count in each of ``RARITY_CELLS`` hash cells, counted over all documents.
 
     Any order that all lines share keeps the join exact; rarity makes it cheap. Counting by cell gives the table
     a fixed size, so lines are ordered where they are read and their tokens are never shuffled.
     """
-    tokens = docs.select(F.explode(_split(F.col("text"))).alias("token"))
+    tokens = texts.select(F.explode(F.split(_folded(F.replace("text", F.lit("\n"), F.lit(" "))), " ")).alias("token"))
     counts = tokens.groupBy(_token_code(F.col("token")).bitwiseAND(RARITY_CELLS - 1).alias("cell")).count()
     level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
     packed = counts.groupBy(F.floor(F.col("cell") / _CELLS_PER_ROW)).agg(F.collect_list(F.col("cell") * 128 + level))
@@ -103,7 +101,7 @@ def _summarise(lines: DataFrame, levels: bytes, ratio: Fraction) -> DataFrame:
     def parity(bit: str) -> Column:
         return F.expr(f"aggregate(ranked, 0L, (bits, code) -> bits ^ shiftleft({bit}, int(code % 63)))")
 
-    codes = F.array_except(F.transform(_split(F.col("line")), _token_code), F.array(_token_code(F.lit(""))))
+    codes = F.array_except(F.transform(F.split("line", " "), _token_code), F.array(_token_code(F.lit(""))))
     # Exploding a single value keeps the optimizer from repeating the work in every expression that uses it.
     ranked = lines.select(*_PLACE, F.explode(F.array(F.sort_array(F.transform(codes, with_rarity)))).alias("ranked"))
     size = F.size("ranked").cast("long")
@@ -119,15 +117,14 @@ def _summarise(lines: DataFrame, levels: bytes, ratio: Fraction) -> DataFrame:
 
 
 def _mark_copies(summaries: DataFrame) -> DataFrame:
-    """Add ``is_copy``: whether an earlier line has the same set. Only that line needs to enter the join."""
-    line = F.struct(F.struct(*_PLACE).alias("place"), F.struct(*_SUMMARY).alias("summary"))
+    """Add ``is_copy``: whether an earlier document has a line with the same set. Copies need not enter the join."""
     firsts = (
-        summaries.groupBy("fingerprint")
-        .agg(F.min(line).alias("first"), F.count("*").alias("lines"))
-        .where(F.col("lines") > 1)
-        .select("fingerprint", "first.*")
+        summaries.groupBy("fingerprint", *_SUMMARY)
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where(F.col("first") < F.col("last"))
+        .select("fingerprint", "first", F.struct(*_SUMMARY).alias("summary"))
     )
-    is_copy = (F.col("place") < F.struct(*_PLACE)) & (F.col("summary") == F.struct(*_SUMMARY))
+    is_copy = (F.col("first") < F.col("doc_id")) & (F.col("summary") == F.struct(*_SUMMARY))
     marked = lookup_join(summaries, staged(firsts), "fingerprint", "left")
     return marked.select(*summaries.columns, F.coalesce(is_copy, F.lit(False)).alias("is_copy"))
 
@@ -146,7 +143,7 @@ def _may_match(ratio: Fraction) -> Column:
     by_position = enough(2 * F.least(a - F.col("a.position"), b - F.col("b.position")))
     # Each differing bit proves a token that only one of the lines has (Sandes, Teodoro and Melo, 2020).
     by_bitmap = enough(a + b - differing("low_bits") - differing("high_bits"))
-    return (F.col("a.token") == F.col("b.token")) & by_length & by_position & by_bitmap
+    return (F.col("a.token") == F.col("b.token")) & by_bitmap & by_length & by_position
 
 
 def _postings_with_partners(summaries: DataFrame, ratio: Fraction) -> DataFrame:
@@ -167,30 +164,38 @@ def _in_waves(postings: DataFrame) -> DataFrame:
     return crowded.select(*postings.columns, wave.alias("wave"))
 
 
-def _verified_matches(postings: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
+def _spelled_out(postings: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``line`` at every ``place`` that has a posting. Only the texts that have such a line are split."""
+    wanted = staged(postings.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("wanted")))
+    split = lookup_join(texts, wanted, "doc_id").withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+    numbered = split.withColumn("line_no", F.explode("wanted"))
+    return numbered.select(F.struct(*_PLACE).alias("place"), _folded(F.get("lines", F.col("line_no"))).alias("line"))
+
+
+def _verified_matches(postings: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFrame:
     """The lines that have a similar earlier line.
 
     One match settles a line, so partners are offered in waves and only lines without a match go on to the next.
     A large group of similar lines then costs a few comparisons per line, and no line stays before it has met
     all of its candidates.
     """
-    placed = lines.select(F.struct(*_PLACE).alias("place"), "line")
-    texts = staged(lookup_join(placed, staged(postings.select("place").distinct()), "place", "left_semi").distinct())
-    partners = _in_waves(postings)
-    own, other = (F.array_except(_split(F.col(side)), F.array(F.lit(""))) for side in ("line", "other_line"))
-    shared, either = (F.size(combine(own, other)).cast("long") for combine in (F.array_intersect, F.array_union))
+    lines, partners = staged(_spelled_out(postings, texts).distinct()), _in_waves(postings)
+    shared = F.size(F.array_intersect(F.array_remove(F.split("line", " "), ""), F.split("other_line", " ")))
+    is_similar = shared.cast("long") * (ratio.numerator + ratio.denominator) >= F.col("sizes") * ratio.numerator
 
-    matched = postings.select("place").limit(0)
+    matched, unsettled = postings.select("place").limit(0), postings
     (last_wave,) = partners.agg(F.coalesce(F.max("wave"), F.lit(-1))).first()
     for wave in range(last_wave + 1):
-        unsettled = postings.join(matched, "place", "left_anti").alias("a")
+        if wave:
+            unsettled = staged(lookup_join(unsettled, matched, "place", "left_anti"))
         offered = partners.where(F.col("wave") == wave).alias("b")
         candidates = (
-            unsettled.join(offered, _may_match(ratio) & (F.col("b.place") < F.col("a.place")))
-            .select("a.place", F.col("b.place").alias("other"))
+            unsettled.alias("a")
+            .join(offered, _may_match(ratio) & (F.col("b.place") < F.col("a.place")))
+            .select("a.place", F.col("b.place").alias("other"), (F.col("a.size") + F.col("b.size")).alias("sizes"))
             .distinct()
         )
-        compared = candidates.join(texts, "place").join(texts.toDF("other", "other_line"), "other")
-        similar = compared.where(shared * ratio.denominator >= either * ratio.numerator)
-        matched = matched.unionByName(staged(similar.select("place").distinct()))
+        compared = candidates.join(lines.toDF("other", "other_line"), "other").join(lines, "place")
+        matched = matched.unionByName(staged(compared.where(is_similar).select("place").distinct()))
+    discard(lines)
     return matched.select("place.*")
