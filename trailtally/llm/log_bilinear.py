@@ -47,14 +47,13 @@ class LogBilinear:
         bias = bias + np.log(self.unigram).astype(np.float32)
         distinct, which = _distinct_rows(contexts, len(self.unigram) + 1)
         predicted = np.empty((len(distinct), mixing.shape[1]), np.float32)
-        normaliser, columns = np.empty(len(distinct)), np.ascontiguousarray(outputs.T)
+        normaliser, columns, factors = np.empty(len(distinct)), np.ascontiguousarray(outputs.T), np.exp(bias)
         for rows in _slices(len(distinct), _PRODUCT_ROWS):
             predicted[rows] = inputs.take(distinct[rows], axis=0).reshape(-1, len(mixing)) @ mixing
             scores = predicted[rows] @ columns
-            scores += bias
             top = scores.max(axis=1)
             scores -= top[:, None]
-            normaliser[rows] = top + np.log(np.exp(scores, out=scores).sum(axis=1))
+            normaliser[rows] = top + np.log(np.exp(scores, out=scores) @ factors)
         result = bias[symbols] - normaliser[which]
         for rows in _slices(len(symbols), 4 * _BATCH_ROWS):
             result[rows] += _row_products(predicted.take(which[rows], axis=0), outputs.take(symbols[rows], axis=0))
@@ -72,7 +71,8 @@ class LogBilinear:
         noise_error = _logistic(grouped @ noise_vectors.mT + log_odds[noise][:, None])
         towards = true_error[:, None] * true_vectors + (noise_error @ noise_vectors).reshape(predicted.shape)
 
-        gradient = np.zeros_like(self.weights)
+        # An unpickled array has its own copy of its type, for which ``np.add.at`` takes a far slower path.
+        gradient = np.zeros(self.weights.shape, self.weights.dtype.type)
         for_inputs, for_mixing, for_outputs, for_bias = self._parts(gradient)
         for_mixing[:] = history.T @ towards
         _add_rows(for_inputs, contexts, towards @ mixing.T)
