@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import documents, invented_words, sorted_rows, with_edits
 from trailtally.llm.cgk import substring_distance
-from trailtally.llm.decontamination import Matching, benchmark_matches, contamination_report
+from trailtally.llm.decontamination import Matching, benchmark_matches, contamination_report, with_long_lines
 from trailtally.llm.queries import contaminated_documents
 
 ITEMS = "item_id long, text string"
@@ -78,6 +78,11 @@ def test_the_report_has_every_row_and_names_the_closest_item(spark):
     assert sorted_rows(contamination_report(docs, benchmark)) == expected
 
 
+def test_long_lines_of_an_item_count_alone(spark):
+    items = documents(spark, [(1, "a b c\nd, e"), (2, "f g h"), (3, None)], ITEMS)
+    assert sorted_rows(with_long_lines(items, min_words=3)) == [(1, "a b c"), (1, "a b c\nd, e"), (2, "f g h"), (3, None)]
+
+
 def test_empty_tables_and_texts_without_words(spark):
     docs, items = documents(spark, [(1, "?")]), documents(spark, [(1, "a b")], ITEMS)
     clean = [(1, False, 0, None, None)]

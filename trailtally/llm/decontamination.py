@@ -84,6 +84,13 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     )
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 10) -> DataFrame:
+    """The ``(item_id, text)`` of every item, and of each of its lines that is long enough to give it away alone."""
+    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    long_lines = lines.where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= min_words)
+    return benchmark.select("item_id", "text").union(long_lines).distinct()
+
+
 class _Passages:
     """The words of a block of texts: as hashes for searching, and spelled out for verifying."""
 
