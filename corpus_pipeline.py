@@ -7,7 +7,7 @@ executor costs only the running stage's tasks. All but the last return the colum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailtally.llm.decontamination import benchmark_matches
+from trailtally.llm.decontamination import benchmark_matches, with_long_lines
 from trailtally.llm.line_dedup import remove_repeated_lines
 from trailtally.llm.near_dedup import near_duplicates
 from trailtally.llm.quality import quality_score
@@ -41,8 +41,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark. Null and blank texts contain none."""
-    return _without(docs, benchmark_matches(docs, read_corpus_table(spark, sf_dir, "benchmark")).select("doc_id"))
+    """Drop the documents that contain an item of the folder's benchmark. Null and blank texts contain none.
+
+    Removing repeated lines can leave only a part of a quoted item, so a long line of an item counts too.
+    """
+    items = with_long_lines(read_corpus_table(spark, sf_dir, "benchmark"))
+    return _without(docs, benchmark_matches(docs, items).select("doc_id"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
