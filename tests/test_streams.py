@@ -68,6 +68,13 @@ def test_the_live_view_sets_untimely_events_aside_and_forgets_closed_panes(spark
     assert counting.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def test_the_live_view_reports_what_it_loses_to_files_out_of_order(spark, tmp_path, caplog):
+    for time in (NOW, NOW, ago(days=1)):
+        add_file(tmp_path, "experience_events", [event(timestamp=time)])
+    streams.stream_live_visitors(spark, str(tmp_path), pace=streams.Pace(files_per_batch=1))
+    assert "1 visitor counts arrived out of their stored order" in caplog.text
+
+
 def test_a_year_partitioned_folder_can_be_streamed(spark, awkward_dir, tmp_path):
     load_events(spark, awkward_dir).write.parquet(f"{tmp_path}/experience_events.parquet", partitionBy="_acp_year")
     expected = query(awkward_dir, statement("stream_live_visitors"))

@@ -21,7 +21,7 @@ from trailtally.operators.profiles import flatten_profiles
 from trailtally.plans.defaults import AS_OF
 from trailtally.plans.locations import job_folder, load_profiles, table_path
 from trailtally.schemas import EVENT_TABLE, FEED_TABLE, INCOMING_PROFILE_TABLE, TABLE_SCHEMAS
-from trailtally.streaming.live import LiveVisitors, start_live_view
+from trailtally.streaming.live import LiveVisitors, report_dropped, start_live_view
 from trailtally.streaming.runner import await_all, await_with_clock, keep_current, read_stream
 from trailtally.workspace import checkpointed
 
@@ -59,7 +59,9 @@ def stream_live_visitors(
 ) -> DataFrame:
     """The visitors of the past hour every 15 minutes, with events too late for a live view set aside."""
     folder = job_folder(spark, output_dir, "stream_live_visitors")
-    await_all(*start_live_view(_stream(spark, data_dir, EVENT_TABLE, pace), folder, pace.every))
+    counting, setting_aside = start_live_view(_stream(spark, data_dir, EVENT_TABLE, pace), folder, pace.every)
+    await_all(counting, setting_aside)
+    report_dropped(counting)
     return LiveVisitors(spark, folder).read()
 
 

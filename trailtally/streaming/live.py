@@ -4,6 +4,7 @@ It is the one result that bounds lateness, so its counting state sits in Spark's
 watermark clears it.
 """
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ WINDOW = timedelta(hours=1)
 SLIDE = timedelta(minutes=15)
 MAX_DELAY = timedelta(hours=2)
 
+_LOG = logging.getLogger(__name__)
+
 
 class LiveVisitors:
     """Visitors and events per window, rolled up from each visitor's running count in each quarter of an hour."""
@@ -96,6 +99,13 @@ def start_live_view(events: DataFrame, folder: str, every: str | None = None) ->
     ]
 
 
+def report_dropped(counting: StreamingQuery) -> None:
+    """Log an error if recent batches of the counting query lost timely events because files came out of order."""
+    states = (state for progress in counting.recentProgress for state in progress["stateOperators"])
+    if dropped := sum(state["numRowsDroppedByWatermark"] for state in states):
+        _LOG.error("%d visitor counts arrived out of their stored order and are missing from the live view", dropped)
+
+
 def _is_timely() -> Column:
     return micros_between("timestamp", "ingested_at").between(0, micros(MAX_DELAY))
 
