@@ -29,6 +29,10 @@ LAYOUTS = {
         "<form><div class='page has-sidebar'><div class=cookieNotice>{noise}</div><div class=title><h1>{title}</h1>"
         "</div><div class=story>{body}<div class=ad-300>{noise}</div></div><div id=sidebar>{noise}</div></div></form>"
     ),
+    "blog": (
+        "<div class=entry-header><h1>{title}</h1></div><div class='entry has-ads'>{body}</div>"
+        "<ol class=comment-list><li>{body}<li>{noise}</ol>"
+    ),
     "table": "<table><tr><td>Welcome<td>Contact<tr><td><a href=/>{noise}</a><td><h1>{title}</h1>{body}</table>",
 }
 

@@ -29,6 +29,8 @@ FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that make a header the article's own.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # For a start tag, the open elements that it ends. Any block also ends a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -41,6 +43,8 @@ IMPLIED_ENDS = {
 }
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as has-sidebar tells what an element contains, not what it is.
+_STATE_CLASS = re.compile(r"\b(?:has|no|with)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -142,7 +146,7 @@ class _TreeBuilder(HTMLParser):
 
 def _describe(attributes: dict[str, str | None]) -> tuple[frozenset[str], bool]:
     """The words that name an element, and whether it is hidden."""
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    names = _STATE_CLASS.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "") is not None
     return frozenset(word.lower() for word in _NAME_WORD.findall(names)), hidden
 
@@ -159,6 +163,7 @@ def _mark_furniture(node: Node, page_chars: int, in_article: bool) -> tuple[int,
         tags |= more_tags
     if announced := (node.words & FURNITURE_WORDS) | ({node.tag} & FURNITURE_TAGS):
         wraps_article = "main" in tags or "h1" in tags and ("article" in tags or 2 * chars > page_chars)
-        heads_article = announced == {"header"} and in_article and not tags.isdisjoint(HEADINGS)
+        of_article = in_article or not node.words.isdisjoint(ARTICLE_WORDS)
+        heads_article = announced == {"header"} and of_article and not tags.isdisjoint(HEADINGS)
         node.furniture = not (wraps_article or heads_article)
     return chars, tags
