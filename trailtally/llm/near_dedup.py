@@ -122,15 +122,15 @@ def _verified_links(members: DataFrame, texts: DataFrame, comparison: "_Comparis
 
 def _open_tiles(seated: DataFrame) -> DataFrame:
     """Seat each document in a tile with every block that it shares a bucket with and is not yet connected to."""
+    blocks = staged(seated.select("bucket", "block.*").distinct())
     # Slices are only listed once their family is known to be open, so a settled crowd is not joined with itself.
-    slices = F.collect_set("block.slice").alias("slices")
-    families = seated.groupBy("bucket", "block.pivot", "block.attached").agg(slices)
+    families = blocks.drop("slice").distinct()
     connected = F.col("block.attached") & F.col("attached") & (F.col("block.pivot") == F.col("pivot"))
     own, other = F.col("block"), F.struct("pivot", "attached", "slice")
     return (
-        lookup_join(seated, staged(families), "bucket")
+        lookup_join(seated, families, "bucket")
         .where(~connected)
-        .withColumn("slice", F.explode("slices"))
+        .join(blocks, ["bucket", "pivot", "attached"])
         .select(
             F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"),
             "doc_id",
