@@ -10,7 +10,7 @@ Nothing is overwritten or deleted. A table has one writer at a time and any numb
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,13 +101,21 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, version: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._write(rows, _FULL, version)
+        self._write(rows, _FULL, version, self._started())
         return self.read()
 
+    def bring_to(self, version: str, build: Callable[[], DataFrame], redo: bool = False) -> str:
+        """Replace the rows by those of ``build`` unless they stand at ``version``, and return their plain folder."""
+        started = self._started()
+        finished = self._finished() if started and not redo else []
+        if finished and (finished[-1].kind, finished[-1].batch) == (_FULL, version):
+            return finished[-1].folder
+        return self._write(build(), _FULL, version, started)
+
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. A named batch is added at most once, however often it is offered."""
         if not self.has_batch(batch):
-            self._write(rows, _ADDITION, batch)
+            self._write(rows, _ADDITION, batch, self._started())
 
     def is_worth_compacting(self) -> bool:
         """Whether the additions have reached a fixed share of the table, or are so many that they slow every read."""
@@ -133,13 +141,14 @@ class StoredTable:
         names = map(_FOLDER_NAME.match, folders.find(self.spark, self.path, pattern))
         return [_Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names]
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, batch: str | None, started: list[_Write]) -> str:
         if batch is not None and not re.fullmatch(r"[A-Za-z0-9._-]+", batch):
             raise ValueError(f"A batch name may hold only letters, digits, '.', '_' and '-': {batch!r}")
-        number = max((write.number for write in self._started()), default=0) + 1
+        number = max((write.number for write in started), default=0) + 1
         folder = f"{self.path}/{_COMMIT}={number:08d}-{kind}" + (f"-{batch}" if batch else "")
         write_parquet(rows, folder, self._partition_by, self._sort_by)
         self._written_schema = rows.schema
+        return folder
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -187,10 +196,10 @@ class KeyedTable(StoredTable):
             changes = latest_per_key(offered, self.keys, [~F.col(_REMOVED)])
         self.append(changes, batch)
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, batch: str | None, started: list[_Write]) -> str:
         removed = F.col(_REMOVED) if _REMOVED in rows.columns else F.lit(False)
         flagged = rows.withColumn(_REMOVED, removed).withMetadata(_REMOVED, {"keys": self.keys})
-        super()._write(flagged, kind, batch)
+        return super()._write(flagged, kind, batch, started)
 
 
 def is_stored_table(spark: SparkSession, path: str) -> bool:
