@@ -1,14 +1,20 @@
 import random
+from fractions import Fraction
 
 import pytest
 
 from tests.llm.samples import documents, invented_words, sorted_rows, split_words, with_edits
-from trailtally.llm import line_dedup
+from trailtally.llm import line_dedup, line_filter_arrays
 from trailtally.llm.line_dedup import remove_repeated_lines, repeated_lines
 from trailtally.llm.queries import documents_without_repeated_lines, read_corpus_table
 from trailtally.workspace import staged
 
 
+@pytest.fixture(params=[False, True], ids=["built-in", "vectorised"])
+def vectorised(request):
+    return request.param
+
+
 def all_pairs_repeats(texts, percent):
     earlier, repeats = set(), []
     for key, text in sorted(texts):
@@ -20,31 +26,41 @@ def all_pairs_repeats(texts, percent):
     return repeats
 
 
-def test_the_job_removes_what_all_pairs_would_and_runs_no_python(spark, data_root, monkeypatch, capsys):
+def test_the_job_removes_what_all_pairs_would(spark, data_root, monkeypatch, capsys, vectorised):
     monkeypatch.setattr(line_dedup, "staged", lambda rows: rows.explain() or staged(rows))
     texts = sorted_rows(read_corpus_table(spark, f"{data_root}/sf0.001", "documents").select("doc_id", "text"))
     repeats, expected = set(all_pairs_repeats(texts, 80)), []
     for key, text in texts:
         kept = [line for number, line in enumerate(text.split("\n")) if (key, number) not in repeats]
         expected.append((key, "\n".join(kept), text.count("\n") + 1 - len(kept)))
-    cleaned = documents_without_repeated_lines(spark, f"{data_root}/sf0.001")
+    cleaned = documents_without_repeated_lines(spark, f"{data_root}/sf0.001", vectorised)
     assert repeats and sorted_rows(cleaned) == expected
     cleaned.explain()
     plans = capsys.readouterr().out
-    assert not any(node in plans for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert any(node in plans for node in ("Python", "Arrow", "Pandas")) == vectorised
+    assert "Cartesian" not in plans and "NestedLoop" not in plans
 
 
 @pytest.mark.parametrize("percent", [50, 80, 100])
-def test_a_small_vocabulary_and_a_crowd_of_similar_lines(spark, percent):
+def test_a_small_vocabulary_and_a_crowd_of_similar_lines(spark, percent, vectorised):
     draw, vocabulary, crowd = random.Random(percent), invented_words(25, 0), invented_words(30, 1)
     lines = [draw.choices(vocabulary, k=draw.randint(0, 20)) for _ in range(500)]
     lines += [with_edits(crowd, draw.randint(1, 7), draw) for _ in range(700)]
     draw.shuffle(lines)
     texts = [(50 - key, "\n".join(map(" ".join, lines[key::100]))) for key in range(100)]
-    assert sorted_rows(repeated_lines(documents(spark, texts), percent / 100)) == all_pairs_repeats(texts, percent)
+    found = repeated_lines(documents(spark, texts), percent / 100, vectorised)
+    assert sorted_rows(found) == all_pairs_repeats(texts, percent)
+
+
+def test_a_shard_that_overflows_keeps_every_posting_with_a_partner(spark):
+    draw, crowd, ratio = random.Random(0), invented_words(30, 1), Fraction(4, 5)
+    texts = documents(spark, [(key, " ".join(with_edits(crowd, draw.randint(1, 7), draw))) for key in range(600)])
+    summaries = staged(line_filter_arrays.summarise(texts, ratio))
+    roomy, tight = (sorted_rows(line_filter_arrays.postings_with_partners(summaries, ratio, n)) for n in (10**6, 40))
+    assert roomy and set(roomy) < set(tight)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, vectorised):
     long = " ".join(invented_words(30_000, 0))
     cases = [
         (1, "a b c d e\n\n \nA\tb c  d\nb c d\n", "a b c d e\n\n \nb c d\n", 1),
@@ -59,11 +75,12 @@ def test_odd_rows(spark):
         (None, "a b c d e", "a b c d e", 0),
     ]
     docs = documents(spark, [case[:2] for case in cases])
-    cleaned = remove_repeated_lines(docs)
+    cleaned = remove_repeated_lines(docs, vectorised=vectorised)
     assert cleaned.columns == [*docs.columns, "n_removed"]
     rows = sorted_rows(cleaned.select("doc_id", "text", "n_removed", "removed"))
     assert rows == [(key, after, removed, "extra") for key, _, after, removed in cases]
 
 
-def test_an_empty_table(spark):
-    assert remove_repeated_lines(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("texts", [[], [(1, " \n")]])
+def test_a_table_without_tokens(spark, vectorised, texts):
+    assert repeated_lines(documents(spark, texts), vectorised=vectorised).collect() == []

@@ -1,8 +1,8 @@
 """Remove lines that repeat an earlier line, exactly or nearly, by an exact set-similarity join.
 
-The join is PPJoin (Xiao, Wang, Lin and Yu, 2008) in built-in functions only. With each line's tokens ordered
-from rare to common, two similar lines must share a token in their short prefixes. Lines that do are put through
-length, positional and bitmap filters, none of which can lose a match, and the rest are verified on their tokens.
+The join is PPJoin (Xiao, Wang, Lin and Yu, 2008): prefix, length and positional filters leave few candidates, and
+those are verified on their tokens. By default it uses built-in functions only. With ``vectorised`` the filters run
+in NumPy instead, which gives the same result for far less CPU.
 """
 
 from fractions import Fraction
@@ -10,26 +10,25 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailtally.llm import line_filter_arrays, line_filters
+from trailtally.llm.line_filters import PLACE, SUMMARY, may_match
 from trailtally.operators.skew import lookup_join
 from trailtally.workspace import discard, staged
 
-RARITY_CELLS = 2**20
 FIRST_WAVE_PARTNERS = 4
 WAVE_GROWTH = 32
 
-_CELLS_PER_ROW = 2**10
-_LEVELS_PER_DOUBLING = 3
-_PLACE = ["doc_id", "line_no"]
-_SUMMARY = ["size", "low_bits", "high_bits"]
 
-
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, count_column: str = "n_removed") -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, vectorised: bool = False, count_column: str = "n_removed"
+) -> DataFrame:
     """``docs`` without the ``repeated_lines`` of their ``text``, and with the number removed in ``count_column``.
 
     Every row and every other column stays; a column already named ``count_column`` is replaced. A null text
     stays null, and a text that loses all its lines becomes empty.
     """
-    removals = repeated_lines(docs, threshold).groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
+    repeats = repeated_lines(docs, threshold, vectorised)
+    removals = repeats.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
     rows = lookup_join(docs.select("doc_id", F.struct("*").alias("row")), staged(removals), "doc_id", "left")
     rows = rows.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
@@ -41,7 +40,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, count_column:
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8, vectorised: bool = False) -> DataFrame:
     """The ``(doc_id, line_no)`` of every line whose Jaccard similarity to an earlier one reaches ``threshold``.
 
     Lines end at line feeds and count from 0. Tokens are lower-cased and parted by white space. A line is earlier
@@ -51,12 +50,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    lines = texts.select("doc_id", F.posexplode(F.split(_folded(F.col("text")), "\n")).alias("line_no", "line"))
-    summaries = _mark_copies(staged(_summarise(lines, _rarity_levels(texts), ratio)))
-    copies = summaries.where("is_copy").select(*_PLACE)
-    postings = _postings_with_partners(summaries.where(~F.col("is_copy")), ratio)
-    return copies.unionByName(_verified_matches(postings, texts, ratio))
+    filters = line_filter_arrays if vectorised else line_filters
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    summaries = _mark_copies(staged(filters.summarise(texts.withColumn("text", _folded(F.col("text"))), ratio)))
+    postings = filters.postings_with_partners(summaries.where(~F.col("is_copy")), ratio)
+    placed = staged(postings.select(F.struct(*PLACE).alias("place"), *SUMMARY, "position", "token"))
+    repeats = summaries.where("is_copy").select(*PLACE).unionByName(_verified_matches(placed, texts, ratio))
+    return repeats.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.col("line_no").cast("int"))
 
 
 def _folded(text: Column) -> Column:
@@ -66,94 +66,19 @@ def _folded(text: Column) -> Column:
     return F.lower(text)
 
 
-def _token_code(token: Column) -> Column:
-    """A 56-bit hash, which leaves the top byte to the token's rarity."""
-    return F.shiftrightunsigned(F.xxhash64(token), 8)
-
-
-def _rarity_levels(texts: DataFrame) -> bytes:
-    """The logarithm of the token count in each of ``RARITY_CELLS`` hash cells, counted over all documents.
-
-    Any order that all lines share keeps the join exact; rarity makes it cheap. Counting by cell gives the table
-    a fixed size, so lines are ordered where they are read and their tokens are never shuffled.
-    """
-    tokens = texts.select(F.explode(F.split(_folded(F.replace("text", F.lit("\n"), F.lit(" "))), " ")).alias("token"))
-    counts = tokens.groupBy(_token_code(F.col("token")).bitwiseAND(RARITY_CELLS - 1).alias("cell")).count()
-    level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
-    packed = counts.groupBy(F.floor(F.col("cell") / _CELLS_PER_ROW)).agg(F.collect_list(F.col("cell") * 128 + level))
-    levels = bytearray(RARITY_CELLS)
-    for _, cells in packed.collect():
-        for cell in cells:
-            levels[cell // 128] = cell % 128
-    return bytes(levels)
-
-
-def _summarise(lines: DataFrame, levels: bytes, ratio: Fraction) -> DataFrame:
-    """Reduce each line to its set's size, fingerprint and bitmap, and its prefix of rare tokens.
-
-    Each token flips one bit of the bitmap: in ``low_bits`` if its code is odd, and else in ``high_bits``.
-    """
-
-    def with_rarity(code: Column) -> Column:
-        cell = code.bitwiseAND(RARITY_CELLS - 1).cast("int")
-        return F.shiftleft(F.ascii(F.substring(F.lit(levels), cell + 1, 1)).cast("long"), 56).bitwiseOR(code)
-
-    def parity(bit: str) -> Column:
-        return F.expr(f"aggregate(ranked, 0L, (bits, code) -> bits ^ shiftleft({bit}, int(code % 63)))")
-
-    codes = F.array_except(F.transform(F.split("line", " "), _token_code), F.array(_token_code(F.lit(""))))
-    # Exploding a single value keeps the optimizer from repeating the work in every expression that uses it.
-    ranked = lines.select(*_PLACE, F.explode(F.array(F.sort_array(F.transform(codes, with_rarity)))).alias("ranked"))
-    size = F.size("ranked").cast("long")
-    prefix_size = (size - F.ceil(size * ratio.numerator / ratio.denominator) + 1).cast("int")
-    return ranked.where(size > 0).select(
-        *_PLACE,
-        size.alias("size"),
-        parity("code & 1").alias("low_bits"),
-        parity("~code & 1").alias("high_bits"),
-        F.xxhash64("ranked").alias("fingerprint"),
-        F.transform(F.slice("ranked", 1, prefix_size), lambda code: F.hash(code)).alias("prefix"),
-    )
-
-
 def _mark_copies(summaries: DataFrame) -> DataFrame:
     """Add ``is_copy``: whether an earlier document has a line with the same set. Copies need not enter the join."""
     firsts = (
-        summaries.groupBy("fingerprint", *_SUMMARY)
+        summaries.groupBy("fingerprint", *SUMMARY)
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where(F.col("first") < F.col("last"))
-        .select("fingerprint", "first", F.struct(*_SUMMARY).alias("summary"))
+        .select("fingerprint", "first", F.struct(*SUMMARY).alias("summary"))
     )
-    is_copy = (F.col("first") < F.col("doc_id")) & (F.col("summary") == F.struct(*_SUMMARY))
+    is_copy = (F.col("first") < F.col("doc_id")) & (F.col("summary") == F.struct(*SUMMARY))
     marked = lookup_join(summaries, staged(firsts), "fingerprint", "left")
     return marked.select(*summaries.columns, F.coalesce(is_copy, F.lit(False)).alias("is_copy"))
 
 
-def _may_match(ratio: Fraction) -> Column:
-    """The filters between two postings ``a`` and ``b``. Similar lines pass them at the first token they share."""
-    a, b = F.col("a.size"), F.col("b.size")
-
-    def enough(twice_overlap: Column) -> Column:
-        return twice_overlap * (ratio.numerator + ratio.denominator) >= (a + b) * (2 * ratio.numerator)
-
-    def differing(bits: str) -> Column:
-        return F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")))
-
-    by_length = F.least(a, b) * ratio.denominator >= F.greatest(a, b) * ratio.numerator
-    by_position = enough(2 * F.least(a - F.col("a.position"), b - F.col("b.position")))
-    # Each differing bit proves a token that only one of the lines has (Sandes, Teodoro and Melo, 2020).
-    by_bitmap = enough(a + b - differing("low_bits") - differing("high_bits"))
-    return (F.col("a.token") == F.col("b.token")) & by_bitmap & by_length & by_position
-
-
-def _postings_with_partners(summaries: DataFrame, ratio: Fraction) -> DataFrame:
-    """One row for each prefix token at which some other line passes the filters. The semi join emits no pairs."""
-    postings = summaries.select(*_PLACE, *_SUMMARY, F.posexplode("prefix").alias("position", "token"))
-    other_line = (F.col("a.doc_id") != F.col("b.doc_id")) | (F.col("a.line_no") != F.col("b.line_no"))
-    paired = postings.alias("a").join(postings.alias("b"), _may_match(ratio) & other_line, "left_semi")
-    return staged(paired.select(F.struct(*_PLACE).alias("place"), *_SUMMARY, "position", "token"))
-
-
 def _in_waves(postings: DataFrame) -> DataFrame:
     """Add a ``wave``: 0 for a token's earliest line and a few others, then ``WAVE_GROWTH`` times as many in each."""
     tokens = postings.groupBy("token").agg(F.count("*").alias("lines"), F.min("place").alias("earliest"))
@@ -169,7 +94,7 @@ def _spelled_out(postings: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = staged(postings.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("wanted")))
     split = lookup_join(texts, wanted, "doc_id").withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
     numbered = split.withColumn("line_no", F.explode("wanted"))
-    return numbered.select(F.struct(*_PLACE).alias("place"), _folded(F.get("lines", F.col("line_no"))).alias("line"))
+    return numbered.select(F.struct(*PLACE).alias("place"), _folded(F.get("lines", F.col("line_no"))).alias("line"))
 
 
 def _verified_matches(postings: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFrame:
@@ -191,7 +116,7 @@ def _verified_matches(postings: DataFrame, texts: DataFrame, ratio: Fraction) ->
         offered = partners.where(F.col("wave") == wave).alias("b")
         candidates = (
             unsettled.alias("a")
-            .join(offered, _may_match(ratio) & (F.col("b.place") < F.col("a.place")))
+            .join(offered, may_match(ratio) & (F.col("b.place") < F.col("a.place")))
             .select("a.place", F.col("b.place").alias("other"), (F.col("a.size") + F.col("b.size")).alias("sizes"))
             .distinct()
         )
