@@ -71,6 +71,13 @@ def test_odd_rows_on_both_sides(spark, shard_bytes):
     }
 
 
+def test_a_very_long_item(spark):
+    words = invented_words(6000, 0)
+    copy = ["changed" if at % 10 == 5 else word for at, word in enumerate(words)]
+    docs = documents(spark, [(1, " ".join(copy)), (2, " ".join(words[:5000]))])
+    assert sorted_rows(benchmark_matches(docs, documents(spark, [(7, " ".join(words))], ITEMS))) == [(1, 7, 600)]
+
+
 def test_the_report_has_every_row_and_names_the_closest_item(spark):
     docs = documents(spark, [(1, "a b c d"), (1, "a b c d"), (2, None), (None, "x c d")])
     benchmark = documents(spark, [(9, "a b"), (8, "c d"), (8, "c d")], ITEMS)
@@ -80,7 +87,8 @@ def test_the_report_has_every_row_and_names_the_closest_item(spark):
 
 def test_long_lines_of_an_item_count_alone(spark):
     items = documents(spark, [(1, "a b c\nd, e"), (2, "f g h"), (3, None)], ITEMS)
-    assert sorted_rows(with_long_lines(items, min_words=3)) == [(1, "a b c"), (1, "a b c\nd, e"), (2, "f g h"), (3, None)]
+    expected = [(1, "a b c"), (1, "a b c\nd, e"), (2, "f g h"), (3, None)]
+    assert sorted_rows(with_long_lines(items, min_words=3)) == expected
 
 
 def test_empty_tables_and_texts_without_words(spark):

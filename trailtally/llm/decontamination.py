@@ -1,8 +1,9 @@
 """Find the documents that contain a benchmark item, verbatim or with some words changed.
 
 Words are runs of letters and digits, in lower case. A window starts at every word of every document, and is as
-long as the items rounded down to a power of two. Repeated CGK probes propose windows, a count of shared words
-discards chance collisions, and the exact edit distance to the whole item decides. Documents are never shuffled.
+long as the items, rounded down to a power of two and to at most ``LONGEST_WINDOW``; every such stretch of an item
+is indexed. Repeated CGK probes propose windows, a count of shared words discards chance collisions, and the exact
+edit distance to the whole item decides. Documents are never shuffled.
 """
 
 import math
@@ -20,6 +21,7 @@ from trailtally.llm.texts import folded_points, text_blocks
 from trailtally.operators.skew import lookup_join
 from trailtally.workspace import staged
 
+LONGEST_WINDOW = 64
 SHARD_BYTES = 2**20
 
 _REGION_WORDS = 2**20
@@ -115,14 +117,13 @@ class _ItemIndex:
         self._ids, self._items = items["item_id"].combine_chunks(), _Passages(items["text"])
         self._lengths = np.diff(self._items.offsets)
         self._edits = np.floor(self._lengths * matching.max_edit_share + 1e-9).astype(np.int64)
-        self._margin = 2 * int(self._lengths.max(initial=0))
         self._item_words = KeyFilter(_word_keys(self._items.hashes, row_of_each(self._items.offsets)))
 
-        track, self._probes = Track(self._items.hashes, self._items.offsets, self._margin), []
-        widths = np.array([1 << int(length).bit_length() >> 1 for length in self._lengths], np.int64)
+        track, self._probes = Track(self._items.hashes, self._items.offsets, 2 * LONGEST_WINDOW), []
+        widths = np.array([min(1 << length.bit_length() >> 1, LONGEST_WINDOW) for length in self._lengths.tolist()])
         for width in np.unique(widths[widths > 0]).tolist():
             members = np.flatnonzero(widths == width)
-            shortest = int(self._lengths[members].min())
+            shortest = min(int(self._lengths[members].min()), 2 * width)
             edits = min(math.ceil(shortest * matching.max_edit_share), int(self._edits[members].max()))
             probes = calibrated_probes(width, shortest, edits, matching.target_recall, matching.seed)
             self._probes += [ProbeIndex(probe, track, members) for probe in probes]
@@ -148,7 +149,7 @@ class _ItemIndex:
 
     def _plausible_regions(self, texts: _Passages) -> Iterator[list[int]]:
         """``(row, item, first word, end)`` around the collisions that have enough of the item's words nearby."""
-        track = Track(texts.hashes, texts.offsets, self._margin)
+        track = Track(texts.hashes, texts.offsets, 2 * LONGEST_WINDOW)
         item, position, depth = map(np.concatenate, zip(*(probe.collisions(track) for probe in self._probes)))
         row = track.sequence_at(position)
         first = np.maximum(position - depth - self._edits[item], texts.offsets[row])
