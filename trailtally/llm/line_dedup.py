@@ -2,7 +2,7 @@
 
 The join is PPJoin (Xiao, Wang, Lin and Yu, 2008): prefix, length and positional filters leave few candidates, and
 those are verified on their tokens. By default it uses built-in functions only. With ``vectorised`` the filters run
-in NumPy instead, which gives the same result for far less CPU.
+in NumPy instead, which gives the same result for about a third less CPU.
 """
 
 from fractions import Fraction
@@ -82,7 +82,7 @@ def _mark_copies(summaries: DataFrame) -> DataFrame:
 def _in_waves(postings: DataFrame) -> DataFrame:
     """Add a ``wave``: 0 for a token's earliest line and a few others, then ``WAVE_GROWTH`` times as many in each."""
     tokens = postings.groupBy("token").agg(F.count("*").alias("lines"), F.min("place").alias("earliest"))
-    rank = F.col("lines") * (F.pmod(F.xxhash64("place"), 2**40) + 1) / 2**40
+    rank = F.col("lines") * ((F.pmod(F.xxhash64("place"), 2**40) + 1) / 2**40)
     drawn = F.greatest(F.ceil(F.log(float(WAVE_GROWTH), rank / FIRST_WAVE_PARTNERS)), F.lit(0))
     crowded = lookup_join(postings, staged(tokens.where(F.col("lines") > FIRST_WAVE_PARTNERS)), "token", "left")
     wave = F.when(F.col("place") != F.col("earliest"), drawn).otherwise(0)
