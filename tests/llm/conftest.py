@@ -1,5 +1,10 @@
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, settings
+
+# Examples run beside a busy Spark session, so their timing says nothing.
+settings.register_profile("untimed", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
 
 
 @pytest.fixture(scope="session")

@@ -35,7 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rewrapped = "\n".join(" ".join(prose[1].split()[start : start + 10]) for start in range(0, 60, 10))
     fresh = " ".join(invented_words(60, "fresh"))
     texts = prose | junk | {40: prose[0], 41: rewrapped, 42: f"{prose[3]}\n{fresh}"}
-    write_tables(spark, tmp_path, [(key, int(key not in junk)) for key in texts], [(1, " ".join(prose[2].split()[9:30]))])
+    item = " ".join(prose[2].split()[9:30])
+    write_tables(spark, tmp_path, [(key, int(key not in junk)) for key in texts], [(1, item)])
 
     docs, left = documents(spark, texts.items()).withColumn("n_chars", F.length("text").cast("long")), set(texts)
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, [set(junk), {40}, {41}, {2}]):

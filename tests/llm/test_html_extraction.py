@@ -16,6 +16,7 @@ from trailtally.llm.queries import page_texts
 from trailtally.llm.wrappers import main_texts
 
 PAGES = "page_id long, url string, html string"
+SOUP_PIECES = st.from_regex(r"</?(p|div|li|td|h1|a|b|nav|svg|article)>|[a<&] ", fullmatch=True)
 LAYOUTS = {
     "nameless boxes": (
         "<div>The Daily Example</div><div><a href=/>{noise}</a></div>{sometimes}"
@@ -90,7 +91,7 @@ def test_markup(page, text):
     assert extract(page) == [text]
 
 
-@given(st.lists(st.lists(st.from_regex(r"</?(p|div|li|td|h1|a|b|nav|svg|article)>|[a<&] ", fullmatch=True)), max_size=4))
+@given(st.lists(st.lists(SOUP_PIECES), max_size=4))
 def test_any_tag_soup_is_read(pages):
     assert len(extract(*map("".join, pages))) == len(pages)
 
@@ -108,7 +109,7 @@ def test_a_large_host_is_spread_and_every_cohort_learns_the_template(spark):
 
 def test_odd_rows(spark):
     long = "<p>" + "<p>".join(map(str, range(50_000)))
-    pages = [(1, None, "<p>a"), (2, "", None), (3, "no url", ""), (4, "x/y", long), (None, "//[", "b"), (1, None, "<p>a")]
+    pages = [*[(1, None, "<p>a")] * 2, (2, "", None), (3, "no url", ""), (4, "x/y", long), (None, "//[", "b")]
     rows = sorted_rows(extract_main_text(documents(spark, pages, PAGES)).select("page_id", "text"))
     assert rows == [(1, "a"), (1, "a"), (2, ""), (3, ""), (4, "\n\n".join(map(str, range(50_000)))), (None, "b")]
     assert extract_main_text(documents(spark, [], PAGES)).collect() == []

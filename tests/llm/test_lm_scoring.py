@@ -54,7 +54,8 @@ def test_word_order_is_learnt(spark):
     words = "one two three four five six seven eight".split() * 20
     model = train_language_model(documents(spark, [(key, " ".join(words)) for key in range(600)]))
     shuffled = random.Random(0).sample(words, len(words))
-    ordered, mixed = sorted(score_documents(documents(spark, enumerate(map(" ".join, [words, shuffled]))), model).collect())
+    both = documents(spark, enumerate(map(" ".join, [words, shuffled])))
+    ordered, mixed = sorted(score_documents(both, model).collect())
     assert ordered.base_score == pytest.approx(mixed.base_score)
     assert ordered.score > ordered.base_score / 3 and mixed.score < mixed.base_score
 

@@ -65,7 +65,8 @@ def test_odd_rows_and_junk_at_the_end_of_a_long_text(spark):
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "no id")])
     labels = [(key, int(key < 40)) for key in range(82)] + [(0, 1), (40, 1), (5, None), (None, 0), (999, 1)]
     forest = train_quality_classifier(docs, documents(spark, labels, LABELS))
-    good, junk, long_junk, null, empty = scores(spark, forest, [texts[3], texts[43], texts[3] + texts[43] * 9000, None, ""])
+    asked = [texts[3], texts[43], texts[3] + texts[43] * 9000, None, ""]
+    good, junk, long_junk, null, empty = scores(spark, forest, asked)
     assert good > 0.9 and junk < 0.1 and long_junk < 0.3 and 0 <= null == empty <= 1
 
 
