@@ -22,6 +22,7 @@ START = ""
 TOLERANCE = 1e-11
 
 _FIRST_BASIS = 16
+_STEPS_PER_DIRECTION = 16
 _BASIS_CELLS = 2**24
 _MAX_RESTARTS = 100_000
 
@@ -80,4 +81,7 @@ def _gmres(product: Callable, wanted: np.ndarray, solution: np.ndarray, residual
             basis[step] = vector / length
         mixture = np.linalg.lstsq(hessenberg[: step + 1, :step], distance * np.eye(1, step + 1)[0])[0]
         solution = solution + mixture @ basis[:step]
+        # Plain steps carry a change along a very long journey far more cheaply than a larger basis does.
+        for _ in range(_STEPS_PER_DIRECTION * (size - _FIRST_BASIS)):
+            solution += wanted - product(solution)
     raise ValueError("The chain has states from which no journey ends")
