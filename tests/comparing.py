@@ -1,23 +1,19 @@
 """Reading results and input tables as plain Python values."""
 
-import os
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
 
-from trailtally.schemas import TABLE_SCHEMAS
-
 
 def database(data_dir):
     """A DuckDB connection with the input tables as views."""
     connection = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        path = f"{data_dir}/{table}.parquet"
-        files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        if os.path.exists(path):
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

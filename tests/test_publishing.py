@@ -94,7 +94,8 @@ def test_a_push_takes_each_names_last_valid_file_and_repeating_it_only_turns_cre
     old, new = (saved("header name", f"SELECT '{text}'") for text in ("old", "new"))
     log = [saved(name, "SELECT 0") for name in ("both", "only stored", "spoilt")]
     files = [("a/z/both.sql", old), ("a-b/both.sql", old), ("a-b/both.sql", new), ("z/both.sql", "DROP TABLE t")]
-    files += [("x.y.sql", new), ("spoilt.sql", None), ("q/bad.sql", ""), ("both.SQL", old), ("b.sql.bak", old), (None, old)]
+    files += [("x.y.sql", new), ("spoilt.sql", None), ("q/bad.sql", "")]
+    files += [("both.SQL", old), ("b.sql.bak", old), (None, old)]
     add_file(tmp_path, "query_log", [{"query_id": key, "sql": sql} for key, sql in enumerate(log)])
     add_file(tmp_path, "query_files", [{"query_id": key, "path": f[0], "sql": f[1]} for key, f in enumerate(files)])
 
@@ -134,7 +135,7 @@ def test_saved_queries_read_the_runs_clock_and_survive_empty_identity_lists(spar
 
 def test_files_that_pass_the_text_rules_still_cannot_do_more_than_query(spark, data_dir):
     bodies = {
-        "fine": "SELECT _id AS identifier, 'reflect(' FROM experience_events WHERE web.webPageDetails.name = 'reflect';",
+        "fine": "SELECT _id AS identifier, 'reflect(' FROM experience_events WHERE device.type = 'reflect';",
         "quoted java": "SELECT `reflect` ('java.lang.System', 'getenv', 'HOME')",
         "java after a raw string": r"SELECT r'\', reflect('java.lang.System', 'getenv', 'HOME')",
         "setting": "SET spark.sql.shuffle.partitions = 1",

@@ -160,7 +160,13 @@ def test_stitching_spreads_a_kiosk_at_which_every_eighth_event_signs_in(shuffled
 @pytest.mark.parametrize("name", ["daily_active_users_backfill", "daily_active_customers", "join_identities"])
 def test_the_events_are_read_once(spark, awkward_dir, monkeypatch, name):
     events, rows_read = load_events(spark, awkward_dir), spark.sparkContext.accumulator(0)
-    counted = events.mapInArrow(lambda batches: (rows_read.add(len(batch)) or batch for batch in batches), events.schema)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = events.mapInArrow(count, events.schema)
     monkeypatch.setattr(f"{jobs()[name].__module__}.load_events", lambda *_: counted)
     assert jobs()[name](spark, awkward_dir).collect() and rows_read.value == events.count()
 

@@ -94,10 +94,12 @@ def _dissolved(text: Column) -> Column:
     """Replace each stretch in braces by what it is certain to say about years."""
     plain = r"\{(?![^}]* case )"
     other_words = r"(?: (?!or )[^ }]++)*+"
+    yearless_branch = rf"(?: (?!or |\S*(?:{_YEAR_USE}))[^ }}]++)++"
+    # In turn: only ANDs; an OR whose branches all begin with one mark; an OR with a branch that ignores the year.
     rules = [
         (_AS_CONDITION % rf"{plain}(?![^}}]* or ) ([^}}]*) \}}", "$1"),
         (_AS_CONDITION % rf"{plain} (@\w*+){other_words}(?: or \1(?= ){other_words})++ \}}", "$1"),
-        (_AS_CONDITION % rf"{plain}(?:[^}}]*? or)?(?: (?!or |\S*(?:{_YEAR_USE}))[^ }}]++)++ (?:or [^}}]*+)?\}}", "true"),
+        (_AS_CONDITION % rf"{plain}(?:[^}}]*? or)?{yearless_branch} (?:or [^}}]*+)?\}}", "true"),
         (rf"\{{(?=[^}}]*?(?:{_YEAR_USE}))[^}}]*+\}}", "?"),
         (r"\{[^}]*+\}", "''"),
     ]
