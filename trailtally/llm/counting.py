@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailtally.llm.rows import in_small_batches
+
 PENDING_ROWS = 2**19
 
 
@@ -13,7 +15,8 @@ def total_counts(
     rows: DataFrame, count_blocks: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Table]], key_schema: str
 ) -> DataFrame:
     """The sum ``n`` for every key. ``count_blocks`` turns a partition into small tables of the keys and ``n``."""
-    partial_counts = rows.mapInArrow(lambda batches: _combined(count_blocks(batches)), f"{key_schema}, n long")
+    schema = f"{key_schema}, n long"
+    partial_counts = in_small_batches(rows).mapInArrow(lambda batches: _combined(count_blocks(batches)), schema)
     return partial_counts.groupBy(*partial_counts.columns[:-1]).agg(F.sum("n").alias("n"))
 
 

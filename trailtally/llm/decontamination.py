@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trailtally.llm.arrays import GOLDEN_GAMMA, mix, offsets_of, ranges, row_of_each, row_sums
 from trailtally.llm.cgk import KeyFilter, ProbeIndex, Track, calibrated_probes, substring_distance
+from trailtally.llm.rows import in_small_batches
 from trailtally.llm.texts import folded_points, text_blocks
 from trailtally.operators.skew import lookup_join
 from trailtally.workspace import staged
@@ -54,7 +55,7 @@ def benchmark_matches(
     and length is no limit. Repeated rows give repeated matches. Other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull())
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = in_small_batches(docs.select(F.col("doc_id").cast("long"), "text"))
     (size,) = items.agg(F.sum(F.octet_length("text") + 8)).first()
     shards = max(1, math.ceil((size or 0) / shard_bytes))
     matches = None

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trailtally.llm.arrays import distinct, mix, offsets_of, ranges, row_of_each, run_starts
 from trailtally.llm.line_filters import LEVELS_PER_DOUBLING, PLACE, RARITY_CELLS, SUMMARY
+from trailtally.llm.rows import in_small_batches
 from trailtally.llm.texts import text_blocks
 
 SHARD_POSTINGS = 2**18
@@ -26,7 +27,7 @@ _POSTING = np.dtype([*((name, np.int64) for name in (*PLACE, *SUMMARY)), ("posit
 
 def summarise(texts: DataFrame, ratio: Fraction) -> DataFrame:
     """Reduce each line of the folded texts to its set's size, fingerprint and bitmap, and its prefix."""
-    levels = _rarity_levels(texts)
+    levels = _rarity_levels(in_small_batches(texts))
     schema = "doc_id long, line_no long, size long, low_bits long, high_bits long, fingerprint long, prefix array<int>"
     return texts.mapInArrow(lambda batches: (_summaries(lines, levels, ratio) for lines in _lines(batches)), schema)
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailtally.llm.rows import in_small_batches
 from trailtally.llm.similarity_sketch import similar_texts, sketch_block
 from trailtally.llm.texts import text_blocks
 from trailtally.operators.graph import connected_components
@@ -53,7 +54,7 @@ def near_duplicates(
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (sketch_block(block, shingle_words, bands, BAND_ROWS) for block in text_blocks(batches))
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = in_small_batches(docs.select(F.col("doc_id").cast("long"), "text"))
     schema = "doc_id long, n_bytes long, n_shingles long, digest binary, buckets array<long>"
     sketches = _with_representatives(staged(texts.mapInArrow(sketch, schema)))
     members = _bucket_members(sketches.where((F.col("doc_id") == F.col("node")) & (F.col("n_shingles") > 0)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailtally.llm.boosting import Boosting, Forest
+from trailtally.llm.rows import in_small_batches
 from trailtally.llm.text_statistics import text_statistics
 from trailtally.llm.texts import block_bounds
 
@@ -36,7 +37,7 @@ def train_quality_classifier(
         return pa.array(list(_features(texts)), pa.list_(pa.float64()))
 
     examples = (
-        docs.select("doc_id", "text")
+        in_small_batches(docs.select("doc_id", "text"))
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", "label", statistics("text").alias("features"))
         .groupBy("doc_id", "label")

@@ -1,4 +1,4 @@
-"""Stream the rows of a partition through a Python generator, in Arrow batches of bounded size."""
+"""Stream the rows of a partition through Python, in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
 
@@ -8,15 +8,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ROWS_AT_A_TIME = 256
 _ROW_OVERHEAD_BYTES = 256
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after giving their session a ``BATCH_SETTING`` of ``BATCH_BYTES`` unless it has its own.
+
+    A batch of texts is held several times over outside the executor's heap, and Spark's default is 16 times as large.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows
+
+
 def map_rows(rows: DataFrame, generate: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``generate`` once per partition with its rows as tuples, in order. It yields tuples of ``schema``."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: _batched(generate(_unbatched(batches)), layout), schema)
+    return in_small_batches(rows).mapInArrow(lambda batches: _batched(generate(_unbatched(batches)), layout), schema)
 
 
 def _unbatched(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -12,8 +12,11 @@ from pyspark.sql.types import StructType
 from trailtally.llm.arrays import mix, offsets_of, ranges
 from trailtally.llm.gumbel_search import PathSearch
 from trailtally.llm.pieces import Lattice, PieceVocabulary
+from trailtally.llm.rows import in_small_batches
 from trailtally.llm.texts import text_blocks
 
+# A lattice and its draws take about 150 times the bytes of their text.
+_BLOCK_BYTES = 2**18
 _SAMPLE_SCHEMA = (
     "sample_no int, ids array<int>, n_pieces long, log_probability double, log_inclusion double, round_trip boolean"
 )
@@ -36,9 +39,9 @@ def sample_segmentations(
         raise ValueError("At least one sample is drawn, and alpha cannot be negative")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_sample_block(block, vocabulary, samples, alpha) for block in text_blocks(batches))
+        return (_sample_block(block, vocabulary, samples, alpha) for block in text_blocks(batches, _BLOCK_BYTES))
 
-    keyed = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("seed"))
+    keyed = in_small_batches(docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("seed")))
     return keyed.mapInArrow(encode, StructType([keyed.schema["doc_id"], *StructType.fromDDL(_SAMPLE_SCHEMA)]))
 
 
