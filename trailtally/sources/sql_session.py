@@ -19,6 +19,9 @@ _SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Many queries run side by side, so a small scan need not be cut up to keep all cores busy.
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.ui.explainMode": "simple",
 }
 # The ways in which a SELECT can call arbitrary Java methods or shell commands, once its strings are emptied.
 _RUNS_CODE = re.compile(r"(?i)\b(?:java_method|(?:try_)?reflect|identifier)\s*\(|using\s*r?''")
