@@ -122,22 +122,26 @@ def _verified_links(members: DataFrame, texts: DataFrame, comparison: "_Comparis
 
 
 def _open_tiles(seated: DataFrame) -> DataFrame:
-    """Seat each document in a tile with every block that it shares a bucket with and is not yet connected to."""
-    blocks = staged(seated.select("bucket", "block.*").distinct())
-    # Slices are only listed once their family is known to be open, so a settled crowd is not joined with itself.
-    families = blocks.drop("slice").distinct()
+    """Seat each document in a tile with every block that it shares a bucket with and is not yet connected to.
+
+    A pivot's attached or loose documents are a family. Its slices are noted as a range, so that a document meets a
+    family once however many buckets they share, and a settled family is never joined with itself.
+    """
+    span = F.min("slice").alias("first"), F.max("slice").alias("last")
+    families = staged(seated.select("bucket", "block.*").groupBy("bucket", "pivot", "attached").agg(*span))
     connected = F.col("block.attached") & F.col("attached") & (F.col("block.pivot") == F.col("pivot"))
     own, other = F.col("block"), F.struct("pivot", "attached", "slice")
     return (
         lookup_join(seated, families, "bucket")
         .where(~connected)
-        .join(blocks, ["bucket", "pivot", "attached"])
+        .groupBy("doc_id", "block", "pivot", "attached")
+        .agg(F.sequence(F.min("first"), F.max("last")).alias("slices"))
+        .withColumn("slice", F.explode("slices"))
         .select(
             F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"),
             "doc_id",
             F.when(own < other, "left").when(own > other, "right").otherwise("both").alias("side"),
         )
-        .distinct()
     )
 
 
