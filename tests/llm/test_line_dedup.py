@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -52,6 +53,16 @@ def test_a_small_vocabulary_and_a_crowd_of_similar_lines(spark, percent, vectori
     assert sorted_rows(found) == all_pairs_repeats(texts, percent)
 
 
+def test_lines_exactly_at_the_threshold_match_and_one_more_token_parts_them(spark, vectorised):
+    texts, expected = [], []
+    for key, (fifth, surplus, order) in enumerate(product(range(1, 41), (0, 1), (1, -1))):
+        words = [f"w{key}x{number}" for number in range(5 * fifth + surplus)]
+        texts.append((key, "\n".join([" ".join(words[: 4 * fifth]), " ".join(words)][::order])))
+        if not surplus:
+            expected.append((key, 1))
+    assert sorted_rows(repeated_lines(documents(spark, texts), vectorised=vectorised)) == expected
+
+
 def test_a_shard_that_overflows_keeps_every_posting_with_a_partner(spark):
     draw, crowd, ratio = random.Random(0), invented_words(30, 1), Fraction(4, 5)
     texts = documents(spark, [(key, " ".join(with_edits(crowd, draw.randint(1, 7), draw))) for key in range(600)])

@@ -2,7 +2,7 @@
 
 The join is PPJoin (Xiao, Wang, Lin and Yu, 2008): prefix, length and positional filters leave few candidates, and
 those are verified on their tokens. By default it uses built-in functions only. With ``vectorised`` the filters run
-in NumPy instead, which gives the same result for about a third less CPU.
+in NumPy instead, which gives the same result for less CPU.
 """
 
 from fractions import Fraction

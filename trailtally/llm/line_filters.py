@@ -4,6 +4,8 @@ With each line's tokens ordered from rare to common, two similar lines must shar
 Lines that do are put through length, positional and bitmap filters, none of which can lose a match.
 """
 
+import json
+from collections.abc import Iterable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -15,43 +17,54 @@ RARITY_CELLS = 2**20
 LEVELS_PER_DOUBLING = 3
 
 _CELLS_PER_ROW = 2**10
+_SINGLE_BITS = [2**bit for bit in range(63)] + [-(2**63)]
 
 
 def summarise(texts: DataFrame, ratio: Fraction) -> DataFrame:
     """Reduce each line of the folded texts to its set's size, fingerprint and bitmap, and its prefix.
 
-    Each token flips one bit of the bitmap: in ``low_bits`` if its code is odd, and else in ``high_bits``.
+    Each token flips one of the bitmap's 128 bits. Spark interprets a lambda function and all that feeds it, so the
+    lambdas are mere table look-ups, and sets are formed and sorted in projections of their own, which are compiled.
     """
-    levels = _rarity_levels(texts)
+    levels = _table(_rarity_levels(texts))
 
     def with_rarity(code: Column) -> Column:
-        cell = code.bitwiseAND(RARITY_CELLS - 1).cast("int")
-        return F.shiftleft(F.ascii(F.substring(F.lit(levels), cell + 1, 1)).cast("long"), 56).bitwiseOR(code)
+        # An array that cannot hold nulls is sorted without boxing its values.
+        return F.coalesce(F.shiftleft(levels[code.bitwiseAND(_long(RARITY_CELLS - 1))], 56).bitwiseOR(code), _long(0))
 
-    def parity(bit: str) -> Column:
-        return F.expr(f"aggregate(ranked, 0L, (bits, code) -> bits ^ shiftleft({bit}, int(code % 63)))")
+    def parity(flips: list[int]) -> Column:
+        flip = _table(flips)
+        return F.aggregate("ranked", _long(0), lambda bits, code: bits.bitwiseXOR(flip[code.bitwiseAND(_long(127))]))
 
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     codes = F.array_except(F.transform(F.split("line", " "), _token_code), F.array(_token_code(F.lit(""))))
-    # Exploding a single value keeps the optimizer from repeating the work in every expression that uses it.
-    ranked = lines.select(*PLACE, F.explode(F.array(F.sort_array(F.transform(codes, with_rarity)))).alias("ranked"))
-    size = F.size("ranked").cast("long")
-    prefix_size = (size - F.ceil(size * ratio.numerator / ratio.denominator) + 1).cast("int")
-    return ranked.where(size > 0).select(
+    sets = lines.where(F.ltrim("line") != "").select(*PLACE, codes.alias("codes"))
+    ranked = sets.select(
         *PLACE,
-        size.alias("size"),
-        parity("code & 1").alias("low_bits"),
-        parity("~code & 1").alias("high_bits"),
+        F.size("codes").cast("long").alias("size"),
+        F.sort_array(F.transform("codes", with_rarity)).alias("ranked"),
+    )
+    prefix_size = F.expr(f"int(size * {ratio.denominator - ratio.numerator} div {ratio.denominator}) + 1")
+    return ranked.select(
+        *PLACE,
+        "size",
+        parity(_SINGLE_BITS + [0] * 64).alias("low_bits"),
+        parity([0] * 64 + _SINGLE_BITS).alias("high_bits"),
         F.xxhash64("ranked").alias("fingerprint"),
         F.transform(F.slice("ranked", 1, prefix_size), lambda code: F.hash(code)).alias("prefix"),
     )
 
 
 def postings_with_partners(summaries: DataFrame, ratio: Fraction) -> DataFrame:
-    """One row for each prefix token at which some other line passes the filters. The semi join emits no pairs."""
+    """One row for each prefix token at which some other line passes the filters. The semi join emits no pairs.
+
+    No partner of a line differs from it in more than ``slack`` tokens. That cheap test ends most comparisons.
+    """
     postings = summaries.select(*PLACE, *SUMMARY, F.posexplode("prefix").alias("position", "token"))
+    slack = F.col("a.size") * float((1 - ratio) / ratio) + 0.5
+    is_close = F.bit_count(F.col("a.low_bits").bitwiseXOR(F.col("b.low_bits"))) <= slack
     other_line = (F.col("a.doc_id") != F.col("b.doc_id")) | (F.col("a.line_no") != F.col("b.line_no"))
-    return postings.alias("a").join(postings.alias("b"), may_match(ratio) & other_line, "left_semi")
+    return postings.alias("a").join(postings.alias("b"), is_close & other_line & may_match(ratio), "left_semi")
 
 
 def may_match(ratio: Fraction) -> Column:
@@ -71,6 +84,15 @@ def may_match(ratio: Fraction) -> Column:
     return (F.col("a.token") == F.col("b.token")) & by_bitmap & by_length & by_position
 
 
+def _long(value: int) -> Column:
+    return F.lit(value).cast("long")
+
+
+def _table(values: Iterable[int]) -> Column:
+    """A constant array. It is sent as one string, which the optimizer parses before any task runs."""
+    return F.from_json(F.lit(json.dumps(list(values), separators=(",", ":"))), "array<long>")
+
+
 def _token_code(token: Column) -> Column:
     """A 56-bit hash, which leaves the top byte to the token's rarity."""
     return F.shiftrightunsigned(F.xxhash64(token), 8)
