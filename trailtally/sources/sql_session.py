@@ -10,6 +10,7 @@ from trailtally.functions.clock import Instant, instant
 from trailtally.functions.sql_text import STRING_LITERAL
 from trailtally.schemas import EVENT_TABLE, TABLE_SCHEMAS, YEAR_COLUMN
 from trailtally.sources.readers import read_table
+from trailtally.sources.store import sortable_splits
 from trailtally.workspace import discard, staged
 
 _SETTINGS = {
@@ -54,7 +55,8 @@ class ReadOnlySql:
         """Meanwhile, let queries read a copy of these event columns in which they skip other years and times."""
         events = self._tables[EVENT_TABLE]
         kept = [name for name in events.columns if name in (*columns, YEAR_COLUMN, "timestamp")]
-        copy = staged(events.select(*kept).sortWithinPartitions(YEAR_COLUMN, "timestamp"), YEAR_COLUMN)
+        with sortable_splits(self._session):
+            copy = staged(events.select(*kept).sortWithinPartitions(YEAR_COLUMN, "timestamp"), YEAR_COLUMN)
         copy.select(*kept).createOrReplaceTempView(EVENT_TABLE)
         try:
             yield

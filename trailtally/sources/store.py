@@ -10,7 +10,8 @@ Nothing is overwritten or deleted. A table has one writer at a time and any numb
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +25,14 @@ from trailtally.sources import folders
 COMPACTION_SHARE = 0.2
 COMPACTION_FOLDERS = 200
 EVENT_ORDER = ("timestamp", "_id")
+SORT_INPUT_SETTING = "spark.trailtally.maxSortInputBytes"
+MAX_SORT_INPUT_BYTES = 16 * 2**20
 
 _COMMIT = "_commit"
 _REMOVED = "_removed"
 _FULL = "full"
 _ADDITION = "add"
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _FOLDER_NAME = re.compile(rf"{_COMMIT}=(\d+)-([a-z]+)-?([^/]*)")
 
 
@@ -228,12 +232,33 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None,
     if order := _file_order(partition_by, sort_by):
         rows = rows.sortWithinPartitions(*order)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, partitionBy=partition_by)
+    with sortable_splits(rows.sparkSession) if order or partition_by else nullcontext():
+        writer.parquet(folder, partitionBy=partition_by)
     if partition_by and not folders.find(rows.sparkSession, folder, "*=*"):
         # Without rows a partitioned write leaves no file from which a reader could learn the columns.
         rows.limit(0).drop(partition_by).write.parquet(f"{folder}/{partition_by}=__HIVE_DEFAULT_PARTITION__")
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, split files into tasks of at most ``SORT_INPUT_SETTING`` bytes, which can be sorted in memory.
+
+    Nested events take about twenty times their Parquet size in a sort, so tasks of Spark's usual size would spill
+    the table to disk before they write it. A row group is never split.
+    """
+    usual = spark.conf.get(_SPLIT_SETTING)
+    limit = spark.conf.get(SORT_INPUT_SETTING, str(MAX_SORT_INPUT_BYTES))
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if in_bytes(usual) <= in_bytes(limit):
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, usual)
+
+
 def quoted(name: str) -> str:
     """A name as an identifier that may hold any character."""
     return "`" + name.replace("`", "``") + "`"
