@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 
 from trailtally.functions.clock import DAY, micros, micros_between, utc_date, utc_year
 from trailtally.operators.events import flatten_events, visitor_events
+from trailtally.operators.screening import key_hashes, screen
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
     """The whole first-stored row of each event id, with the number of ``copies`` that the id had.
 
     Ties go to the earliest timestamp and then the least page, nulls last. Rows without an id are left out.
+    The ids' hashes are counted first, so that whole rows are shuffled only if their id may have come twice.
     """
     timestamp, page = F.col("timestamp"), F.col("web.webPageDetails.name")
     arrival_order = F.struct("ingested_at", timestamp.isNull(), timestamp, page.isNull(), page)
+    with_id = events.where(F.col("_id").isNotNull())
+    repeated = key_hashes(with_id, ["_id"]).groupBy("key_hash").count().where(F.col("count") > 1)
+    contested, single = screen(with_id, ["_id"], repeated)
     return (
-        events.where(F.col("_id").isNotNull())
-        .groupBy("_id")
+        contested.groupBy("_id")
         .agg(F.min_by(F.struct("*"), arrival_order).alias("first"), F.count("*").alias("copies"))
         .select("first.*", "copies")
+        .union(single.select("*", F.lit(1).cast("long")))
     )
 
 
