@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailtally.operators.screening import key_hashes, screen
 from trailtally.operators.skew import HotKeys, fits_broadcast
 
 _IN_SOURCE = "_in_source"
@@ -23,13 +24,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colu
 def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that cuts a large table down to the keys of a stored or checkpointed batch.
 
-    If those keys are few enough to broadcast, the table is only scanned. Otherwise it is shuffled and salted.
+    If those keys are few enough to broadcast, the table is only scanned. Otherwise the rows that pass a Bloom filter
+    of the keys are shuffled and salted.
     """
     wanted = batch.select(*keys)
     if fits_broadcast(wanted):
         return lambda rows: _match_keys(rows, F.broadcast(wanted), keys, "left_semi")
 
     def salted(rows: DataFrame) -> DataFrame:
+        if rows.select(*keys).dtypes == wanted.dtypes:
+            rows, _ = screen(rows, keys, key_hashes(wanted, keys))
         hot_keys = HotKeys(rows, keys)
         repeated = hot_keys.repeat(wanted.distinct())
         return _match_keys(hot_keys.spread(rows), repeated, [*keys, "_salt"], "left_semi").drop("_salt")
