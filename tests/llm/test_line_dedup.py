@@ -42,6 +42,17 @@ def test_the_job_removes_what_all_pairs_would(spark, data_root, monkeypatch, cap
     assert "Cartesian" not in plans and "NestedLoop" not in plans
 
 
+def test_by_default_the_job_runs_no_python_and_parts_tokens_at_any_white_space(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(line_dedup, "staged", lambda rows: rows.explain() or staged(rows))
+    texts = [(key, f"a{space}B") for key, space in enumerate(" \t\x0b\x0c\r")]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    cleaned = documents_without_repeated_lines(spark, str(tmp_path))
+    assert sorted_rows(cleaned) == [(0, "a B", 0), *((key, "", 1) for key in range(1, 5))]
+    cleaned.explain()
+    plans = capsys.readouterr().out
+    assert not any(node in plans for node in ("Python", "Arrow", "Pandas"))
+
+
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_a_small_vocabulary_and_a_crowd_of_similar_lines(spark, percent, vectorised):
     draw, vocabulary, crowd = random.Random(percent), invented_words(25, 0), invented_words(30, 1)

@@ -61,9 +61,11 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, vectorised: bool = F
 
 def _folded(text: Column) -> Column:
     """The text in lower case, with spaces for all white space but line feeds. Splitting at one character is fast."""
+    spaced, has_others = text, F.lit(False)
     for space in "\t\x0b\x0c\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.lower(text)
+        spaced, has_others = F.replace(spaced, F.lit(space), F.lit(" ")), has_others | text.contains(space)
+    # Looking for a character is several times cheaper than a replacement that finds none.
+    return F.lower(F.when(has_others, spaced).otherwise(text))
 
 
 def _mark_copies(summaries: DataFrame) -> DataFrame:

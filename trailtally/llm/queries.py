@@ -73,7 +73,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.85)
 
 
-def documents_without_repeated_lines(spark: SparkSession, data_dir: str, vectorised: bool = True) -> DataFrame:
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str, vectorised: bool = False) -> DataFrame:
     """Every document's text without the lines whose similarity to an earlier line is 0.8 or more."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs, vectorised=vectorised)
