@@ -21,6 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 START = ""
 TOLERANCE = 1e-11
 
+# Later digits are rounding noise, far below the tolerance.
+_DECIMALS = 14
 _FIRST_BASIS = 16
 _STEPS_PER_DIRECTION = 16
 _BASIS_CELLS = 2**24
@@ -52,7 +54,7 @@ def solve_removals(steps: pa.Table) -> pa.Table:
     removed = np.setdiff1d(source[steps["to_remove"].to_numpy()], start)
     without = np.array([chances(np.arange(len(names)) != state, whole)[start] for state in removed]) / scale[start]
     base = np.full(len(removed), np.clip(whole[start] / scale[start], 0, 1))
-    columns = [names.take(removed), base, without.clip(0, base)]
+    columns = [names.take(removed), base.round(_DECIMALS), without.clip(0, base).round(_DECIMALS)]
     return pa.table(columns, ["state", "base_probability", "probability_without"])
 
 
